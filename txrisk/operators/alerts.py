@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.times import MICROS_PER_SECOND
 from txrisk.operators.groups import Groups, Running
-from txrisk.operators.joins import join_by_key
+from txrisk.operators.joins import SaltedJoin
 from txrisk.operators.ordering import ascending, top_ranked_per_group
+from txrisk.operators.skew import stage_if_large
 from txrisk.schema import (
     ALERT_COLUMNS,
     ALERT_COUNT,
@@ -71,10 +72,11 @@ def funding_sources(scored: DataFrame, threshold: float = HIGH_RISK_SCORE) -> Da
     payments = scored.where(
         (F.col("value_eth") > 0) & (F.col(SENDER) != F.col(RECEIVER)) & F.col(TIME).isNotNull()
     ).select(F.col(RECEIVER).alias(SENDER), TIME, payment.alias("payment"))
-    relevant = join_by_key(payments, alerts.select(SENDER).distinct(), [SENDER], "left_semi")
+    alerting = stage_if_large(alerts.select(SENDER).distinct())
+    relevant = SaltedJoin(payments, [SENDER], TIME).join(payments, alerting, "left_semi")
 
     is_alert = F.col("payment").isNull()
-    events = alerts.unionByName(relevant, allowMissingColumns=True)
+    events = stage_if_large(alerts.unionByName(relevant, allowMissingColumns=True))
     time_lines = Groups.of(events, [SENDER], [F.asc_nulls_first(TIME), is_alert.desc()])
     funded = time_lines.with_preceding({"funding": Running.min(F.col("payment"))}).rows()
     return funded.where(is_alert).select(

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.operators.joins import join_by_key
+from txrisk.operators.joins import salted_join
 from txrisk.sources.scratch import materialize
 
 
@@ -36,13 +36,13 @@ def _smallest_root(links: DataFrame, key: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
-    moved = join_by_key(links, _smallest_root(links, "root"), ["root"])
+    moved = salted_join(links, _smallest_root(links, "root"), ["root"], "member")
     return moved.select("member", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours over to the smallest of them."""
-    moved = join_by_key(links, _smallest_root(links, "member"), ["member"])
+    moved = salted_join(links, _smallest_root(links, "member"), ["member"], "root")
     member = F.when(F.col("root") == F.col("smallest"), F.col("member")).otherwise(F.col("root"))
     return moved.select(member.alias("member"), F.col("smallest").alias("root")).distinct()
 

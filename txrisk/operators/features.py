@@ -15,7 +15,7 @@ from txrisk.functions.numbers import WEI_PER_ETH, finite, or_zero
 from txrisk.functions.text import header_column
 from txrisk.functions.times import seconds_between, utc_hour
 from txrisk.operators.groups import Groups, Running
-from txrisk.operators.joins import join_by_key
+from txrisk.operators.joins import SaltedJoin, salted_join
 from txrisk.operators.ordering import ascending
 from txrisk.schema import FEATURES, GAP, RECEIVED_COUNT, RECEIVER, SENDER, SENT_COUNT, TIME, TX_HASH
 
@@ -32,6 +32,8 @@ DERIVED_COLUMNS = (
     GAP,
 )
 
+PREVIOUS_SENT = "previous_sent"
+
 _SENT = Moments("_sent_value")
 
 
@@ -65,7 +67,7 @@ def attach_sender_stats(
     transactions: DataFrame, stats: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Give each transaction the statistics of its sender."""
-    return join_by_key(transactions, stats, [*scope, SENDER])
+    return salted_join(transactions, stats, [*scope, SENDER], TX_HASH)
 
 
 def value_z_score(transactions: DataFrame) -> DataFrame:
@@ -74,53 +76,37 @@ def value_z_score(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("value_z_score", score)
 
 
-def wallet_tx_counts(transactions: DataFrame, end: str, scope: Sequence[str] = ()) -> DataFrame:
-    """Per wallet at the given end, `<end>_tx_count`: its transactions that have a timestamp."""
-    count = _of_wallet(end, F.count(TIME)).alias(f"{end}_tx_count")
-    return transactions.groupBy(*scope, end).agg(count)
-
-
 def address_tx_counts(transactions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add how many timed transactions the sender sent and the receiver received."""
-    rows = transactions
-    for end in (SENDER, RECEIVER):
-        rows = join_by_key(rows, wallet_tx_counts(transactions, end, scope), [*scope, end])
-    return rows
+    rows = _with_tx_count(transactions, transactions, SENDER, scope)
+    return _with_tx_count(rows, transactions, RECEIVER, scope)
 
 
 def sender_time_gap(
     transactions: DataFrame, scope: Sequence[str] = (), tiebreak: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the seconds since the sender's previous transaction; 0 for a first or untimed one.
+    """Add the sender's `previous_sent` time and the seconds since; 0 for a first or untimed row.
 
     Transactions of one instant follow each other by hash and then by the `tiebreak` columns.
     """
     return _with_gap(_by_sender(transactions, scope, tiebreak)).rows()
 
 
-def sender_features(
-    transactions: DataFrame, scope: Sequence[str] = (), tiebreak: Sequence[str] = ()
-) -> DataFrame:
-    """Add the sender's count, statistics, z-score and gap, all from one shuffle and sort."""
-    senders = (
-        _by_sender(transactions, scope, tiebreak)
-        .with_totals({SENT_COUNT: F.count(TIME), **_SENT.of("value_eth")})
-        .with_columns({SENT_COUNT: _of_wallet(SENDER, F.col(SENT_COUNT)), **_baseline_columns()})
-    )
-    return value_z_score(_with_gap(senders).rows()).drop(*_SENT.names)
-
-
 def build_features(
     transactions: DataFrame, scope: Sequence[str] = (), tiebreak: Sequence[str] = ()
 ) -> DataFrame:
     """Add all of `DERIVED_COLUMNS`, keeping every row and column of the input.
 
-    The rows are shuffled twice at most: by sender, and by receiver to meet the pre-aggregated
-    counts unless those are small enough to broadcast.
+    Count, statistics and gap share one shuffle and sort by sender. A second shuffle, by receiver,
+    meets the pre-aggregated counts unless those are small enough to broadcast.
     """
     transactions = transactions.drop(*DERIVED_COLUMNS)
-    rows = sender_features(row_features(transactions), scope, tiebreak)
-    rows = join_by_key(rows, wallet_tx_counts(transactions, RECEIVER, scope), [*scope, RECEIVER])
+    senders = (
+        _by_sender(row_features(transactions), scope, tiebreak)
+        .with_totals({SENT_COUNT: F.count(TIME), **_SENT.of("value_eth")})
+        .with_columns({SENT_COUNT: _of_wallet(SENDER, F.col(SENT_COUNT)), **_baseline_columns()})
+    )
+    rows = _with_tx_count(value_z_score(_with_gap(senders).rows()), transactions, RECEIVER, scope)
     return rows.select(*map(header_column, transactions.columns), *DERIVED_COLUMNS)
 
 
@@ -138,6 +124,15 @@ def _of_wallet(end: str, figure: Column) -> Column:
     return F.when(F.col(end).isNotNull(), figure)
 
 
+def _with_tx_count(
+    rows: DataFrame, transactions: DataFrame, end: str, scope: Sequence[str]
+) -> DataFrame:
+    """Add `<end>_tx_count` to `rows`, counting in the `transactions` they were derived from."""
+    count = _of_wallet(end, F.count(TIME)).alias(f"{end}_tx_count")
+    counts = transactions.groupBy(*scope, end).agg(count)
+    return SaltedJoin(transactions, [*scope, end], TX_HASH).join(rows, counts)
+
+
 def _baseline_columns() -> dict[str, Column]:
     return {
         "sender_mean": _of_wallet(SENDER, _SENT.mean),
@@ -150,5 +145,5 @@ def _by_sender(transactions: DataFrame, scope: Sequence[str], tiebreak: Sequence
 
 
 def _with_gap(senders: Groups) -> Groups:
-    previous = senders.with_preceding({GAP: Running.max(F.col(TIME))})
-    return previous.with_columns({GAP: or_zero(_of_wallet(SENDER, seconds_between(GAP, TIME)))})
+    gap = or_zero(_of_wallet(SENDER, seconds_between(PREVIOUS_SENT, TIME)))
+    return senders.with_preceding({PREVIOUS_SENT: Running.max(F.col(TIME))}).with_columns({GAP: gap})

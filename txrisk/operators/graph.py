@@ -13,13 +13,27 @@ from txrisk.functions.numbers import or_zero
 from txrisk.operators.alerts import high_risk, is_high_risk
 from txrisk.operators.components import connected_components
 from txrisk.operators.ends import COUNTERPARTY, other_wallet, wallet_ends
-from txrisk.operators.joins import join_by_key
+from txrisk.operators.joins import SaltedJoin, salted_join
+from txrisk.operators.skew import stage_if_large
 from txrisk.schema import HIGH_RISK_SCORE, RECEIVER, SCORE, SENDER, TIME, WALLET
 from txrisk.sources.scratch import materialize, small_table
 
-# Stands in the wallet column for the pooled risk. No cleaned wallet hash is empty.
-_POOL = ""
+# The node number of the pooled risk. Those of wallets are never negative.
+_POOL = -1
+
 _STEPS_PER_CHECKPOINT = 4
+_LEVELS_PER_CHECKPOINT = 16
+
+
+class _Edges:
+    """Edges that are followed again and again. Their hubs are found once and joined in parts."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows, self._by_sender = rows, SaltedJoin(rows, [SENDER], RECEIVER)
+
+    def leaving(self, wallets: DataFrame) -> DataFrame:
+        """The edges that start at one of the wallets, with that wallet's other columns."""
+        return self._by_sender.join(self._rows, wallets.withColumnRenamed(WALLET, SENDER), "inner")
 
 
 def risky_clusters(scored: DataFrame, threshold: float = HIGH_RISK_SCORE) -> DataFrame:
@@ -28,7 +42,7 @@ def risky_clusters(scored: DataFrame, threshold: float = HIGH_RISK_SCORE) -> Dat
     roots = connected_components(risky).toDF(WALLET, "root")
     # A row belongs to its sender, or to its receiver if it has none, and so counts once.
     owns_row = F.col("is_sender") | F.col(COUNTERPARTY).isNull()
-    wallets = (
+    wallets = stage_if_large(
         wallet_ends(risky)
         .groupBy(WALLET)
         .agg(F.count_if(owns_row).alias("own_rows"))
@@ -38,7 +52,7 @@ def risky_clusters(scored: DataFrame, threshold: float = HIGH_RISK_SCORE) -> Dat
     clusters = wallets.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), F.sum("own_rows").alias("cluster_risky_count")
     )
-    return join_by_key(wallets, clusters, ["cluster_id"]).drop("own_rows")
+    return salted_join(wallets, clusters, ["cluster_id"], WALLET).drop("own_rows")
 
 
 def payments(transactions: DataFrame) -> DataFrame:
@@ -51,20 +65,20 @@ def exposure_hops(transactions: DataFrame, wallets: DataFrame) -> DataFrame:
 
     A breadth-first search to any depth. Only the wallets found last are expanded.
     """
-    edges = materialize(payments(transactions).select(SENDER, RECEIVER).distinct())
+    edges = _Edges(materialize(payments(transactions).select(SENDER, RECEIVER).distinct()))
     start = wallets.select(WALLET, F.lit(0).alias("hops"), F.col(WALLET).alias("source_hash"))
     frontier = reached = materialize(start)
     depth = 0
     while not frontier.isEmpty():
         depth += 1
         frontier = materialize(
-            _leaving(edges, frontier)
+            edges.leaving(frontier)
             .groupBy(F.col(RECEIVER).alias(WALLET))
             .agg((F.min("hops") + 1).alias("hops"), F.min("source_hash").alias("source_hash"))
             .join(reached, WALLET, "left_anti")
         )
         reached = reached.unionByName(frontier)
-        if depth % (4 * _STEPS_PER_CHECKPOINT) == 0:
+        if depth % _LEVELS_PER_CHECKPOINT == 0:
             reached = materialize(reached)
     return reached
 
@@ -78,8 +92,8 @@ def trace_funds_forward(
     each step continues only from the wallets whose earliest arrival has just improved.
     """
     timed = payments(scored).where(F.col(TIME).isNotNull())
-    edges = materialize(timed.select(SENDER, RECEIVER, TIME, SCORE))
-    taken = _leaving(high_risk(edges, threshold), wallets.select(WALLET, F.lit(0).alias("hops")))
+    edges = _Edges(materialize(timed.select(SENDER, RECEIVER, TIME, SCORE)))
+    taken = high_risk(edges.leaving(wallets.select(WALLET, F.lit(0).alias("hops"))), threshold)
     steps = []
     for _ in range(max_hops):
         arrivals = taken.groupBy(F.col(RECEIVER).alias(WALLET)).agg(
@@ -90,7 +104,7 @@ def trace_funds_forward(
             is_sooner = F.coalesce(F.col("arrival") < F.col("earliest_arrival"), F.lit(True))
             arrivals = known.where(is_sooner).select(*arrivals.columns)
         steps.append(materialize(arrivals))
-        taken = _leaving(edges, steps[-1]).where(F.col(TIME) > F.col("arrival"))
+        taken = edges.leaving(steps[-1]).where(F.col(TIME) > F.col("arrival"))
     return _earliest_arrivals(steps)
 
 
@@ -102,7 +116,8 @@ def propagate_risk(
     At every step a wallet passes the share `passed_on` of its risk along its outgoing transfers.
     The rest is pooled and handed out again by `seed_share`. The pool is a node of the graph here,
     whose links say where its risk stands one step after being handed out. A step is then a single
-    join and sum, with no total to compute and send back to the tasks.
+    join and sum, with no total to compute and send back to the tasks. The steps shuffle node
+    numbers, an eighth the size of hashes.
     """
     spark = scored.sparkSession
     counted = materialize(
@@ -112,34 +127,41 @@ def propagate_risk(
             F.count_if(is_high_risk(threshold)).alias("events"),
             F.count(F.when(F.col("is_sender"), other_wallet())).alias("links"),
         )
+        .withColumn("node", F.monotonically_increasing_id())
     )
     total = counted.agg(F.sum("events")).first()[0] or 0
     wallets = counted.withColumn("seed_share", F.try_divide("events", F.lit(total)))
     if total == 0:
         return wallets.select(WALLET, "seed_share", F.lit(0.0).alias("propagated_risk")).limit(0)
 
-    moves = materialize(_risk_moves(scored, wallets, passed_on))
-    held = small_table(spark, [{WALLET: _POOL, "risk": 1.0}], f"{WALLET} string, risk double")
+    moves = _Edges(materialize(_risk_moves(scored, wallets, passed_on)))
+    held = small_table(spark, [{WALLET: _POOL, "risk": 1.0}], f"{WALLET} long, risk double")
     for step in range(1, steps + 1):
-        arriving = _leaving(moves, held).groupBy(F.col(RECEIVER).alias(WALLET))
+        arriving = moves.leaving(held).groupBy(F.col(RECEIVER).alias(WALLET))
         held = arriving.agg(F.sum(F.col("risk") * F.col("share")).alias("risk"))
         if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
             held = materialize(held)
 
     pooled = held.where(F.col(WALLET) == _POOL).agg(or_zero(F.sum("risk"))).scalar()
     risk = or_zero("risk") + pooled * F.col("seed_share")
-    with_risk = wallets.join(held, WALLET, "left")
+    with_risk = wallets.join(held.withColumnRenamed(WALLET, "node"), "node", "left")
     return with_risk.select(WALLET, "seed_share", risk.alias("propagated_risk"))
 
 
 def _risk_moves(scored: DataFrame, wallets: DataFrame, passed_on: float) -> DataFrame:
     """The `share` of a sender's risk that each receiver holds one step later, pool included."""
     transfers = scored.where(F.col(SENDER) != F.col(RECEIVER)).groupBy(SENDER, RECEIVER).count()
-    along_links = _leaving(transfers, wallets).select(
-        SENDER, RECEIVER, (passed_on * F.col("count") / F.col("links")).alias("share"), "seed_share"
+    transfers = stage_if_large(transfers)
+    targets = wallets.select(F.col(WALLET).alias(RECEIVER), F.col("node").alias("target"))
+    numbered = SaltedJoin(transfers, [RECEIVER], SENDER).join(_Edges(transfers).leaving(wallets), targets)
+    along_links = numbered.select(
+        F.col("node").alias(SENDER),
+        F.col("target").alias(RECEIVER),
+        (passed_on * F.col("count") / F.col("links")).alias("share"),
+        "seed_share",
     )
     unspent = F.when(F.col("links") > 0, 1 - passed_on).otherwise(1.0)
-    from_wallets = along_links.union(wallets.select(WALLET, F.lit(_POOL), unspent, "seed_share"))
+    from_wallets = along_links.union(wallets.select("node", F.lit(_POOL), unspent, "seed_share"))
     from_pool = (
         from_wallets.where(F.col("seed_share") > 0)
         .groupBy(F.lit(_POOL).alias(SENDER), RECEIVER)
@@ -148,11 +170,6 @@ def _risk_moves(scored: DataFrame, wallets: DataFrame, passed_on: float) -> Data
     return from_wallets.drop("seed_share").unionByName(from_pool)
 
 
-def _leaving(edges: DataFrame, wallets: DataFrame) -> DataFrame:
-    """The edges that start at one of the wallets, with that wallet's other columns."""
-    return join_by_key(edges, wallets.withColumnRenamed(WALLET, SENDER), [SENDER], "inner")
-
-
 def _earliest_arrivals(steps: list[DataFrame]) -> DataFrame:
     arrivals = reduce(DataFrame.unionByName, steps).groupBy(WALLET)
     return arrivals.agg(F.min("arrival").alias("earliest_arrival"), F.min("hops").alias("min_hops"))

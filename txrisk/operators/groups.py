@@ -6,27 +6,16 @@ plain window and cuts the hot ones into slices of consecutive rows. Each slice i
 and then completed from a small table with one row per slice.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txrisk.operators.joins import join_by_key
+from txrisk.operators.skew import find_hot_keys
 from txrisk.sources.scratch import materialize
 
-HOT_ROWS_SETTING = "spark.txrisk.hotGroupRows"
-DEFAULT_HOT_ROWS = 100_000
-
-# Only this many of the largest groups are sliced. Any other holds under 1/10,000 of the rows.
-MAX_HOT_GROUPS = 10_000
-MAX_SLICES = 50_000
-
-# Sizes are estimated from a sample that holds about this many rows of a group at the limit. The
-# estimate only picks a group's route; both routes process every row and give the same result.
-_SAMPLED_ROWS_AT_LIMIT = 200
-
 _SLICE = "_slice"
 _ONE_GROUP = "_one_group"
 
@@ -52,17 +41,12 @@ class Running:
         return cls(value, F.max, F.greatest)
 
 
-def hot_group_rows(spark: SparkSession) -> int:
-    """The number of rows from which a group is too large to leave to one task."""
-    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-
-
 @dataclass(frozen=True)
 class Groups:
     """Rows grouped by `keys` and ordered by `order`. Chained steps share one shuffle and sort.
 
     Rows that tie in `order` must be interchangeable, as copies are. Whatever is broadcast here
-    has at most `MAX_HOT_GROUPS + MAX_SLICES` rows.
+    has at most `MAX_HOT_KEYS + MAX_PARTS` rows.
     """
 
     keys: Sequence[str]
@@ -72,24 +56,22 @@ class Groups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Groups":
-        """Find and slice the hot groups. `rows` is scanned again, so stage it if it is costly."""
+        """Find and slice the hot groups. Costly `rows` should go through `stage_if_large`."""
         if not keys:
             rows, keys = rows.withColumn(_ONE_GROUP, F.lit(0)), [_ONE_GROUP]
-        limit = hot_group_rows(rows.sparkSession)
-        hot_keys, hot_rows = _find_hot_groups(rows, keys, limit)
+        hot_keys = find_hot_keys(rows, keys)
         if hot_keys is None:
             return cls(keys, order, rows, None)
 
-        # The source partition breaks ties, so that a flood of copies is split as well. Unlike a
-        # random number it is the same when a lost task is run again.
-        slices = min(math.ceil(2 * hot_rows / limit), MAX_SLICES)
+        # The source partition breaks ties, so that a flood of copies is split as well. Range
+        # boundaries are sampled anew on every evaluation, so the sliced rows are stored.
         hot = (
-            join_by_key(rows, F.broadcast(hot_keys), keys, "left_semi")
+            join_by_key(rows, hot_keys.table, keys, "left_semi")
             .withColumn(_SLICE, F.spark_partition_id())
-            .repartitionByRange(slices, *keys, *order, _SLICE)
+            .repartitionByRange(hot_keys.total_parts, *keys, *order, _SLICE)
             .withColumn(_SLICE, F.spark_partition_id())
         )
-        ordinary = join_by_key(rows, F.broadcast(hot_keys), keys, "left_anti")
+        ordinary = join_by_key(rows, hot_keys.table, keys, "left_anti")
         return cls(keys, order, ordinary, materialize(hot))
 
     def with_columns(self, columns: Mapping[str, Column]) -> "Groups":
@@ -162,24 +144,3 @@ def _carried(name: str) -> str:
 def _over_earlier_rows(measures: Mapping[str, Running], window: WindowSpec) -> dict[str, Column]:
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     return {name: each.aggregate(each.value).over(earlier) for name, each in measures.items()}
-
-
-def _find_hot_groups(
-    rows: DataFrame, keys: Sequence[str], limit: int
-) -> tuple[DataFrame | None, float]:
-    """The keys of the groups above the limit, if there are any, and about how many rows they hold."""
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    largest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg((F.count("*") / fraction).alias("_size"))
-        .where(F.col("_size") > limit)
-        .orderBy(F.desc("_size"))
-        .limit(MAX_HOT_GROUPS)
-    )
-    found = largest.toArrow()
-    if found.num_rows == 0:
-        return None, 0
-    hot_keys = rows.sparkSession.createDataFrame(found, largest.schema).drop("_size")
-    return hot_keys, sum(found["_size"].to_pylist())

@@ -7,6 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.operators.skew import PARTS, find_hot_keys, fits_broadcast
+
+_SALT = "_salt"
+
 
 def join_by_key(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
@@ -23,8 +27,37 @@ def join_by_key(
     return joined.drop(*renamed.values())
 
 
+class SaltedJoin:
+    """`join_by_key` for per-key tables too large to broadcast, such as one row per wallet.
+
+    The hot keys of `probe` are found once. In every join, their rows are then spread over several
+    tasks by the `spread` column, and only their per-key rows are repeated to meet them.
+    """
+
+    def __init__(self, probe: DataFrame, keys: Sequence[str], spread: str):
+        self._keys, self._spread = list(keys), spread
+        self._hot = find_hot_keys(probe, keys)
+
+    def join(self, rows: DataFrame, per_key: DataFrame, how: str = "left") -> DataFrame:
+        if self._hot is None or fits_broadcast(per_key):
+            return join_by_key(rows, per_key, self._keys, how)
+        parts = F.coalesce(PARTS, F.lit(1))
+        # The partition tells copies apart. Unlike a random number, it is the same on a retry.
+        salt = F.pmod(F.xxhash64(self._spread, F.spark_partition_id()), parts)
+        every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
+        salted, repeated = (
+            join_by_key(side, self._hot.table, self._keys).withColumn(_SALT, salts).drop(PARTS)
+            for side, salts in ((rows, salt), (per_key, every_salt))
+        )
+        return join_by_key(salted, repeated, [*self._keys, _SALT], how).drop(_SALT)
+
+
+def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread: str) -> DataFrame:
+    """A single left `SaltedJoin` of rows that are cheap to scan twice."""
+    return SaltedJoin(rows, keys, spread).join(rows, per_key)
+
+
 def flag_members(rows: DataFrame, key: str, members: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: whether the row's `key` is in `members`, a single column of distinct values."""
-    marked = members.toDF("_member")
-    joined = rows.join(marked, F.col(key) == F.col("_member"), "left")
+    joined = rows.join(members.toDF("_member"), F.col(key) == F.col("_member"), "left")
     return joined.withColumn(flag, F.col("_member").isNotNull()).drop("_member")

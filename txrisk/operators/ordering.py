@@ -25,6 +25,17 @@ def chronological(transactions: DataFrame, first: int | None = None) -> DataFram
     return ordered if first is None else ordered.limit(first)
 
 
+def sorted_for_writing(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows into equally large tasks for a write that is partitioned by the leading columns.
+
+    A small partition then gets one file, and a large one several whose names follow the order.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The source partition breaks ties, so that a flood of copies is split as well.
+    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(tasks, *order, "_source")
+    return ranged.drop("_source").sortWithinPartitions(*order)
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number a whole table from 0 with one range shuffle.
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.text import folded
 from txrisk.functions.wallets import MISSING_ADDRESS, wallet_hash
-from txrisk.operators.joins import join_by_key
-from txrisk.schema import ADDRESS_COLUMNS, HEADER_ALIASES, RECEIVER, SENDER
+from txrisk.operators.joins import SaltedJoin
+from txrisk.schema import ADDRESS_COLUMNS, HEADER_ALIASES, RECEIVER, SENDER, TX_HASH
 
 _PLAIN_ADDRESS_HEADERS = {
     header for name in ADDRESS_COLUMNS for header in (name, *HEADER_ALIASES[name])
@@ -69,7 +69,8 @@ def rehash_wallets(
     for end in (SENDER, RECEIVER):
         unresolved = (F.col(end).isNotNull() & F.col("_new_hash").isNull()).cast("int")
         rows = (
-            join_by_key(rows, mapping.toDF(end, "_new_hash"), [end])
+            SaltedJoin(report, [end], TX_HASH)
+            .join(rows, mapping.toDF(end, "_new_hash"))
             .withColumn("unresolved_count", F.col("unresolved_count") + unresolved)
             .withColumn(end, F.col("_new_hash"))
             .drop("_new_hash")

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import or_zero
 from txrisk.operators.groups import Groups, Running
-from txrisk.sources.scratch import materialize
+from txrisk.operators.skew import stage_if_large
 
 
 def value_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and distinct non-null value, its `frequency`. The table is computed once."""
+    """Per group and distinct non-null value, its `frequency`. A large table is counted once."""
     present = rows.where(F.col(value).isNotNull())
-    return materialize(present.groupBy(*by, value).agg(F.count("*").alias("frequency")))
+    return stage_if_large(present.groupBy(*by, value).agg(F.count("*").alias("frequency")))
 
 
 def ranked_counts(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -31,11 +31,6 @@ def ranked_counts(counts: DataFrame, value: str, by: Sequence[str] = ()) -> Data
     )
 
 
-def ranked_values(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Count the values and rank them in one step."""
-    return ranked_counts(value_counts(rows, value, by), value, by)
-
-
 def quantile(value: str, share: Column | float) -> Column:
     """An aggregate over `ranked_counts`: the quantile, interpolated at `share * (n - 1)`."""
     position = share * (F.col("total") - 1)

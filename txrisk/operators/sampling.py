@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.text import header_column
-from txrisk.operators.groups import Groups, hot_group_rows
+from txrisk.operators.groups import Groups
+from txrisk.operators.skew import hot_group_rows, is_small
 from txrisk.sources.scratch import materialize
 
 DRAW = "_draw"
@@ -30,11 +31,13 @@ def with_draw(rows: DataFrame, seed: int) -> DataFrame:
 def sample_exactly(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly `size` rows drawn uniformly without replacement, or all if there are no more.
 
-    These are the rows with the smallest draws. The sample may be a large part of the table, so
+    These are the rows with the smallest draws. A sample of a large table may be large too, so
     it is cut off by a filter on the draw rather than gathered by a sort and limit.
     """
     if size <= 0:
         return rows.limit(0)
+    if is_small(rows):
+        return with_draw(rows, seed).orderBy(DRAW).limit(size).drop(DRAW)
     drawn = materialize(with_draw(rows, seed))
     available = drawn.count()
     if available > size:

@@ -8,10 +8,11 @@ from txrisk.ml.model import AnomalyModel
 from txrisk.ml.store import load_model
 from txrisk.operators.cleaning import distinct_transactions, prepare_transactions
 from txrisk.operators.features import build_features, value_in_eth
+from txrisk.operators.skew import stage_if_large
 from txrisk.schema import LEDGER_COLUMNS, SENDER, TIME, TX_HASH
 from txrisk.sources import readers
 from txrisk.sources.files import child
-from txrisk.sources.scratch import materialize, scratch_path
+from txrisk.sources.scratch import scratch_path
 
 # The salt under which the wallets of such a folder's saved reports and lists were hashed.
 SALT = "test-salt"
@@ -50,9 +51,9 @@ class Dataset:
         return build_features(self.ledger(pool_missing))
 
     def sent_once(self, pool_missing: bool = True) -> DataFrame:
-        """Sender, time and ETH value of each distinct transaction, staged for repeated reading."""
+        """Sender, time and ETH value of each distinct transaction."""
         rows = value_in_eth(self.ledger(pool_missing)).select(TX_HASH, SENDER, TIME, "value_eth")
-        return materialize(distinct_transactions(rows))
+        return stage_if_large(distinct_transactions(rows))
 
     def archive(self, min_score: float | None = None) -> DataFrame:
         """The saved scored report, cleaned."""

@@ -50,7 +50,7 @@ def daily_top_alerts(feed: DataFrame, folder: str, k: int = ALERT_COUNT) -> Stre
 
     def update(rows: DataFrame, batch_id: int) -> None:
         if table.labels():
-            stored = table.read(matching=rows.select("alert_date").distinct())
+            stored = table.lookup(rows.select("alert_date").distinct())
             rows = rows.union(stored.select(*rows.columns))
         highest = rows.groupBy("alert_date", TX_HASH).agg(F.max(SCORE).alias(SCORE))
         lists = riskiest(highest, k, ["alert_date"])

@@ -77,7 +77,7 @@ def sender_bursts(
             F.min("burst_start").alias("earliest"), F.max("burst_end").alias("latest")
         )
         reachable = materialize(
-            join_by_key(table.read(matching=spans.select(SENDER)), spans, [SENDER])
+            join_by_key(table.lookup(spans.select(SENDER)), spans, [SENDER])
             .where(seconds_between("burst_end", "earliest") <= max_gap_seconds)
             .where(seconds_between("latest", "burst_start") <= max_gap_seconds)
             .select(*arrived.columns)
