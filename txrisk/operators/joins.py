@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.operators.skew import PARTS, find_hot_keys, fits_broadcast
@@ -30,13 +30,16 @@ def join_by_key(
 class SaltedJoin:
     """`join_by_key` for per-key tables too large to broadcast, such as one row per wallet.
 
-    The hot keys of `probe` are found once. In every join, their rows are then spread over several
-    tasks by the `spread` column, and only their per-key rows are repeated to meet them.
+    The hot keys are found once, from `probe` and `size` as in `find_hot_keys`. Every join then
+    spreads their rows over several tasks by the `spread` column, and repeats only their per-key
+    rows to meet them.
     """
 
-    def __init__(self, probe: DataFrame, keys: Sequence[str], spread: str):
+    def __init__(
+        self, probe: DataFrame, keys: Sequence[str], spread: str, size: Column | None = None
+    ):
         self._keys, self._spread = list(keys), spread
-        self._hot = find_hot_keys(probe, keys)
+        self._hot = find_hot_keys(probe, keys, size)
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "left") -> DataFrame:
         if self._hot is None or fits_broadcast(per_key):

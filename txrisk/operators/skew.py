@@ -6,7 +6,7 @@ What is found here only chooses a route. Every route processes all rows and give
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.sources.scratch import materialize
@@ -25,8 +25,8 @@ PARTS = "_parts"
 # Group sizes are estimated from a sample with about this many rows of a group at the limit.
 _SAMPLED_ROWS_AT_LIMIT = 200
 
-# About what a transaction takes in a Parquet file.
-_BYTES_PER_ROW = 128
+# About what a cell takes in a Parquet file.
+_BYTES_PER_CELL = 8
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -40,9 +40,10 @@ def _estimated_bytes(plan) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all that the rows are computed from is no larger than one group may be."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(_estimated_bytes(sources.apply(at)) for at in range(sources.size()))
-    return size <= hot_group_rows(rows.sparkSession) * _BYTES_PER_ROW
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = (leaves.apply(at) for at in range(leaves.size()))
+    column_bytes = sum(_estimated_bytes(each) / max(each.output().size(), 1) for each in sources)
+    return column_bytes / _BYTES_PER_CELL <= hot_group_rows(rows.sparkSession)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -64,23 +65,20 @@ class HotKeys:
     total_parts: int
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The hot keys of a table, if it has any, from one scan of the key columns."""
-    if rows.isStreaming or is_small(rows):
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], size: Column | None = None) -> HotKeys | None:
+    """The hot keys of a table, if it has any, from one scan of the key columns.
+
+    If the groups were counted before, pass that table of one row per key and its `size` column.
+    """
+    if is_small(rows):
         return None
     limit = hot_group_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    size = F.col("count") / fraction
-    largest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .count()
-        .where(size > limit)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(2 * size / limit), F.lit(MAX_PARTS)).alias(PARTS))
-    )
+    if size is None:
+        fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+        rows = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+        size = F.col("count") / fraction
+    parts = F.least(F.ceil(2 * size / limit), F.lit(MAX_PARTS)).alias(PARTS)
+    largest = rows.where(size > limit).orderBy(size.desc()).limit(MAX_HOT_KEYS).select(*keys, parts)
     found = largest.toArrow()
     if found.num_rows == 0:
         return None

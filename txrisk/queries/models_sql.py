@@ -18,8 +18,7 @@ def _scaled(name: str) -> str:
     return f"(coalesce({name}, 0) - {mean}) / {scale} AS {name}"
 
 
-FIT_FEATURE_SCALER = f"""
-WITH {STRICT_LEDGER}, {features()},
+TRAINING_FEATURES = f"""{STRICT_LEDGER}, {features()},
 training AS (
     SELECT * REPLACE (
         if(from_address_hashed IS NULL, 0, from_address_hashed_tx_count)
@@ -27,7 +26,10 @@ training AS (
         if(to_address_hashed IS NULL, 0, to_address_hashed_tx_count) AS to_address_hashed_tx_count,
         if(from_address_hashed IS NULL, 0, value_z_score) AS value_z_score,
         if(from_address_hashed IS NULL, 0, time_since_last_sender_tx) AS time_since_last_sender_tx)
-    FROM features)
+    FROM features)"""
+
+FIT_FEATURE_SCALER = f"""
+WITH {TRAINING_FEATURES}
 SELECT feature, list_position({list(FEATURES)}, feature)::INT AS position, avg(x) AS mean,
     if(min(x) = max(x), 1, stddev_pop(x)) AS scale
 FROM (SELECT feature, coalesce(x, 0) AS x FROM {long_features("training", "row_no")})
@@ -43,9 +45,11 @@ sorted AS (
     SELECT list(-anomaly_score ORDER BY anomaly_score DESC) AS scores,
         (SELECT contamination FROM model_params) * (count(*) - 1) + 1 AS place
     FROM model_scored)
-SELECT scores[floor(place)::INT]
-    + (place - floor(place)) * (scores[ceil(place)::INT] - scores[floor(place)::INT]) AS score_offset
-FROM sorted"""
+SELECT coalesce(
+    scores[floor(place)::INT]
+        + (place - floor(place)) * (scores[ceil(place)::INT] - scores[floor(place)::INT]),
+    score_offset) AS score_offset
+FROM sorted, model_params"""
 
 FEATURE_DRIFT = f"""
 WITH {LEDGER}, {features()}, {SCALER}

@@ -1,6 +1,8 @@
 """What all streaming jobs share: their folder layout, how they start and their two kinds of sink."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,22 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_settings_lock = threading.Lock()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they are needed only until then."""
+    with _settings_lock:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -34,14 +52,8 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream. `trigger` is passed on, for example `processingTime="1 minute"`."""
         writer = self.writer.option("checkpointLocation", child(self.folder, "checkpoint"))
-        unset = [key for key in STATE_SETTINGS if self.spark.conf.get(key, None) is None]
-        for key in unset:
-            self.spark.conf.set(key, STATE_SETTINGS[key])
-        try:
+        with _state_settings(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the output table."""
