@@ -102,6 +102,18 @@ def test_a_wallet_has_one_hash_in_any_case_or_padding(spark, pool_missing):
     }
 
 
+def test_an_ingested_table_can_be_prepared_again_for_scoring_or_training(spark):
+    ingested = cleaning.prepare_transactions(frame(spark, "`from` string", ("0xaa",)), "test-salt")
+    for pool_missing, receiver in ((True, wallet("nan")), (False, None)):
+        again = cleaning.prepare_transactions(ingested, "test-salt", pool_missing)
+        assert rows(again, "from_address_hashed", "to_address_hashed") == [(wallet("0xaa"), receiver)]
+
+
+def test_a_plain_address_overrules_a_hash_that_came_with_it(spark):
+    raw = frame(spark, "from_address string, from_address_hashed string", ("0xaa", "of another salt"))
+    assert column(cleaning.prepare_transactions(raw, "test-salt"), "from_address_hashed") == [wallet("0xaa")]
+
+
 def test_hashing_needs_a_salt(spark):
     with pytest.raises(ValueError, match="salt"):
         privacy.hash_addresses(frame(spark, "from_address string, to_address string"), "")

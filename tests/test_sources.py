@@ -10,7 +10,7 @@ import pytest
 
 from tests.frames import frame, rows
 from tests.samples import at, csv_rows
-from txrisk.errors import MissingInputError, TxRiskError
+from txrisk.errors import MissingInputError, TxRiskError, UnsafeOutputError
 from txrisk.operators.uploads import parse_uploads
 from txrisk.sources import keyed_table, readers, scratch, writers
 from txrisk.sources.keyed_table import KeyedTable
@@ -46,6 +46,16 @@ def test_reports_hold_plain_addresses_only_on_request(spark, tmp_path):
     assert csv_rows(tmp_path / "plain")[0] == report.columns
 
 
+@pytest.mark.parametrize("write", [writers.write_table, writers.write_report])
+def test_an_output_replaces_neither_foreign_files_nor_its_own_input(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    table = writers.write_table(spark.range(3), tmp_path / "a table")
+    for path in (tmp_path, tmp_path / "notes.txt", tmp_path / "a table"):
+        with pytest.raises(UnsafeOutputError):
+            write(table, path)
+    assert (tmp_path / "notes.txt").exists() and table.count() == 3
+
+
 @pytest.mark.parametrize(("memo", "is_split"), [('"one, line"', True), ('"two\nlines"', False)])
 def test_a_large_csv_is_split_unless_records_span_lines(spark, configured, tmp_path, memo, is_split):
     path = tmp_path / "large.csv"

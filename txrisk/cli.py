@@ -18,7 +18,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.errors import TxRiskError
-from txrisk.operators import alerts, distributions, graph, wallets, watchlist
+from txrisk.operators import alerts, correlation, distributions, graph, wallets, watchlist
 from txrisk.plans import (
     backfill,
     deliveries,
@@ -119,7 +119,7 @@ COMMANDS = {
     "density-by-hour": Command(distributions.risk_density_by_hour),
     "value-vs-risk": Command(distributions.value_vs_risk),
     "risk-over-time": Command(distributions.risk_over_time),
-    "correlation": Command(distributions.feature_correlation),
+    "correlation": Command(correlation.feature_correlation),
     "stream-ingest": Command(ledger_streams.ingest_transactions, {"feed": LEDGER_FEED}),
     "stream-screen": Command(ledger_streams.screen_against_watchlist, {"feed": LEDGER_FEED}),
     "stream-baselines": Command(ledger_streams.sender_baselines, {"feed": LEDGER_FEED}),

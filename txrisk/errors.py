@@ -15,3 +15,7 @@ class InvalidInputError(TxRiskError, ValueError):
 
 class ModelError(TxRiskError):
     """A saved model is missing or malformed."""
+
+
+class UnsafeOutputError(TxRiskError):
+    """Writing an output would destroy something other than an earlier output."""

@@ -106,14 +106,19 @@ def coerce_numbers(
 
 
 def with_input_columns(raw: DataFrame) -> DataFrame:
-    """The table with all seven input columns; one that it has under no name is null."""
+    """The table with all input columns; one that it has under no name, nor hashed, is null."""
     rows = map_headers(raw)
-    absent = [name for name in INPUT_COLUMNS if name not in rows.columns]
+    absent = [name for name in INPUT_COLUMNS if not {name, f"{name}_hashed"} & set(rows.columns)]
     if len(absent) == len(INPUT_COLUMNS):
         raise InvalidInputError(f"no transaction columns among {raw.columns}")
     return rows.withColumns({name: F.lit(None).cast("string") for name in absent})
 
 
+def present(rows: DataFrame, names: Iterable[str]) -> list[str]:
+    """Those of the columns that the table has."""
+    return [name for name in names if name in rows.columns]
+
+
 def has_text_cells(raw: DataFrame) -> bool:
     """Whether the table is a text export, with times or numbers that are still to be parsed."""
     types = dict(map_headers(raw).dtypes)
@@ -124,7 +129,7 @@ def typed_transactions(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Map headers and coerce the seven input columns. Other columns pass through untouched."""
     rows = with_input_columns(raw)
     if has_text_cells(raw):
-        rows = clean_cells(rows, (TX_HASH, *ADDRESS_COLUMNS))
+        rows = clean_cells(rows, present(rows, (TX_HASH, *ADDRESS_COLUMNS)))
     return coerce_numbers(coerce_timestamps(rows, strict=strict), strict=strict)
 
 

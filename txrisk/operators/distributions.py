@@ -2,18 +2,17 @@
 
 import math
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import equal_width_bin
 from txrisk.functions.times import utc_hour_start
 from txrisk.operators.alerts import is_high_risk
 from txrisk.operators.features import hour_of_day
+from txrisk.operators.groups import Groups
 from txrisk.operators.quantiles import quantile, ranked_counts, value_counts
-from txrisk.schema import ALERT_COUNT, FEATURES, HIGH_RISK_SCORE, SCORE, TIME
-from txrisk.sources.scratch import small_table
+from txrisk.schema import ALERT_COUNT, HIGH_RISK_SCORE, SCORE, TIME
 
 # A score this close to a box plot's fence is on it; the fence itself carries rounding error.
 FENCE_TOLERANCE = 1e-9
@@ -54,12 +53,12 @@ def top_alert_distribution(scored: DataFrame, k: int = ALERT_COUNT, width: int =
 
 def risk_density(scored: DataFrame, points: int = 200, cut: float = 3) -> DataFrame:
     """The Gaussian kernel density of the score, reaching `cut` bandwidths past its extremes."""
-    return _kernel_density(scored.withColumn("curve", F.lit(0)), "curve", points, cut).drop("curve")
+    return _kernel_density(scored, [], points, cut)
 
 
 def risk_density_by_hour(scored: DataFrame, points: int = 100, cut: float = 2) -> DataFrame:
     """One density per UTC hour of the day, each with its own bandwidth: a violin plot."""
-    return _kernel_density(_with_hour(scored), "hour", points, cut)
+    return _kernel_density(_with_hour(scored), ["hour"], points, cut)
 
 
 def risk_box_by_hour(scored: DataFrame, whisker: float = 1.5) -> DataFrame:
@@ -128,57 +127,6 @@ def risk_over_time(scored: DataFrame, threshold: float = HIGH_RISK_SCORE) -> Dat
     )
 
 
-def feature_correlation(scored: DataFrame, names: Sequence[str] = (*FEATURES, SCORE)) -> DataFrame:
-    """Pearson's coefficient for every ordered pair of columns, over the rows that have both.
-
-    Rows with the same columns missing serve the same pairs, so one pass collects the moments of
-    each such pattern. A pair's moments are then pooled from the few patterns that cover it.
-    """
-    values = scored.select(*(F.col(name).cast("double") for name in names))
-    # An all-null row counts for no pair, but has every pair reported even for an empty table.
-    values = values.union(small_table(scored.sparkSession, [{}], values.schema))
-    pairs = list(combinations_with_replacement(range(len(names)), 2))
-    patterns = values.groupBy(*(F.isnull(name) for name in names)).agg(
-        F.count("*").alias("rows"),
-        F.array(*map(F.avg, names)).alias("means"),
-        F.array(*map(F.min, names)).alias("lows"),
-        F.array(*map(F.max, names)).alias("highs"),
-        F.array(*(F.covar_pop(names[a], names[b]) for a, b in pairs)).alias("covariances"),
-    )
-    indexes = range(len(names))
-    slots = F.lit([pairs.index((min(a, b), max(a, b))) for a in indexes for b in indexes])
-    a, b = F.col("a"), F.col("b")
-    covers = F.col("means")[a].isNotNull() & F.col("means")[b].isNotNull()
-    weight = F.when(covers, F.col("rows"))
-    pair = Window.partitionBy("a", "b")
-
-    def shift(at: Column) -> Column:
-        mean = F.col("means")[at]
-        return mean - F.sum(weight * mean).over(pair) / F.sum(weight).over(pair)
-
-    def pooled(left: str, right: str) -> Column:
-        within = F.col("covariances")[slots[F.col(left) * len(names) + F.col(right)]]
-        return F.sum(weight * (within + F.col(f"shift_{left}") * F.col(f"shift_{right}")))
-
-    def varies(at: Column) -> Column:
-        return F.min(F.when(covers, F.col("lows")[at])) < F.max(F.when(covers, F.col("highs")[at]))
-
-    coefficient = F.try_divide(pooled("a", "b"), F.sqrt(pooled("a", "a")) * F.sqrt(pooled("b", "b")))
-    return (
-        patterns.select("*", F.posexplode(F.lit(list(names))).alias("a", "feature_a"))
-        .select("*", F.posexplode(F.lit(list(names))).alias("b", "feature_b"))
-        .withColumns({"shift_a": shift(a), "shift_b": shift(b)})
-        .groupBy("a", "b", "feature_a", "feature_b")
-        .agg(
-            F.coalesce(F.sum(weight), F.lit(0)).alias("pair_count"),
-            F.when(varies(a) & varies(b), F.when(a == b, 1.0).otherwise(coefficient)).alias(
-                "correlation"
-            ),
-        )
-        .drop("a", "b")
-    )
-
-
 def _with_score(scored: DataFrame) -> DataFrame:
     return scored.where(F.col(SCORE).isNotNull())
 
@@ -195,38 +143,32 @@ def _bin_counts(rows: DataFrame, bin_no: Column, bins: int) -> DataFrame:
     return counts.orderBy("bin_no").limit(bins)
 
 
-def _kernel_density(rows: DataFrame, curve: str, points: int, cut: float) -> DataFrame:
-    """A density with Scott's bandwidth for each of the few values of `curve`.
+def _kernel_density(rows: DataFrame, by: Sequence[str], points: int, cut: float) -> DataFrame:
+    """A density with Scott's bandwidth for each group that has more than one distinct score.
 
     The kernel is evaluated once per distinct score and weighted by its frequency, so the cost
     beyond one counting pass does not grow with the table.
     """
-    counts = value_counts(rows, SCORE, [curve])
-    score, frequency = F.col(SCORE), F.col("frequency")
-    centres = counts.groupBy(curve).agg(
-        F.sum(frequency).alias("n"),
-        (F.sum(frequency * score) / F.sum(frequency)).alias("mean"),
-        F.min(score).alias("low"),
-        F.max(score).alias("high"),
-    )
-    variance = F.sum(frequency * (score - F.col("mean")) ** 2) / (F.col("n") - 1)
-    curves = (
-        counts.join(F.broadcast(centres.where("low < high")), curve)
-        .groupBy(curve, "n", "low", "high")
-        .agg((F.sqrt(variance) * F.col("n") ** -0.2).alias("bandwidth"))
+    score, frequency, n, bandwidth = map(F.col, (SCORE, "frequency", "n", "bandwidth"))
+    extremes = {"low": F.min(score), "high": F.max(score)}
+    described = (
+        Groups.of(value_counts(rows, SCORE, by), by, [SCORE])
+        .with_totals({"n": F.sum(frequency), "sum": F.sum(frequency * score), **extremes})
+        .with_totals({"squares": F.sum(frequency * (score - F.col("sum") / n) ** 2)})
     )
-    bandwidth = F.col("bandwidth")
     first, last = F.col("low") - cut * bandwidth, F.col("high") + cut * bandwidth
     distance = (F.col("grid_score") - score) / bandwidth
     mass = F.sum(frequency * F.exp(-distance * distance / 2))
     return (
-        counts.join(F.broadcast(curves), curve)
+        described.rows()
+        .where("low < high")
+        .withColumn("bandwidth", F.sqrt(F.col("squares") / (n - 1)) * n**-0.2)
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("grid_score", first + F.col("point_no") * (last - first) / (points - 1))
-        .groupBy(curve, "point_no")
+        .groupBy(*by, "point_no")
         .agg(
             F.max("grid_score").alias("grid_score"),
-            (mass / (F.max(F.col("n") * bandwidth) * math.sqrt(2 * math.pi))).alias("density"),
+            (mass / (F.max(n * bandwidth) * math.sqrt(2 * math.pi))).alias("density"),
             F.max(bandwidth).alias("bandwidth"),
         )
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txrisk.operators.joins import join_by_key
-from txrisk.operators.skew import find_hot_keys
+from txrisk.operators.skew import find_hot_keys, in_ranges
 from txrisk.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -63,16 +63,13 @@ class Groups:
         if hot_keys is None:
             return cls(keys, order, rows, None)
 
-        # The source partition breaks ties, so that a flood of copies is split as well. Range
-        # boundaries are sampled anew on every evaluation, so the sliced rows are stored.
-        hot = (
-            join_by_key(rows, hot_keys.table, keys, "left_semi")
-            .withColumn(_SLICE, F.spark_partition_id())
-            .repartitionByRange(hot_keys.total_parts, *keys, *order, _SLICE)
-            .withColumn(_SLICE, F.spark_partition_id())
-        )
-        ordinary = join_by_key(rows, hot_keys.table, keys, "left_anti")
-        return cls(keys, order, ordinary, materialize(hot))
+        if keys == [_ONE_GROUP]:
+            hot, ordinary = rows, rows.limit(0)
+        else:
+            hot, ordinary = (join_by_key(rows, hot_keys.table, keys, how) for how in ("semi", "anti"))
+        # Range boundaries are sampled anew on every evaluation, so the slices are stored.
+        slices = in_ranges(hot, [*keys, *order], hot_keys.total_parts)
+        return cls(keys, order, ordinary, materialize(slices.withColumn(_SLICE, F.spark_partition_id())))
 
     def with_columns(self, columns: Mapping[str, Column]) -> "Groups":
         """Add columns computed from each row alone."""

@@ -2,12 +2,13 @@
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.operators.skew import PARTS, find_hot_keys, fits_broadcast
+from txrisk.operators.skew import PARTS, HotKeys, find_hot_keys, fits_broadcast, source_partition
 
 _SALT = "_salt"
 
@@ -27,35 +28,38 @@ def join_by_key(
     return joined.drop(*renamed.values())
 
 
+@dataclass(frozen=True)
 class SaltedJoin:
-    """`join_by_key` for per-key tables too large to broadcast, such as one row per wallet.
+    """`join_by_key` for per-key tables that may be too large to broadcast, such as all wallets.
 
-    The hot keys are found once, from `probe` and `size` as in `find_hot_keys`. Every join then
-    spreads their rows over several tasks by the `spread` column, and repeats only their per-key
-    rows to meet them.
+    The hot keys are found at most once, from `probe` and `size` as in `find_hot_keys`. Every join
+    then spreads their rows over several tasks by the `spread` column, and repeats only their
+    per-key rows to meet them.
     """
 
-    def __init__(
-        self, probe: DataFrame, keys: Sequence[str], spread: str, size: Column | None = None
-    ):
-        self._keys, self._spread = list(keys), spread
-        self._hot = find_hot_keys(probe, keys, size)
+    probe: DataFrame
+    keys: Sequence[str]
+    spread: Column | str
+    size: Column | None = None
+
+    @cached_property
+    def _hot(self) -> HotKeys | None:
+        return find_hot_keys(self.probe, self.keys, self.size)
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "left") -> DataFrame:
-        if self._hot is None or fits_broadcast(per_key):
-            return join_by_key(rows, per_key, self._keys, how)
+        if fits_broadcast(per_key) or self._hot is None:
+            return join_by_key(rows, per_key, self.keys, how)
         parts = F.coalesce(PARTS, F.lit(1))
-        # The partition tells copies apart. Unlike a random number, it is the same on a retry.
-        salt = F.pmod(F.xxhash64(self._spread, F.spark_partition_id()), parts)
+        salt = F.pmod(F.xxhash64(self.spread, source_partition()), parts)
         every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
         salted, repeated = (
-            join_by_key(side, self._hot.table, self._keys).withColumn(_SALT, salts).drop(PARTS)
+            join_by_key(side, self._hot.table, self.keys).withColumn(_SALT, salts).drop(PARTS)
             for side, salts in ((rows, salt), (per_key, every_salt))
         )
-        return join_by_key(salted, repeated, [*self._keys, _SALT], how).drop(_SALT)
+        return join_by_key(salted, repeated, [*self.keys, _SALT], how).drop(_SALT)
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread: str) -> DataFrame:
+def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread: Column | str) -> DataFrame:
     """A single left `SaltedJoin` of rows that are cheap to scan twice."""
     return SaltedJoin(rows, keys, spread).join(rows, per_key)
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txrisk.operators.skew import in_ranges, source_partition
 from txrisk.schema import TIME, TX_HASH
 from txrisk.sources.scratch import materialize, small_table
 
@@ -21,19 +22,17 @@ def ascending(*names: str) -> list[Column]:
 
 def chronological(transactions: DataFrame, first: int | None = None) -> DataFrame:
     """Transactions in time order, untimed ones last; with `first`, a preview of the earliest."""
-    ordered = transactions.orderBy(*ascending(TIME, TX_HASH))
-    return ordered if first is None else ordered.limit(first)
+    order = ascending(TIME, TX_HASH)
+    return sorted_evenly(transactions, *order) if first is None else transactions.orderBy(*order).limit(first)
 
 
-def sorted_for_writing(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort rows into equally large tasks for a write that is partitioned by the leading columns.
+def sorted_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a table into equally large tasks, however many rows tie.
 
-    A small partition then gets one file, and a large one several whose names follow the order.
+    In a write partitioned by the leading columns, a small partition then gets one file, and a
+    large one several whose names follow the order.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The source partition breaks ties, so that a flood of copies is split as well.
-    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(tasks, *order, "_source")
-    return ranged.drop("_source").sortWithinPartitions(*order)
+    return in_ranges(rows, order).sortWithinPartitions(*order)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
@@ -42,7 +41,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "position"
     Each partition numbers its own rows and adds the sizes of the partitions before it. The sorted
     rows are stored first, because range boundaries are sampled anew on every evaluation.
     """
-    indexed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    indexed = materialize(sorted_evenly(rows, *order).withColumn(name, F.monotonically_increasing_id()))
     indexed = indexed.withColumn("_partition", F.shiftright(name, _INDEX_BITS))
     shifts, rows_before = [], 0
     for partition, size in sorted(indexed.groupBy("_partition").count().collect()):
@@ -74,5 +73,5 @@ def top_ranked_per_group(
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return candidates.withColumn(rank, position).where(F.col(rank) <= k)
 
-    sharded = rows.withColumn("_shard", F.pmod(F.spark_partition_id(), F.lit(_TOP_K_SHARDS)))
+    sharded = rows.withColumn("_shard", F.pmod(source_partition(), F.lit(_TOP_K_SHARDS)))
     return first_k(first_k(sharded, *keys, "_shard").drop("_shard"), *keys)

@@ -44,10 +44,16 @@ def drop_plain_addresses(rows: DataFrame) -> DataFrame:
 
 
 def pseudonymize(transactions: DataFrame, salt: str, pool_missing: bool = True) -> DataFrame:
-    """Swap plain addresses for wallet hashes. Hashes that the table already has are kept."""
-    unhashed = [name for name in ADDRESS_COLUMNS if f"{name}_hashed" not in transactions.columns]
-    normalized = normalize_addresses(transactions, unhashed, pool_missing)
-    return drop_plain_addresses(hash_addresses(normalized, salt, unhashed))
+    """Swap plain addresses for wallet hashes.
+
+    An end that has only a hash was pseudonymised before, under the same salt. It keeps that hash,
+    except that missing addresses are pooled or not as asked.
+    """
+    plain = [name for name in ADDRESS_COLUMNS if name in transactions.columns]
+    earlier = [f"{name}_hashed" for name in ADDRESS_COLUMNS if name not in plain]
+    missing, settle = wallet_hash(F.lit(MISSING_ADDRESS), salt), F.coalesce if pool_missing else F.nullif
+    hashed = hash_addresses(normalize_addresses(transactions, plain, pool_missing), salt, plain)
+    return drop_plain_addresses(hashed.withColumns({end: settle(folded(end), missing) for end in earlier}))
 
 
 def rehash_wallets(

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from txrisk.functions.numbers import or_zero, two_decimals
 from txrisk.ml.model import AnomalyModel
 from txrisk.operators import features
-from txrisk.operators.joins import join_by_key
+from txrisk.operators.joins import salted_join
+from txrisk.operators.skew import stage_if_large
 from txrisk.schema import SCORE
 from txrisk.sources.scratch import materialize
 
@@ -75,6 +76,6 @@ def _share_of_range(value: Column) -> Column:
 def _with_extremes(rows: DataFrame, value: Column, scope: Sequence[str]) -> DataFrame:
     extremes = rows.groupBy(*scope).agg(F.min(value).alias(_LOW), F.max(value).alias(_HIGH))
     if scope:
-        return join_by_key(rows, materialize(extremes), scope)
+        return salted_join(rows, stage_if_large(extremes), scope, value)
     found = extremes.first().asDict()
     return rows.withColumns({name: F.lit(bound).cast("double") for name, bound in found.items()})

@@ -57,6 +57,18 @@ def stage_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def source_partition() -> Column:
+    """What splits a flood of identical rows. Unlike a random number, it is the same on a retry."""
+    return F.spark_partition_id()
+
+
+def in_ranges(rows: DataFrame, order: Sequence[Column | str], parts: int | None = None) -> DataFrame:
+    """Cut the rows into equally large ranges of an order, by default one per shuffle partition."""
+    parts = parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    told_apart = rows.withColumn("_source", source_partition())
+    return told_apart.repartitionByRange(parts, *order, "_source").drop("_source")
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """At most `MAX_HOT_KEYS` keys, each with the number of `PARTS` its rows should be cut into."""

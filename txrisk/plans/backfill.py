@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.times import utc_date
 from txrisk.operators.alerts import is_high_risk
 from txrisk.operators.cleaning import prepare_transactions
-from txrisk.operators.ordering import sorted_for_writing
+from txrisk.operators.ordering import sorted_evenly
 from txrisk.operators.scoring import heuristic_inputs, heuristic_risk
 from txrisk.operators.watchlist import active_dates
 from txrisk.schema import LEDGER_COLUMNS, SCORE, TIME, TX_HASH
@@ -70,7 +70,7 @@ def _mined_between(first: date | None, last: date | None) -> Column:
 def _score_dates(ledger: DataFrame, dates: list[date], folder: str) -> DataFrame:
     dated = ledger.where(_mined_between(dates[0], dates[-1])).withColumn(DATE, utc_date(TIME))
     scored = heuristic_risk(heuristic_inputs(dated.where(F.col(DATE).isin(dates)), [DATE]), [DATE])
-    writer = sorted_for_writing(scored, DATE, TX_HASH).write.option("partitionOverwriteMode", "dynamic")
+    writer = sorted_evenly(scored, DATE, TX_HASH).write.option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").partitionBy(DATE).parquet(folder)
     stored = ledger.sparkSession.read.schema(scored.schema).parquet(folder)
     return stored.where(F.col(DATE).isin(dates))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.operators.cleaning import prepare_transactions, typed_transactions
+from txrisk.operators.cleaning import prepare_transactions, present, typed_transactions
 from txrisk.operators.privacy import drop_plain_addresses, rehash_wallets
 from txrisk.schema import LEDGER_COLUMNS
 from txrisk.sources.readers import read_report, read_transactions
@@ -20,8 +20,7 @@ def pseudonymize_transactions(
     A missing address has a null hash. Returns the copy as written.
     """
     hashed = prepare_transactions(read_transactions(spark, input_path), salt, pool_missing=False)
-    published = [name for name in PUBLISHED_COLUMNS if name in hashed.columns]
-    return write_table(hashed.select(*published), output_path)
+    return write_table(hashed.select(*present(hashed, PUBLISHED_COLUMNS)), output_path)
 
 
 def rotate_salt(

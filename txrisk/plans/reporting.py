@@ -12,16 +12,17 @@ from txrisk.ml.model import AnomalyModel
 from txrisk.ml.store import load_model, load_model_or_warn
 from txrisk.operators import watchlist
 from txrisk.operators.alerts import top_alerts
-from txrisk.operators.cleaning import has_text_cells, prepare_transactions
+from txrisk.operators.cleaning import has_text_cells, prepare_transactions, present
 from txrisk.operators.features import build_features
 from txrisk.operators.scoring import score_transactions
+from txrisk.operators.skew import stage_if_large
 from txrisk.operators.uploads import LINE, UPLOAD, parse_uploads
 from txrisk.parallel import concurrently
-from txrisk.plans.ingest import ROW_ID
 from txrisk.schema import (
     ALERT_COLUMNS,
     HIGH_RISK_SCORE,
     RECEIVER,
+    ROW_ID,
     SCORE,
     SENDER,
     TX_HASH,
@@ -92,9 +93,9 @@ def features_from_raw(
     scope: Sequence[str] = (),
     row_ids: Sequence[str] = (),
 ) -> DataFrame:
-    """Features of raw transactions. Text is typed once and staged, as features take several scans."""
+    """Features of raw transactions. They take several scans, so large text is parsed just once."""
     prepared = prepare_transactions(raw, salt, pool_missing)
-    return build_features(materialize(prepared) if has_text_cells(raw) else prepared, scope, row_ids)
+    return build_features(stage_if_large(prepared) if has_text_cells(raw) else prepared, scope, row_ids)
 
 
 def analyze(
@@ -106,7 +107,7 @@ def analyze(
     scope: Sequence[str] = (),
 ) -> Reports:
     """Score any table of raw transactions, with the model or else the heuristic. Saves nothing."""
-    row_ids = [name for name in (ROW_ID, LINE) if name in raw.columns]
+    row_ids = present(raw, [ROW_ID, LINE])
     features = features_from_raw(raw, salt, scope=scope, row_ids=row_ids)
     return Reports(score_transactions(features, model, scope), threshold, list_size, scope, row_ids)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.operators import distributions
+from txrisk.operators import correlation, distributions
 from txrisk.operators.scoring import heuristic_risk
 from txrisk.queries.dataset import Dataset
 from txrisk.schema import FEATURES
@@ -46,4 +46,4 @@ def risk_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of the nine features and the heuristic score."""
     features = Dataset(spark, data_dir).features().select(*FEATURES)
-    return distributions.feature_correlation(heuristic_risk(features))
+    return correlation.feature_correlation(heuristic_risk(features))

@@ -6,7 +6,7 @@ from txrisk.ml import monitoring
 from txrisk.operators import scoring
 from txrisk.plans import backfill, reporting
 from txrisk.queries.dataset import EXPORT, LEDGER, SALT, UPLOADS, Dataset
-from txrisk.schema import ALERT_COLUMNS, RECEIVER, SCORE, SENDER, TX_HASH
+from txrisk.schema import ALERT_COLUMNS, INPUT_COLUMNS, RECEIVER, SCORE, SENDER, TX_HASH
 
 
 def score_with_heuristic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def heuristic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's top alerts under the saved model, without saving any report."""
     data = Dataset(spark, data_dir)
-    alerts = reporting.analyze(data.ledger(), SALT, data.model()).alerts
+    alerts = reporting.analyze(data.raw(LEDGER).select(*INPUT_COLUMNS), SALT, data.model()).alerts
     return alerts.select("alert_rank", *ALERT_COLUMNS, "score_method")
 
 

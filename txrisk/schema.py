@@ -9,6 +9,8 @@ SCORE = "risk_score"
 SENT_COUNT = "from_address_hashed_tx_count"
 RECEIVED_COUNT = "to_address_hashed_tx_count"
 GAP = "time_since_last_sender_tx"
+DELIVERY = "delivery_no"
+ROW_ID = "row_id"
 
 # The seven input columns and the other headers they may arrive under, best first.
 HEADER_ALIASES = {

@@ -2,12 +2,17 @@
 
 import hashlib
 import posixpath
+import re
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.errors import MissingInputError
+from txrisk.errors import MissingInputError, UnsafeOutputError
+
+# What Spark leaves in an output folder: data files, partition folders, markers and staging folders.
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
+_ENTRIES_INSPECTED = 20
 
 
 def child(folder: str, *names: str) -> str:
@@ -16,7 +21,7 @@ def child(folder: str, *names: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,6 +36,23 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"{what} not found at {path}")
 
 
+def require_replaceable(rows: DataFrame, path: str) -> None:
+    """Stop unless overwriting the path with these rows would replace only an earlier output."""
+    file_system, location = _locate(rows.sparkSession, path)
+    if not file_system.exists(location):
+        return
+    listing = file_system.listStatusIterator(location)
+    for _ in range(_ENTRIES_INSPECTED):
+        name = listing.next().getPath().getName() if listing.hasNext() else "_"
+        if not _WRITTEN_BY_SPARK.fullmatch(name):
+            raise UnsafeOutputError(f"will not replace {path}: {name} is not part of an earlier output")
+    inside = file_system.makeQualified(location).toUri().toString().replace(":///", ":/") + "/"
+    # One string, since fetching the paths one by one takes a call to the JVM for each.
+    sources = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.arrayToString(rows._jdf.inputFiles())
+    if inside in sources.replace(":///", ":/"):
+        raise UnsafeOutputError(f"will not replace {path}: the job reads from it")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from txrisk.errors import TxRiskError
+from txrisk.session import is_local
 from txrisk.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -28,11 +29,10 @@ _current_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=Non
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints. Only a local session may go without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise TxRiskError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return tempfile.gettempdir()
 
@@ -74,3 +74,8 @@ def small_table(spark: SparkSession, rows: Iterable[dict], schema: StructType |
     """A table of a few rows held in Python, such as settings. It needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+
+
+def pin_small(rows: DataFrame) -> DataFrame:
+    """Compute a table whose size is bounded by construction once, and keep it in the plan itself."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)

@@ -18,6 +18,8 @@ FORMATS = ("csv", "parquet")
 
 def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write a Parquet table and return it as read back."""
+    if mode == "overwrite":
+        files.require_replaceable(rows, path)
     rows.write.mode(mode).parquet(str(path))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
@@ -45,6 +47,7 @@ def write_report(
     """Replace one report. An empty CSV report still has its header."""
     if file_format not in FORMATS:
         raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")
+    files.require_replaceable(rows, path)
     rows = rows if keep_plain else drop_plain_addresses(rows)
     writer = csv_writer(rows) if file_format == "csv" else rows.write.format("parquet")
     writer.mode("overwrite").save(str(path))

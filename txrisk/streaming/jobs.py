@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from txrisk.session import local_settings
 from txrisk.sources.files import child
 from txrisk.sources.keyed_table import KeyedTable
 from txrisk.sources.scratch import scratch_path, scratch_scope
@@ -27,9 +28,10 @@ _settings_lock = threading.Lock()
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are needed only until then."""
     with _settings_lock:
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        settings = {**STATE_SETTINGS, **local_settings(spark)}
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
+            spark.conf.set(key, settings[key])
         try:
             yield
         finally:

@@ -7,8 +7,9 @@ from txrisk.functions.times import seconds_between
 from txrisk.operators.baselines import SENT_VALUE
 from txrisk.operators.cleaning import distinct_transactions, prepare_transactions
 from txrisk.operators.features import value_in_eth
-from txrisk.operators.history import merge_runs, single_runs
-from txrisk.operators.joins import join_by_key
+from txrisk.operators.history import earliest_instant, merge_runs, single_runs
+from txrisk.operators.joins import salted_join
+from txrisk.operators.skew import stage_if_large
 from txrisk.operators.watchlist import deep_dive
 from txrisk.schema import LEDGER_COLUMNS, RECEIVER, SENDER, TIME, TX_HASH, WALLET
 from txrisk.sources.scratch import materialize
@@ -76,8 +77,10 @@ def sender_bursts(
         spans = arrived.groupBy(SENDER).agg(
             F.min("burst_start").alias("earliest"), F.max("burst_end").alias("latest")
         )
+        horizon = earliest_instant(arrived, "burst_start", max_gap_seconds)
+        recent = stage_if_large(table.read().where(F.col("burst_end") >= horizon))
         reachable = materialize(
-            join_by_key(table.lookup(spans.select(SENDER)), spans, [SENDER])
+            salted_join(recent, spans, [SENDER], "burst_start")
             .where(seconds_between("burst_end", "earliest") <= max_gap_seconds)
             .where(seconds_between("latest", "burst_start") <= max_gap_seconds)
             .select(*arrived.columns)
