@@ -137,9 +137,9 @@ def model_tables():
     return {"model_trees": trees, "model_params": [("tiny", 16, 0.1, -0.47, scaler)]}
 
 
-def awkward_tables():
+def awkward_tables(seed=7):
     """Tables full of what breaks naive code: a hot wallet, floods of copies, ties and junk."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
     ledger, archive = _awkward_ledger(chance), _awkward_archive(chance)
     names = [row[0] for row in ledger + archive] + ["unknown"]
     decided = [None, at(-1), at(0), at(3_600), at(7 * DAY), at(7 * DAY + 1)]

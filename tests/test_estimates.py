@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.comparison import run_sql
 from tests.frames import frame, rows
 from txrisk.ml.calibration import apply_calibration
-from txrisk.ml.segments import TRAITS
+from txrisk.ml.segments import TRAITS, segment_wallets
 from txrisk.operators import sketches
 from txrisk.operators.evaluation import evaluation_report
 from txrisk.queries import common_sql as sql
@@ -142,6 +142,15 @@ def test_segments_are_as_tight_as_repeated_k_means(spark, data_dir):
     assert own.sum() <= 1.3 * min(costs)
 
 
+@pytest.mark.parametrize("kinds", [1, 2, 3])
+def test_few_kinds_of_wallet_get_a_segment_each(spark, kinds):
+    schema = "wallet_hash string, " + ", ".join(f"{name} double" for name in TRAITS)
+    profiles = frame(spark, schema, *((f"w{at}", *[at % kinds] * len(TRAITS)) for at in range(9)))
+    found = segment_wallets(profiles, starts=1).wallets
+    assert len(set(rows(found, "segment"))) == kinds
+    assert max(rows(found, "distance")) == pytest.approx([0], abs=1e-12)
+
+
 def test_the_estimated_offset_is_the_percentile_within_its_rank_error(spark, data_dir):
     known = table(scoring_sql.ANOMALY_SCORES, data_dir)
     share = table("SELECT contamination FROM model_params", data_dir).contamination[0]

@@ -1,6 +1,5 @@
 """Peer groups of wallets that behave alike."""
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,10 +37,7 @@ def segment_wallets(
     fitted = fit_scalers(described, TRAITS).first()
     scaler = Scaler.from_entries(fitted["scaler"] if fitted else [])
     points = scale_features(described, scaler)
-    if fitted:
-        assigned = _cluster(points, fitted["row_count"], segments, range(seed, seed + starts))
-    else:
-        assigned = points.withColumn("segment", F.lit(0))
+    assigned = _cluster(points, fitted["row_count"] if fitted else 0, segments, range(seed, seed + starts))
 
     centres = [F.avg(name).alias(f"mean_{name}") for name in TRAITS]
     means = materialize(assigned.groupBy("segment").agg(*centres))
@@ -51,19 +47,22 @@ def segment_wallets(
 
 
 def _cluster(points: DataFrame, count: int, segments: int, seeds: range) -> DataFrame:
+    if count == 0:
+        return points.withColumn("segment", F.lit(0))
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    learners = [KMeans(k=segments, seed=seed, weightCol="weight", tol=0.01, solver="row") for seed in seeds]
     vector = array_to_vector(F.array(*TRAITS))
     # Wallets that look alike train as one weighted point. Starting centres are drawn by position,
     # so the points get a layout that follows from the data alone and reruns agree.
     training = (
         points.groupBy(*TRAITS)
         .agg(F.count("*").alias("weight"), F.min(F.xxhash64(WALLET)).alias("place"))
-        .repartition(math.ceil(count / _POINTS_PER_TASK), "place")
+        .repartition(count // _POINTS_PER_TASK + 1, "place")
         .sortWithinPartitions("place")
         .select(vector.alias("features"), "weight")
         .persist()
     )
     try:
-        learners = [KMeans(k=segments, seed=seed, weightCol="weight", tol=0.01) for seed in seeds]
         fits = concurrently(points.sparkSession, *(partial(each.fit, training) for each in learners))
         best = min(fits, key=lambda model: round(model.summary.trainingCost / count, 9))
     finally:

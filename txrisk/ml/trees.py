@@ -83,11 +83,18 @@ class LeafIndex:
             _Block(words[at : at + _WORDS_PER_BLOCK], len(features))
             for at in range(0, len(words), _WORDS_PER_BLOCK)
         ]
+        # A value is searched for once, among all edges; a table then tells its stretch in each block.
+        self._edges = [np.unique(np.concatenate(each)) for each in zip(*(b.edges for b in self._blocks))]
+        self._stretches = [list(map(np.searchsorted, block.edges, self._edges)) for block in self._blocks]
         self._normal_total = len(trees) * expected_depth(sample_size)
 
     def anomaly_scores(self, columns: Sequence[np.ndarray]) -> np.ndarray:
         """Scores in (0, 1] for standardised feature columns; the shorter the paths, the higher."""
-        total = sum(block.path_lengths(columns) for block in self._blocks)
+        positions = list(map(np.searchsorted, self._edges, columns))
+        total = sum(
+            block.path_lengths(list(map(np.take, stretches, positions)))
+            for block, stretches in zip(self._blocks, self._stretches)
+        )
         return np.exp2(-total / self._normal_total)
 
 
@@ -102,17 +109,16 @@ class _Block:
             used = (word, slice(len(leaves)))
             low[used], high[used], self._lengths[used] = zip(*leaves)
 
-        self._edges, self._masks = [], []
+        self.edges, self._masks = [], []
         for lows, highs in zip(low.reshape(-1, feature_count).T, high.reshape(-1, feature_count).T):
             edges = np.unique(np.concatenate([lows[lows > -np.inf], highs, [np.inf]]))
             possible = (lows < edges[:, None]) & (edges[:, None] <= highs)
-            self._edges.append(edges)
+            self.edges.append(edges)
             self._masks.append(np.packbits(possible, axis=1, bitorder="little").view("<u8"))
 
-    def path_lengths(self, columns: Sequence[np.ndarray]) -> np.ndarray:
-        stretches = [np.searchsorted(edges, column) for edges, column in zip(self._edges, columns)]
+    def path_lengths(self, stretches: Sequence[np.ndarray]) -> np.ndarray:
         word_starts = np.arange(0, self._lengths.size, _WORD_BITS + 1)
-        totals = np.empty(len(columns[0]))
+        totals = np.empty(len(stretches[0]))
         for start in range(0, len(totals), _ROWS_PER_STEP):
             step = slice(start, start + _ROWS_PER_STEP)
             reached = self._masks[0].take(stretches[0][step], axis=0)

@@ -4,6 +4,7 @@ Each step of an iteration is a join and a pre-aggregated grouping whose result i
 shared scratch folder, so plans stay short and a lost executor costs one step at most.
 """
 
+import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,13 +17,13 @@ from txrisk.operators.ends import COUNTERPARTY, other_wallet, wallet_ends
 from txrisk.operators.joins import SaltedJoin, salted_join
 from txrisk.operators.skew import stage_if_large
 from txrisk.schema import HIGH_RISK_SCORE, RECEIVER, SCORE, SENDER, TIME, WALLET
-from txrisk.sources.scratch import materialize, small_table
+from txrisk.sources.files import child
+from txrisk.sources.scratch import materialize, scratch_path, small_table
 
 # The node number of the pooled risk. Those of wallets are never negative.
 _POOL = -1
 
 _STEPS_PER_CHECKPOINT = 4
-_LEVELS_PER_CHECKPOINT = 16
 
 
 class _Edges:
@@ -65,22 +66,22 @@ def exposure_hops(transactions: DataFrame, wallets: DataFrame) -> DataFrame:
 
     A breadth-first search to any depth. Only the wallets found last are expanded.
     """
+    spark = transactions.sparkSession
     edges = _Edges(materialize(payments(transactions).select(SENDER, RECEIVER).distinct()))
-    start = wallets.select(WALLET, F.lit(0).alias("hops"), F.col(WALLET).alias("source_hash"))
-    frontier = reached = materialize(start)
-    depth = 0
-    while not frontier.isEmpty():
-        depth += 1
-        frontier = materialize(
-            edges.leaving(frontier)
+    frontier = wallets.select(WALLET, F.lit(0).alias("hops"), F.col(WALLET).alias("source_hash"))
+    folder, reader = scratch_path(spark), spark.read.schema(frontier.schema)
+    for depth in itertools.count():
+        level = child(folder, str(depth))
+        frontier.write.parquet(level)
+        found, reached = reader.parquet(level), reader.parquet(folder, recursiveFileLookup=True)
+        if found.isEmpty():
+            return reached
+        frontier = (
+            edges.leaving(found)
             .groupBy(F.col(RECEIVER).alias(WALLET))
             .agg((F.min("hops") + 1).alias("hops"), F.min("source_hash").alias("source_hash"))
             .join(reached, WALLET, "left_anti")
         )
-        reached = reached.unionByName(frontier)
-        if depth % _LEVELS_PER_CHECKPOINT == 0:
-            reached = materialize(reached)
-    return reached
 
 
 def trace_funds_forward(

@@ -52,7 +52,9 @@ class Groups:
     keys: Sequence[str]
     order: Sequence[Column | str]
     ordinary: DataFrame
-    hot: DataFrame | None
+    hot: DataFrame | None = None
+    # How many slices there are, until a first window has given each a task of its own.
+    unplaced_slices: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Groups":
@@ -61,15 +63,16 @@ class Groups:
             rows, keys = rows.withColumn(_ONE_GROUP, F.lit(0)), [_ONE_GROUP]
         hot_keys = find_hot_keys(rows, keys)
         if hot_keys is None:
-            return cls(keys, order, rows, None)
+            return cls(keys, order, rows)
 
         if keys == [_ONE_GROUP]:
             hot, ordinary = rows, rows.limit(0)
         else:
             hot, ordinary = (join_by_key(rows, hot_keys.table, keys, how) for how in ("semi", "anti"))
         # Range boundaries are sampled anew on every evaluation, so the slices are stored.
-        slices = in_ranges(hot, [*keys, *order], hot_keys.total_parts)
-        return cls(keys, order, ordinary, materialize(slices.withColumn(_SLICE, F.spark_partition_id())))
+        ranges = in_ranges(hot, [*keys, *order], hot_keys.total_parts)
+        slices = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        return cls(keys, order, ordinary, slices, hot_keys.total_parts)
 
     def with_columns(self, columns: Mapping[str, Column]) -> "Groups":
         """Add columns computed from each row alone."""
@@ -99,12 +102,13 @@ class Groups:
             name: measure.combine(F.col(_carried(name)), in_slice[name])
             for name, measure in measures.items()
         }
+        placed = self.hot.repartitionById(self.unplaced_slices, _SLICE) if self.unplaced_slices else self.hot
         hot = (
-            join_by_key(self.hot, F.broadcast(self._carry(measures)), [*self.keys, _SLICE])
+            join_by_key(placed, F.broadcast(self._carry(measures)), [*self.keys, _SLICE])
             .withColumns(completed)
             .drop(*map(_carried, measures))
         )
-        return replace(self, ordinary=ordinary, hot=hot)
+        return replace(self, ordinary=ordinary, hot=hot, unplaced_slices=0)
 
     def with_row_number(self, name: str) -> "Groups":
         """Number the rows of each group from 1, as a 64-bit integer."""

@@ -12,6 +12,9 @@ from txrisk.operators.skew import PARTS, HotKeys, find_hot_keys, fits_broadcast,
 
 _SALT = "_salt"
 
+# Salts are hashed to tasks, so it takes several per task for the load to even out.
+_SALTS_PER_PART = 16
+
 
 def join_by_key(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
@@ -49,9 +52,9 @@ class SaltedJoin:
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "left") -> DataFrame:
         if fits_broadcast(per_key) or self._hot is None:
             return join_by_key(rows, per_key, self.keys, how)
-        parts = F.coalesce(PARTS, F.lit(1))
-        salt = F.pmod(F.xxhash64(self.spread, source_partition()), parts)
-        every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
+        count = F.coalesce(F.col(PARTS) * _SALTS_PER_PART, F.lit(1))
+        salt = F.pmod(F.xxhash64(self.spread, source_partition()), count)
+        every_salt = F.explode(F.sequence(F.lit(0), count - 1))
         salted, repeated = (
             join_by_key(side, self._hot.table, self.keys).withColumn(_SALT, salts).drop(PARTS)
             for side, salts in ((rows, salt), (per_key, every_salt))
