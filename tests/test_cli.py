@@ -41,3 +41,21 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path, capsys):
     write_table(tmp_path / "feed" / "0.parquet", "scored_archive", [scored_row("t", 0, "abc", None, 99.0)])
     assert run("stream-watchlist", "--feed", tmp_path / "feed", "--folder", tmp_path / "out") == 0
     assert "abc" in capsys.readouterr().out
+
+
+def test_commands_build_on_the_outputs_of_others(spark, awkward_dir, model_dir, tmp_path, capsys):
+    (tmp_path / "salt").write_text("pepper")
+    source = ["--input-path", f"{awkward_dir}/chain_transactions.parquet", "--salt-file", tmp_path / "salt"]
+    assert run("pseudonymize", *source, "--output-path", tmp_path / "ledger") == 0
+    assert run("score", *source, "--model-dir", model_dir, "--output-path", tmp_path / "scored") == 0
+    verdicts = f"{awkward_dir}/analyst_verdicts.parquet"
+    commands = {
+        "count_24h": ["velocity", "--transactions", tmp_path / "ledger"],
+        "contribution": ["explain", "--features", tmp_path / "scored", "--model", model_dir, "--k", 1],
+        "top_overlap": ["compare", "--features", tmp_path / "scored", "--model", model_dir],
+        "mean_shift": ["drift", "--features", tmp_path / "scored", "--scaler", model_dir],
+        "alert_recall": ["sweep", "--scored", tmp_path / "scored", "--labels", verdicts],
+    }
+    for heading, command in commands.items():
+        assert run(*command) == 0
+        assert heading in capsys.readouterr().out

@@ -25,6 +25,12 @@ def test_a_missing_or_empty_input_is_a_clear_error(spark, tmp_path):
         readers.read_transactions(spark, tmp_path)
 
 
+@pytest.mark.parametrize("first_header", ["hash", '"hash"'])
+def test_a_file_saved_by_a_spreadsheet(spark, tmp_path, first_header):
+    (tmp_path / "export.csv").write_bytes(f"{first_header},gas\r\nt1,5\r\n".encode("utf-8-sig"))
+    assert rows(readers.read_transactions(spark, tmp_path / "export.csv"), "hash", "gas") == [("t1", "5")]
+
+
 def test_a_report_survives_the_trip_through_csv(spark, tmp_path):
     report = frame(
         spark,

@@ -18,7 +18,13 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.errors import TxRiskError
-from txrisk.operators import alerts, correlation, distributions, graph, wallets, watchlist
+from txrisk.ml import monitoring
+from txrisk.ml.store import load_model, load_scaler
+from txrisk.operators import alerts, correlation, distributions, graph, history, sketches, wallets, watchlist
+from txrisk.operators.cleaning import distinct_transactions
+from txrisk.operators.evaluation import latest_labels, threshold_sweep
+from txrisk.operators.features import value_in_eth
+from txrisk.operators.skew import stage_if_large
 from txrisk.plans import (
     backfill,
     deliveries,
@@ -32,9 +38,9 @@ from txrisk.plans import (
     training,
     watchlists,
 )
-from txrisk.schema import EXPORT_FEED, LEDGER_FEED, SCORED_FEED, VERDICT_FEED
+from txrisk.schema import EXPORT_FEED, LEDGER_COLUMNS, LEDGER_FEED, SCORED_FEED, VERDICT_FEED
 from txrisk.session import build_session
-from txrisk.sources.readers import read_report, read_table, read_transactions, read_watchlist
+from txrisk.sources.readers import read_report, read_table, read_transactions, read_verdicts, read_watchlist
 from txrisk.sources.writers import write_report
 from txrisk.streaming import alerts as scored_streams
 from txrisk.streaming import scoring as scoring_streams
@@ -42,14 +48,23 @@ from txrisk.streaming import transactions as ledger_streams
 from txrisk.streaming.feeds import folder_feed
 from txrisk.streaming.jobs import StreamJob
 
-Reader = Callable[[SparkSession, str], DataFrame]
 
-# How the path given for a table parameter is opened, by the parameter's name.
-TABLE_READERS: Mapping[str, Reader] = {
+def _read_ingested(spark: SparkSession, path: str) -> DataFrame:
+    ledger = read_report(spark, path, "pseudonymised ledger").select(*LEDGER_COLUMNS)
+    return stage_if_large(value_in_eth(distinct_transactions(ledger)))
+
+
+# How the path given for a table or model is opened, by the name of its parameter.
+READERS: Mapping[str, Callable[[SparkSession, str], object]] = {
+    "ledger": read_transactions,
+    "transactions": _read_ingested,
     "scored": read_report,
+    "features": read_report,
     "wallets": read_watchlist,
     "searches": read_table,
-    "ledger": read_transactions,
+    "labels": lambda spark, path: latest_labels(read_verdicts(spark, path)),
+    "model": load_model,
+    "scaler": load_scaler,
 }
 
 
@@ -64,9 +79,9 @@ class Command:
     def parameters(self) -> Mapping[str, inspect.Parameter]:
         return inspect.signature(self.function).parameters
 
-    def run(self, spark: SparkSession, options: Mapping[str, object]) -> DataFrame | StreamJob:
+    def run(self, spark: SparkSession, options: Mapping) -> DataFrame | StreamJob | reporting.Reports:
         feeds = {name: partial(folder_feed, schema=schema) for name, schema in self.feeds.items()}
-        readers = {**TABLE_READERS, **feeds}
+        readers = {**READERS, **feeds}
         arguments = {
             name: readers[name](spark, value) if name in readers and value else value
             for name, value in {**options, "spark": spark}.items()
@@ -91,6 +106,11 @@ COMMANDS = {
     "report": Command(reporting.risk_report),
     "retrain-and-report": Command(retraining.retrain_and_report),
     "backfill": Command(backfill.backfill_daily_scores),
+    "analyze-uploads": Command(reporting.analyze_uploads),
+    "explain": Command(monitoring.explain_top_alerts),
+    "compare": Command(monitoring.compare_with_heuristic),
+    "drift": Command(monitoring.feature_drift),
+    "sweep": Command(threshold_sweep),
     "evaluate": Command(evaluation.evaluate_scores),
     "evaluate-verdicts": Command(evaluation.evaluate_against_verdicts),
     "train-classifier": Command(learning.train_verdict_classifier),
@@ -107,10 +127,19 @@ COMMANDS = {
     "timeline": Command(wallets.wallet_timeline),
     "wallet-kpis": Command(wallets.wallet_kpis),
     "top-senders": Command(wallets.top_senders_by_avg_risk),
+    "counterparties": Command(wallets.main_counterparties),
+    "sparklines": Command(wallets.risk_sparklines),
+    "active-wallets": Command(investigation.summarize_active_wallets),
+    "profiles": Command(wallets.wallet_profiles),
+    "hot-wallets": Command(sketches.hot_wallets),
+    "velocity": Command(history.sender_velocity),
+    "point-in-time": Command(history.point_in_time_z_scores),
+    "clipped-baselines": Command(history.clipped_sender_baselines),
     "export-activity": Command(investigation.export_wallet_activity),
     "export-histories": Command(investigation.export_wallet_histories),
     "export-cases": Command(investigation.export_case_bundles),
     "clusters": Command(graph.risky_clusters),
+    "exposure": Command(graph.exposure_hops),
     "trace": Command(graph.trace_funds_forward),
     "propagate": Command(graph.propagate_risk),
     "histogram": Command(distributions.risk_histogram),
@@ -134,7 +163,7 @@ COMMANDS = {
     ),
 }
 
-_CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat, DataFrame: str}
+_CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
 def _read_salt(path: str) -> str:
@@ -151,6 +180,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     if parameter.name.endswith("salt"):
         parser.add_argument(f"{flag}-file", dest=parameter.name, metavar="FILE", type=_read_salt, **settings)
+    elif kind is DataFrame or parameter.name in READERS:
+        parser.add_argument(flag, metavar="PATH", **settings)
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
     elif kind in _CONVERTERS:
@@ -184,6 +215,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             if options.every:
                 result.start(processingTime=options.every).awaitTermination()
             result = result.catch_up()
+        elif isinstance(result, reporting.Reports):
+            result = result.alerts
         if options.save_result:
             write_report(result, options.save_result)
         else:

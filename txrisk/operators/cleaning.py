@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txrisk.errors import InvalidInputError
 from txrisk.functions.numbers import finite, parse_number
 from txrisk.functions.text import folded, header_column, trimmed, unless_missing
-from txrisk.functions.times import parse_time
+from txrisk.functions.times import parse_time, utc_text
 from txrisk.operators.privacy import pseudonymize
 from txrisk.schema import (
     ADDRESS_COLUMNS,
@@ -66,7 +66,11 @@ def map_headers(
 
 def clean_cells(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Trim text cells and turn missing-value tokens such as `N/A` into null."""
-    cells = {name: trimmed(F.col(name).cast("string")) for name in columns}
+    types = dict(rows.dtypes)
+    cells = {
+        name: utc_text(name) if types[name] == "timestamp" else trimmed(F.col(name).cast("string"))
+        for name in columns
+    }
     return rows.withColumns(cells).withColumns({name: unless_missing(F.col(name)) for name in cells})
 
 

@@ -3,9 +3,12 @@
 What is found here only chooses a route. Every route processes all rows and gives the same result.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ DEFAULT_HOT_ROWS = 100_000
 # Only this many of the largest groups count as hot. Any other holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
-# Hot rows are cut into parts of half the limit, but into no more than this many.
+# Hot rows are cut into parts of half a task, but into no more than this many.
 MAX_PARTS = 50_000
 
 PARTS = "_parts"
@@ -25,15 +28,22 @@ PARTS = "_parts"
 # Group sizes are estimated from a sample with about this many rows of a group at the limit.
 _SAMPLED_ROWS_AT_LIMIT = 200
 
+# However few shuffle partitions there are, a key with over an eighth of the rows can be hot.
+_MIN_TASKS = 8
+
 # About what a cell takes in a Parquet file.
 _BYTES_PER_CELL = 8
 
 
 def hot_group_rows(spark: SparkSession) -> int:
-    """The number of rows from which a group is hot."""
+    """The number of rows up to which a group is never hot."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def _task_count(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _estimated_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
@@ -64,7 +74,7 @@ def source_partition() -> Column:
 
 def in_ranges(rows: DataFrame, order: Sequence[Column | str], parts: int | None = None) -> DataFrame:
     """Cut the rows into equally large ranges of an order, by default one per shuffle partition."""
-    parts = parts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or _task_count(rows.sparkSession)
     told_apart = rows.withColumn("_source", source_partition())
     return told_apart.repartitionByRange(parts, *order, "_source").drop("_source")
 
@@ -78,21 +88,31 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], size: Column | None = None) -> HotKeys | None:
-    """The hot keys of a table, if it has any, from one scan of the key columns.
+    """The keys with more rows than the limit and than an average task, from one narrow scan.
 
     If the groups were counted before, pass that table of one row per key and its `size` column.
     """
     if is_small(rows):
         return None
-    limit = hot_group_rows(rows.sparkSession)
+    spark = rows.sparkSession
+    limit = hot_group_rows(spark)
     if size is None:
         fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
         rows = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
         size = F.col("count") / fraction
-    parts = F.least(F.ceil(2 * size / limit), F.lit(MAX_PARTS)).alias(PARTS)
-    largest = rows.where(size > limit).orderBy(size.desc()).limit(MAX_HOT_KEYS).select(*keys, parts)
-    found = largest.toArrow()
-    if found.num_rows == 0:
+    # All groups within the limit are added up in one row, which completes the total.
+    large_keys = [F.when(size > limit, F.col(key)).alias(key) for key in keys]
+    sizes = rows.groupBy(*large_keys, (size > limit).alias("_is_key")).agg(F.sum(size).alias("_size"))
+    largest = sizes.orderBy(F.desc("_size")).limit(MAX_HOT_KEYS).toArrow()
+
+    limit = max(limit, _total_size(largest) / max(_task_count(spark), _MIN_TASKS))
+    hot = largest.filter(pc.field("_is_key") & (pc.field("_size") > float(limit)))
+    if hot.num_rows == 0:
         return None
-    table = rows.sparkSession.createDataFrame(found, largest.schema)
-    return HotKeys(F.broadcast(table), min(sum(found[PARTS].to_pylist()), MAX_PARTS))
+    parts = F.least(F.ceil(2 * F.col("_size") / limit), F.lit(MAX_PARTS)).alias(PARTS)
+    table = spark.createDataFrame(hot, sizes.schema).select(*keys, parts)
+    return HotKeys(F.broadcast(table), min(math.ceil(2 * _total_size(hot) / limit), MAX_PARTS))
+
+
+def _total_size(groups: pa.Table) -> float:
+    return pc.sum(groups["_size"], min_count=0).as_py()

@@ -8,11 +8,12 @@ from txrisk.functions.wallets import file_stem, history_file_name
 from txrisk.operators import wallets as views
 from txrisk.operators.cleaning import clean_report
 from txrisk.operators.ends import COUNTERPARTY, on_side
+from txrisk.operators.sketches import active_wallets, daily_wallet_sketches
 from txrisk.operators.watchlist import sent_by, wallet_histories
 from txrisk.schema import HISTORY_COLUMNS, SCORE, TIME, TX_HASH, WALLET
 from txrisk.sources import exports, files
 from txrisk.sources.readers import read_report, read_watchlist
-from txrisk.sources.writers import write_report
+from txrisk.sources.writers import write_report, write_table
 
 
 def dashboard_watchlist_panel(
@@ -92,3 +93,9 @@ def export_case_bundles(
     writer.partitionBy("case", "part").json(str(output_dir))
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
     return reader.schema(summaries.schema).json(str(output_dir))
+
+
+def summarize_active_wallets(spark: SparkSession, scored_path: str, summaries_path: str) -> DataFrame:
+    """Store a sketch of each day's wallets, and estimate days, months and the total from those."""
+    scored = read_report(spark, scored_path, "scored report")
+    return active_wallets(write_table(daily_wallet_sketches(scored), summaries_path))

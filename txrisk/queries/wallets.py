@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.operators import sketches, wallets, watchlist
+from txrisk.operators import wallets, watchlist
 from txrisk.operators.cleaning import distinct_transactions
 from txrisk.plans import investigation
 from txrisk.queries.dataset import ARCHIVE, SEARCHES, WATCHLIST, Dataset
-from txrisk.sources.writers import write_table
 
 
 def dashboard_watchlist_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +90,7 @@ def wallet_risk_sparklines(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct active and high-risk wallets per period, estimated from stored daily sketches."""
     data = Dataset(spark, data_dir)
-    stored = write_table(sketches.daily_wallet_sketches(data.archive()), data.output())
-    return sketches.active_wallets(stored)
+    return investigation.summarize_active_wallets(spark, data.path(ARCHIVE), data.output())
 
 
 def _export_paths(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:

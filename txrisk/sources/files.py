@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from txrisk.errors import MissingInputError, UnsafeOutputError
 
 # What Spark leaves in an output folder: data files, partition folders, markers and staging folders.
-_WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
-_ENTRIES_INSPECTED = 20
+_SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|_(SUCCESS|temporary|\w*metadata)|\.(.*\.crc|spark-staging.*)")
 
 
 def child(folder: str, *names: str) -> str:
@@ -25,6 +24,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _joined(spark: SparkSession, java_array) -> str:
+    """The elements separated by commas. Fetching them one by one takes a call to the JVM each."""
+    return getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(java_array)[1:-1]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -38,27 +42,28 @@ def require(spark: SparkSession, path: str, what: str) -> None:
 
 def require_replaceable(rows: DataFrame, path: str) -> None:
     """Stop unless overwriting the path with these rows would replace only an earlier output."""
-    file_system, location = _locate(rows.sparkSession, path)
+    spark = rows.sparkSession
+    file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return
-    listing = file_system.listStatusIterator(location)
-    for _ in range(_ENTRIES_INSPECTED):
-        name = listing.next().getPath().getName() if listing.hasNext() else "_"
-        if not _WRITTEN_BY_SPARK.fullmatch(name):
+    names = list_names(spark, path) if file_system.getFileStatus(location).isDirectory() else ["this file"]
+    for name in names:
+        if not _SPARK_OUTPUT.fullmatch(name):
             raise UnsafeOutputError(f"will not replace {path}: {name} is not part of an earlier output")
-    inside = file_system.makeQualified(location).toUri().toString().replace(":///", ":/") + "/"
-    # One string, since fetching the paths one by one takes a call to the JVM for each.
-    sources = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.arrayToString(rows._jdf.inputFiles())
-    if inside in sources.replace(":///", ":/"):
+    inside = file_system.makeQualified(location).toUri().toString() + "/"
+    if inside.replace(":///", ":/") in _joined(spark, rows._jdf.inputFiles()).replace(":///", ":/"):
         raise UnsafeOutputError(f"will not replace {path}: the job reads from it")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
+    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+    if len(statuses) == 0:
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    prefix = paths[0].getParent().toString().rstrip("/") + "/"
+    return sorted(_joined(spark, paths).removeprefix(prefix).split("," + prefix))
 
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:
@@ -78,6 +83,7 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
 
 
 def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The first bytes of a file, by which its format can be told."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
@@ -87,6 +93,7 @@ def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes:
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything below a folder."""
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 

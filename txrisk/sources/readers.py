@@ -12,6 +12,9 @@ from txrisk.sources import files
 
 PARQUET_MAGIC = b"PAR1"
 
+# Spreadsheets put this before the first header.
+BYTE_ORDER_MARK = chr(0xFEFF)
+
 # A quote inside a quoted cell is doubled; backslashes are ordinary characters.
 CSV_DIALECT = {"header": True, "quote": '"', "escape": '"'}
 
@@ -38,7 +41,9 @@ def read_csv(spark: SparkSession, path: str, large_bytes: int = LARGE_CSV_BYTES)
     """
     by_line = _has_large_file(spark, path, large_bytes) and _quotes_close_on_each_line(spark, path)
     reader = spark.read.options(**CSV_DIALECT, multiLine=not by_line, enforceSchema=False)
-    return reader.csv(str(path))
+    table = reader.csv(str(path))
+    marked = {name: name[1:].strip('"') for name in table.columns if name.startswith(BYTE_ORDER_MARK)}
+    return table.withColumnsRenamed(marked)
 
 
 def _has_large_file(spark: SparkSession, path: str, large_bytes: int) -> bool:
