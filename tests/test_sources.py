@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from tests.frames import frame, rows
@@ -92,6 +93,11 @@ def test_scratch_space_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     assert not staged.exists()
 
 
+def test_an_arrow_table_with_an_empty_chunk_keeps_all_rows(spark):
+    table = pa.table({"id": pa.chunked_array([[1], [], [2]], pa.int64())})
+    assert rows(scratch.from_arrow(spark, table, spark.range(0).schema)) == [(1,), (2,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={scratch.CHECKPOINT_SETTING: "/shared"})

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.sources.scratch import materialize
+from txrisk.sources.scratch import from_arrow, materialize
 
 HOT_ROWS_SETTING = "spark.txrisk.hotGroupRows"
 DEFAULT_HOT_ROWS = 100_000
@@ -110,7 +110,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], size: Column | None = No
     if hot.num_rows == 0:
         return None
     parts = F.least(F.ceil(2 * F.col("_size") / limit), F.lit(MAX_PARTS)).alias(PARTS)
-    table = spark.createDataFrame(hot, sizes.schema).select(*keys, parts)
+    table = from_arrow(spark, hot, sizes.schema).select(*keys, parts)
     return HotKeys(F.broadcast(table), min(math.ceil(2 * _total_size(hot) / limit), MAX_PARTS))
 
 

@@ -70,12 +70,18 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def from_arrow(spark: SparkSession, table: pa.Table, schema: StructType) -> DataFrame:
+    """A small Arrow table as a DataFrame. It needs no Python worker."""
+    # Spark stops reading at the first empty chunk, which filtering an Arrow table can leave.
+    return spark.createDataFrame(table.combine_chunks(), schema)
+
+
 def small_table(spark: SparkSession, rows: Iterable[dict], schema: StructType | str) -> DataFrame:
-    """A table of a few rows held in Python, such as settings. It needs no Python worker."""
+    """A table of a few rows held in Python, such as settings."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+    return from_arrow(spark, pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
 def pin_small(rows: DataFrame) -> DataFrame:
     """Compute a table whose size is bounded by construction once, and keep it in the plan itself."""
-    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+    return from_arrow(rows.sparkSession, rows.toArrow(), rows.schema)
