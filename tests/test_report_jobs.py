@@ -5,11 +5,12 @@ import logging
 
 import pytest
 
+from tests.comparison import assert_same_rows
 from tests.frames import rows
-from tests.samples import SALT, csv_rows, scored_row, write_table
+from tests.samples import DAY, SALT, at, csv_rows, scored_row, write_table
 from txrisk.errors import InvalidInputError, MissingInputError, ModelError
 from txrisk.ml.store import load_model
-from txrisk.plans import evaluation, investigation, reporting, retraining, training, watchlists
+from txrisk.plans import evaluation, investigation, learning, reporting, retraining, training, watchlists
 from txrisk.schema import ALERT_COLUMNS, HISTORY_COLUMNS
 
 SCORED = [
@@ -94,10 +95,40 @@ def test_tuning_without_labels_saves_the_smallest_forest(spark, ledger, empty_di
     verdicts = f"{empty_dir}/analyst_verdicts.parquet"
     trials = training.tune_anomaly_model(spark, ledger, verdicts, tmp_path, SALT, (9, 5), (8,))
     assert rows(trials) == [(5, 8, 0, 0, None, None, True), (9, 8, 0, 0, None, None, False)]
-    assert len(load_model(spark, tmp_path).trees) == 5
+    best = load_model(spark, tmp_path)
+    assert (len(best.trees), best.sample_size, best.seed) == (5, 8, 42)
     assert rows(spark.read.parquet(f"{tmp_path}/v*/{training.TRIALS_TABLE}")) == rows(trials)
 
 
+def test_the_backtest_saves_a_model_for_each_month_that_another_follows(spark, ledger, tmp_path):
+    scored = training.backtest_monthly_retraining(spark, ledger, tmp_path, SALT)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["2025-01", "2025-02"]
+    assert len(load_model(spark, tmp_path / "2025-02").trees) == 200
+    assert scored.count() == scored.select("transaction_hash").distinct().count()
+
+
+def test_held_out_verdicts_never_influence_the_classifier(spark, ledger, tmp_path):
+    mined = dict(rows(spark.read.parquet(ledger), "transaction_hash", "block_timestamp"))
+
+    def predictions(flip_held_out):
+        verdicts = [
+            (number, name, (number % 3 == 0) != (flip_held_out and not (time and time < at(DAY))), None)
+            for number, (name, time) in enumerate(mined.items())
+        ]
+        path = write_table(tmp_path / f"{flip_held_out}.parquet", "analyst_verdicts", verdicts)
+        return learning.train_verdict_classifier(spark, ledger, path, tmp_path / "out", SALT, at(DAY).date())
+
+    assert_same_rows(predictions(False), predictions(True))
+    (first,), (flipped,) = rows(spark.read.parquet(f"{tmp_path}/out/v*/test_metrics"), "roc_auc")
+    assert first + flipped == pytest.approx(1)
+
+
+def test_segmentation_saves_its_means_and_standardisation(spark, ledger, tmp_path):
+    learning.segment_wallets(spark, ledger, tmp_path, SALT, segment_count=3)
+    assert rows(spark.read.parquet(f"{tmp_path}/v*/segment_means"), "segment") == [(0,), (1,), (2,)]
+    assert spark.read.parquet(f"{tmp_path}/v*/standardization").count() == 5
+
+
 def test_retraining_resumes_at_the_first_unfinished_stage(
     spark, ledger, tmp_path, stop_before_publishing, monkeypatch
 ):

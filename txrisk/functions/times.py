@@ -31,24 +31,25 @@ def parse_time(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     return F.coalesce(zoned.try_cast("timestamp"), *others)
 
 
-def _periods_since_epoch(time: Column | str, period_micros: int) -> Column:
+def periods_since_epoch(time: Column | str, period_micros: int) -> Column:
+    """The number of the period that holds an instant; negative before 1970."""
     micros = F.unix_micros(time)
-    return ((micros - F.pmod(micros, F.lit(period_micros))) / period_micros).cast("int")
+    return F.call_function("div", micros - F.pmod(micros, F.lit(period_micros)), F.lit(period_micros))
 
 
 def utc_date(time: Column | str) -> Column:
     """The UTC calendar date of an instant."""
-    return F.date_from_unix_date(_periods_since_epoch(time, MICROS_PER_DAY))
+    return F.date_from_unix_date(periods_since_epoch(time, MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour(time: Column | str) -> Column:
     """The UTC hour of the day, 0 to 23."""
-    return F.pmod(_periods_since_epoch(time, MICROS_PER_HOUR), F.lit(24))
+    return F.pmod(periods_since_epoch(time, MICROS_PER_HOUR), F.lit(24)).cast("int")
 
 
 def utc_hour_start(time: Column | str) -> Column:
     """The first instant of the UTC clock hour."""
-    return F.timestamp_seconds(_periods_since_epoch(time, MICROS_PER_HOUR).cast("long") * 3_600)
+    return F.timestamp_micros(periods_since_epoch(time, MICROS_PER_HOUR) * MICROS_PER_HOUR)
 
 
 def utc_week_start(time: Column | str) -> Column:

@@ -34,6 +34,7 @@ class AnomalyModel(Model):
     sample_size: int
     contamination: float
     score_offset: float
+    seed: int | None = None
 
     def __post_init__(self) -> None:
         super().__init__()

@@ -27,9 +27,12 @@ TREES_SCHEMA = (
 )
 PARAMS_SCHEMA = (
     "model_name string, sample_size int, contamination double, score_offset double, "
-    f"scaler {SCALER_TYPE}"
+    f"scaler {SCALER_TYPE}, tree_count int, seed bigint"
 )
 
+# Settings that only record how a model was made. A table without them still loads.
+_OPTIONAL_SETTINGS = {"tree_count", "seed"}
+
 # The largest forest that is collected and broadcast; the default one has at most 102,200 nodes.
 MAX_NODES = 2_000_000
 
@@ -48,6 +51,8 @@ def params_table(spark: SparkSession, model: AnomalyModel) -> DataFrame:
         "contamination": model.contamination,
         "score_offset": model.score_offset,
         "scaler": model.scaler.entries(),
+        "tree_count": len(model.trees),
+        "seed": model.seed,
     }
     return small_table(spark, [params], PARAMS_SCHEMA)
 
@@ -76,6 +81,7 @@ def load_model(spark: SparkSession, folder: str) -> AnomalyModel:
         )
     except (PySparkException, Py4JJavaError) as error:
         raise ModelError(f"the model in {folder} cannot be read") from error
+    _require(settings["tree_count"] in (None, len(trees)), "some of its trees are missing")
     return AnomalyModel(
         name=settings["model_name"],
         scaler=Scaler.from_entries(settings["scaler"]),
@@ -83,6 +89,7 @@ def load_model(spark: SparkSession, folder: str) -> AnomalyModel:
         sample_size=settings["sample_size"],
         contamination=settings["contamination"],
         score_offset=settings["score_offset"],
+        seed=settings["seed"],
     )
 
 
@@ -133,7 +140,8 @@ def _read_trees(spark: SparkSession, folder: str) -> list[list[dict]]:
 
 
 def _check_settings(settings: dict) -> None:
-    _require(None not in settings.values(), "a setting is missing")
+    absent = {name for name, value in settings.items() if value is None}
+    _require(absent <= _OPTIONAL_SETTINGS, "a setting is missing")
     _require(settings["sample_size"] > 1, "its sample size is under 2")
     _require(0 <= settings["contamination"] <= 1, "its contamination is not a share")
     _require(_is_number(settings["score_offset"]), "its offset is not a number")

@@ -143,7 +143,7 @@ def prepare_transactions(raw: DataFrame, salt: str, pool_missing: bool = True) -
 
 
 def distinct_transactions(transactions: DataFrame) -> DataFrame:
-    """One row per transaction hash, for tables and feeds in which repeats are mere copies."""
+    """One row per transaction hash, for tables in which repeats are mere copies."""
     return transactions.dropDuplicates([TX_HASH])
 
 

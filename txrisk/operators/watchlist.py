@@ -15,6 +15,7 @@ from txrisk.operators.alerts import high_risk
 from txrisk.operators.ends import on_side, wallet_ends
 from txrisk.operators.joins import join_by_key
 from txrisk.operators.ordering import top_ranked_per_group
+from txrisk.operators.skew import stage_if_large
 from txrisk.schema import (
     HIGH_RISK_SCORE,
     HISTORY_COLUMNS,
@@ -49,14 +50,14 @@ def risky_counts_by_role(
 def wallet_risk_totals(scored: DataFrame, threshold: float = HIGH_RISK_SCORE) -> DataFrame:
     """`risky_counts_by_role` with `wallet_rank`, which equal totals share.
 
-    Only the distinct totals are ranked. They add up to at most twice the n high-risk rows, so
-    there are fewer than 2 * sqrt(n) of them, however many wallets there are.
+    Only the distinct totals are ranked and broadcast. They add up to at most twice the n high-risk
+    rows, so there are fewer than 2 * sqrt(n) of them, however many wallets there are.
     """
-    totals = risky_counts_by_role(scored, threshold)
+    totals = stage_if_large(risky_counts_by_role(scored, threshold))
     larger = Window.orderBy(F.desc(RISKY_COUNT)).rowsBetween(Window.unboundedPreceding, -1)
     rank = or_zero(F.sum("count").over(larger)) + 1
     ranks = totals.groupBy(RISKY_COUNT).count().select(RISKY_COUNT, rank.alias("wallet_rank"))
-    return join_by_key(totals, ranks, [RISKY_COUNT])
+    return join_by_key(totals, F.broadcast(ranks), [RISKY_COUNT])
 
 
 def leading_wallets(counts: DataFrame, size: int, scope: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,8 @@
 """Scoring history day by day."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +12,11 @@ from txrisk.operators.alerts import is_high_risk
 from txrisk.operators.cleaning import prepare_transactions
 from txrisk.operators.ordering import sorted_evenly
 from txrisk.operators.scoring import heuristic_inputs, heuristic_risk
-from txrisk.operators.watchlist import active_dates
 from txrisk.schema import LEDGER_COLUMNS, SCORE, TIME, TX_HASH
 from txrisk.sources.files import child
 from txrisk.sources.keyed_table import KeyedTable
 from txrisk.sources.readers import read_transactions
-from txrisk.sources.scratch import scratch_scope, small_table
+from txrisk.sources.scratch import materialize, scratch_scope, small_table
 from txrisk.sources.writers import write_table
 
 DATE = "tx_date"
@@ -45,15 +46,20 @@ def backfill_daily_scores(
     write_table(ledger.where(F.col(TIME).isNull()), child(output_dir, "quarantine"))
 
     summary = KeyedTable(spark, child(output_dir, "summary"), [DATE])
-    wanted = active_dates(ledger.where(_mined_between(first_date, last_date)), DATE)
+    dated = ledger.where(_mined_between(first_date, last_date)).withColumn(DATE, utc_date(TIME))
+    wanted = dated.select(DATE).distinct()
     if resume and summary.labels():
         wanted = wanted.join(summary.read(), DATE, "left_anti")
     dates = sorted(row[DATE] for row in wanted.collect())
 
-    for at in range(0, len(dates), dates_per_step):
-        with scratch_scope(spark):
-            stored = _score_dates(ledger, dates[at : at + dates_per_step], child(output_dir, "scores"))
-            summary.upsert(_summarize(stored), f"step_{len(summary.labels())}")
+    with scratch_scope(spark):
+        if len(dates) > dates_per_step:
+            # Staged by date, the input is read once and not by every step.
+            dated = materialize(sorted_evenly(dated, DATE, TX_HASH), partition_by=[DATE])
+        for step in batched(dates, dates_per_step):
+            with scratch_scope(spark):
+                stored = _score_dates(dated, step, child(output_dir, "scores"))
+                summary.upsert(_summarize(stored), f"step_{len(summary.labels())}")
     return summary.read() if summary.labels() else small_table(spark, [], SUMMARY_SCHEMA)
 
 
@@ -67,13 +73,13 @@ def _mined_between(first: date | None, last: date | None) -> Column:
     return condition
 
 
-def _score_dates(ledger: DataFrame, dates: list[date], folder: str) -> DataFrame:
-    dated = ledger.where(_mined_between(dates[0], dates[-1])).withColumn(DATE, utc_date(TIME))
-    scored = heuristic_risk(heuristic_inputs(dated.where(F.col(DATE).isin(dates)), [DATE]), [DATE])
+def _score_dates(dated: DataFrame, dates: Sequence[date], folder: str) -> DataFrame:
+    """Replace the folders of these dates; return their rows as stored."""
+    is_due = F.col(DATE).isin(*dates)
+    scored = heuristic_risk(heuristic_inputs(dated.where(is_due), [DATE]), [DATE])
     writer = sorted_evenly(scored, DATE, TX_HASH).write.option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").partitionBy(DATE).parquet(folder)
-    stored = ledger.sparkSession.read.schema(scored.schema).parquet(folder)
-    return stored.where(F.col(DATE).isin(dates))
+    return dated.sparkSession.read.schema(scored.schema).parquet(folder).where(is_due)
 
 
 def _summarize(scored: DataFrame) -> DataFrame:

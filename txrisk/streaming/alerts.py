@@ -1,9 +1,9 @@
 """Streaming jobs on the feed of scored transactions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.times import seconds_between, utc_date
+from txrisk.functions.times import MICROS_PER_HOUR, periods_since_epoch, seconds_between, utc_date
 from txrisk.operators.alerts import high_risk, is_high_risk, riskiest
 from txrisk.operators.cleaning import clean_report
 from txrisk.operators.ends import wallet_ends
@@ -11,6 +11,7 @@ from txrisk.operators.watchlist import RISKY_COUNT, leading_wallets, risk_levels
 from txrisk.schema import ALERT_COUNT, HIGH_RISK_SCORE, SCORE, TIME, TX_HASH, WALLET, WATCHLIST_SIZE
 from txrisk.streaming import jobs
 from txrisk.streaming.jobs import StreamJob
+from txrisk.streaming.redelivery import delivered_once
 
 
 def live_watchlist(
@@ -94,21 +95,33 @@ def alert_reviews(
     An outer join of streams must wait for a watermark to report an alert as unmatched. Instead,
     each alert is logged on arrival and each match when the inner join finds it. Reading shows an
     alert's bare row only as long as it has no match.
+
+    Time is cut into periods as long as the deadline, and the period is part of the join key. An
+    alert then meets only the verdicts of two periods, however often its hash occurs.
     """
-    alerts = high_risk(clean_report(feed), threshold).select(TX_HASH, TIME).dropna()
-    delay = seconds_between(TIME, "decided_at")
+    deadline = round(within_hours * MICROS_PER_HOUR)
+
+    def period(time: str) -> Column:
+        return periods_since_epoch(time, max(deadline, 1))
+
+    keys = [TX_HASH, TIME]
+    alerts = high_risk(clean_report(feed), threshold).select(*keys).dropna()
+    waiting = delivered_once(alerts, keys).withColumn(
+        "period", F.explode(F.array(period(TIME), period(TIME) + 1))
+    )
+    decided = verdicts.where(F.col("decided_at").isNotNull()).withColumn("period", period("decided_at"))
     matches = (
-        alerts.dropDuplicates()
-        .join(verdicts.where(F.col("decided_at").isNotNull()), TX_HASH)
-        .where(delay.between(0, within_hours * 3_600))
-        .select(TX_HASH, TIME, "verdict_id", "is_illicit", delay.alias("review_seconds"))
+        waiting.join(decided, [TX_HASH, "period"])
+        .where((F.unix_micros("decided_at") - F.unix_micros(TIME)).between(0, deadline))
+        .withColumn("review_seconds", seconds_between(TIME, "decided_at"))
+        .select(*keys, "verdict_id", "is_illicit", "review_seconds")
     )
     log = jobs.appending(matches.unionByName(alerts, allowMissingColumns=True), folder)
 
     def reviews() -> DataFrame:
         logged, is_match = log.read(), F.col("verdict_id").isNotNull()
-        reviewed = logged.where(is_match).select(TX_HASH, TIME).distinct()
-        waiting = logged.where(~is_match).distinct().join(reviewed, [TX_HASH, TIME], "left_anti")
-        return logged.where(is_match).unionByName(waiting)
+        reviewed = logged.where(is_match).select(*keys).distinct()
+        unreviewed = logged.where(~is_match).distinct().join(reviewed, keys, "left_anti")
+        return logged.where(is_match).unionByName(unreviewed)
 
     return StreamJob(log.spark, folder, log.writer, reviews)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.times import seconds_between
 from txrisk.operators.baselines import SENT_VALUE
-from txrisk.operators.cleaning import distinct_transactions, prepare_transactions
+from txrisk.operators.cleaning import prepare_transactions
 from txrisk.operators.features import value_in_eth
 from txrisk.operators.history import earliest_instant, merge_runs, single_runs
 from txrisk.operators.joins import salted_join
@@ -15,13 +15,14 @@ from txrisk.schema import LEDGER_COLUMNS, RECEIVER, SENDER, TIME, TX_HASH, WALLE
 from txrisk.sources.scratch import materialize
 from txrisk.streaming import jobs
 from txrisk.streaming.jobs import StreamJob
+from txrisk.streaming.redelivery import delivered_once
 
 
 def ingest_transactions(feed: DataFrame, folder: str, salt: str) -> StreamJob:
     """Append each transaction to a pseudonymised table, with how long it took to be indexed."""
     delay = seconds_between(TIME, "indexed_at").alias("delay_seconds")
     rows = prepare_transactions(feed, salt).select(*LEDGER_COLUMNS, delay)
-    return jobs.appending(distinct_transactions(rows), folder)
+    return jobs.appending(delivered_once(rows, [TX_HASH]), folder)
 
 
 def screen_against_watchlist(
@@ -32,7 +33,7 @@ def screen_against_watchlist(
     hits = deep_dive(value_in_eth(prepare_transactions(feed, salt)), wallets).select(
         TX_HASH, wallet.alias(WALLET), "direction", TIME, "value_eth"
     )
-    return jobs.appending(distinct_transactions(hits), folder)
+    return jobs.appending(delivered_once(hits, [TX_HASH]), folder)
 
 
 def sender_baselines(feed: DataFrame, folder: str, salt: str) -> StreamJob:
@@ -98,4 +99,4 @@ def sender_bursts(
 
 def _sent_once(feed: DataFrame, salt: str, pool_missing: bool = True) -> DataFrame:
     rows = value_in_eth(prepare_transactions(feed, salt, pool_missing))
-    return distinct_transactions(rows.select(TX_HASH, SENDER, TIME, "value_eth"))
+    return delivered_once(rows.select(TX_HASH, SENDER, TIME, "value_eth"), [TX_HASH])
