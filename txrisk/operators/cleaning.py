@@ -52,16 +52,16 @@ def table_shape(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count"), F.lit(len(rows.columns)).alias("column_count"))
 
 
-def map_headers(
-    rows: DataFrame, aliases: Mapping[str, Sequence[str]] = HEADER_ALIASES
-) -> DataFrame:
-    """Copy the first present alias to each absent column. Names match exactly, case included."""
-    copies = {}
-    for name, others in aliases.items():
-        source = next((other for other in others if other in rows.columns), None)
-        if source and name not in rows.columns:
-            copies[name] = header_column(source)
-    return rows.withColumns(copies)
+def _aliases_in_use(rows: DataFrame, aliases: Mapping[str, Sequence[str]]) -> dict[str, str]:
+    """For each absent column that has one, its first present alias. Names match exactly."""
+    found = {name: present(rows, others) for name, others in aliases.items() if name not in rows.columns}
+    return {name: others[0] for name, others in found.items() if others}
+
+
+def map_headers(rows: DataFrame, aliases: Mapping[str, Sequence[str]] = HEADER_ALIASES) -> DataFrame:
+    """Copy the first present alias to each absent column. The alias columns stay."""
+    in_use = _aliases_in_use(rows, aliases)
+    return rows.withColumns({name: header_column(alias) for name, alias in in_use.items()})
 
 
 def clean_cells(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -110,8 +110,8 @@ def coerce_numbers(
 
 
 def with_input_columns(raw: DataFrame) -> DataFrame:
-    """The table with all input columns; one that it has under no name, nor hashed, is null."""
-    rows = map_headers(raw)
+    """The table with all input columns under their own names; one that it lacks is null."""
+    rows = map_headers(raw).drop(*_aliases_in_use(raw, HEADER_ALIASES).values())
     absent = [name for name in INPUT_COLUMNS if not {name, f"{name}_hashed"} & set(rows.columns)]
     if len(absent) == len(INPUT_COLUMNS):
         raise InvalidInputError(f"no transaction columns among {raw.columns}")

@@ -29,8 +29,8 @@ def chronological(transactions: DataFrame, first: int | None = None) -> DataFram
 def sorted_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort a table into equally large tasks, however many rows tie.
 
-    In a write partitioned by the leading columns, a small partition then gets one file, and a
-    large one several whose names follow the order.
+    A write partitioned by the leading columns then makes few files, splits a large partition
+    over several tasks, and names a partition's files in order.
     """
     return in_ranges(rows, order).sortWithinPartitions(*order)
 

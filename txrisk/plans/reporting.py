@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from txrisk.ml.model import AnomalyModel
 from txrisk.ml.store import load_model, load_model_or_warn
-from txrisk.operators import watchlist
+from txrisk.operators import watchlist as lists
 from txrisk.operators.alerts import top_alerts
 from txrisk.operators.cleaning import has_text_cells, prepare_transactions, present
 from txrisk.operators.features import build_features
@@ -63,12 +63,12 @@ class Reports:
 
     @cached_property
     def watchlist(self) -> DataFrame:
-        wallets = watchlist.watchlist(self.scored, self.threshold, self.list_size, self.scope)
-        return materialize(watchlist.risk_levels(wallets, scope=self.scope))
+        wallets = lists.watchlist(self.scored, self.threshold, self.list_size, self.scope)
+        return materialize(lists.risk_levels(wallets, scope=self.scope))
 
     @cached_property
     def deep_dive(self) -> DataFrame:
-        return watchlist.deep_dive(self.scored, self.watchlist, self.scope)
+        return lists.deep_dive(self.scored, self.watchlist, self.scope)
 
     def write(self, folder: str, file_format: str = "csv") -> None:
         """Replace the four reports and the wallet histories in a folder."""
@@ -78,7 +78,7 @@ class Reports:
             WATCHLIST: self.watchlist,
             DEEP_DIVE: self.deep_dive,
         }
-        histories = watchlist.wallet_histories(self.scored, self.watchlist)
+        histories = lists.wallet_histories(self.scored, self.watchlist)
         concurrently(
             self.scored.sparkSession,
             partial(write_reports, tables, folder, file_format),
@@ -175,7 +175,7 @@ def report_coverage(spark: SparkSession, output_dir: str) -> DataFrame:
         "received_rows": deep_dive.where(F.col("direction") == "received").select(RECEIVER),
         "top_alert_rows": read_report(spark, child(output_dir, TOP_ALERTS)).select(SENDER),
     }
-    coverage = wallets.select(WALLET, watchlist.RISKY_COUNT)
+    coverage = wallets.select(WALLET, lists.RISKY_COUNT)
     for name, hashes in mentions.items():
         counts = hashes.toDF(WALLET).groupBy(WALLET).agg(F.count("*").alias(name))
         coverage = coverage.join(counts, WALLET, "left")

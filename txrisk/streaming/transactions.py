@@ -79,9 +79,9 @@ def sender_bursts(
             F.min("burst_start").alias("earliest"), F.max("burst_end").alias("latest")
         )
         horizon = earliest_instant(arrived, "burst_start", max_gap_seconds)
-        recent = stage_if_large(table.read().where(F.col("burst_end") >= horizon))
+        recent = table.read().where(F.col("burst_end") >= horizon)
         reachable = materialize(
-            salted_join(recent, spans, [SENDER], "burst_start")
+            salted_join(recent, stage_if_large(spans), [SENDER], "burst_start")
             .where(seconds_between("burst_end", "earliest") <= max_gap_seconds)
             .where(seconds_between("latest", "burst_start") <= max_gap_seconds)
             .select(*arrived.columns)
