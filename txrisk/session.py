@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting an exchange wallet's join partition is worth a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows meet per-wallet tables without being sorted, if those are seen to be this small per task.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A micro-batch or a step of an iteration generates more classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
