@@ -11,6 +11,7 @@ from tests.samples import wallet
 from txrisk.errors import InvalidInputError
 from txrisk.functions import times
 from txrisk.functions.numbers import two_decimals
+from txrisk.functions.text import trimmed
 from txrisk.functions.wallets import history_file_name
 from txrisk.operators import cleaning, privacy
 
@@ -114,6 +115,14 @@ def test_a_plain_address_overrules_a_hash_that_came_with_it(spark):
     assert column(cleaning.prepare_transactions(raw, "test-salt"), "from_address_hashed") == [wallet("0xaa")]
 
 
+def test_trimming_removes_exactly_the_unicode_white_space(spark):
+    characters = [chr(code) for code in range(0x3100)] + [chr(0xFEFF)]
+    padded = frame(spark, "text string", *((f"{each}a{each}",) for each in characters))
+    stripped = {text[0] for text in column(padded.where(trimmed("text") == "a"))}
+    separators = set(map(chr, range(0x1C, 0x20)))
+    assert stripped == {each for each in characters if each.isspace()} - separators
+
+
 def test_hashing_needs_a_salt(spark):
     with pytest.raises(ValueError, match="salt"):
         privacy.hash_addresses(frame(spark, "from_address string, to_address string"), "")

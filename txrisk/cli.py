@@ -221,7 +221,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             write_report(result, options.save_result)
         else:
             result.show(truncate=False)
-    except TxRiskError as error:
+    except (TxRiskError, ValueError) as error:
         print(f"txrisk {options.command}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.times import MICROS_PER_SECOND
+from txrisk.operators.cleaning import present
 from txrisk.operators.groups import Groups, Running
 from txrisk.operators.joins import SaltedJoin
 from txrisk.operators.ordering import ascending, top_ranked_per_group
@@ -49,10 +50,10 @@ def riskiest(
 def top_alerts(
     scored: DataFrame, k: int = ALERT_COUNT, scope: Sequence[str] = (), row_ids: Sequence[str] = ()
 ) -> DataFrame:
-    """The alert report: `alert_rank`, the `row_ids` that settle ties, and the alert columns."""
+    """The alert report: rank, the `row_ids` that settle ties, the alert columns and any `score_method`."""
+    shown = [*row_ids, *ALERT_COLUMNS, *present(scored, ["score_method"])]
     tiebreak = ascending(*row_ids, TIME, "value_eth", SENDER)
-    alerts = riskiest(scored.select(*scope, *row_ids, *ALERT_COLUMNS), k, scope, tiebreak)
-    return alerts.select(*scope, "alert_rank", *row_ids, *ALERT_COLUMNS)
+    return riskiest(scored.select(*scope, *shown), k, scope, tiebreak).select(*scope, "alert_rank", *shown)
 
 
 def funding_sources(scored: DataFrame, threshold: float = HIGH_RISK_SCORE) -> DataFrame:

@@ -1,6 +1,6 @@
 """Building the list of wallets to monitor, and finding the transactions that touch it.
 
-No join here is hinted. Spark broadcasts a list when its size is known to be small, and otherwise
+Joins with a list are not hinted. Spark broadcasts one whose size it knows to be small, and otherwise
 shuffles both sides and splits the partitions of busy wallets.
 """
 

@@ -59,7 +59,7 @@ class Reports:
 
     @cached_property
     def alerts(self) -> DataFrame:
-        return top_alerts(self.scored, scope=self.scope, row_ids=[*self.row_ids, "score_method"])
+        return top_alerts(self.scored, scope=self.scope, row_ids=self.row_ids)
 
     @cached_property
     def watchlist(self) -> DataFrame:
@@ -72,17 +72,19 @@ class Reports:
 
     def write(self, folder: str, file_format: str = "csv") -> None:
         """Replace the four reports and the wallet histories in a folder."""
+        annotations = present(self.alerts, [*self.scope, "alert_rank", "score_method"])
         tables = {
             SCORED: self.scored,
-            TOP_ALERTS: self.alerts.select(*ALERT_COLUMNS, "alert_rank", "score_method"),
+            TOP_ALERTS: self.alerts.select(*ALERT_COLUMNS, *annotations),
             WATCHLIST: self.watchlist,
             DEEP_DIVE: self.deep_dive,
         }
-        histories = lists.wallet_histories(self.scored, self.watchlist)
+        wallets = lists.listed_wallets(self.watchlist) if self.scope else self.watchlist
+        histories = lists.wallet_histories(self.scored, wallets)
         concurrently(
             self.scored.sparkSession,
             partial(write_reports, tables, folder, file_format),
-            partial(write_wallet_histories, histories, self.watchlist, child(folder, HISTORIES)),
+            partial(write_wallet_histories, histories, wallets, child(folder, HISTORIES)),
         )
 
 
