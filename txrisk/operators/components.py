@@ -5,14 +5,24 @@ This alternates the two steps of Kiveris et al., "Connected Components in MapRed
 per node and a join, so no task ever gathers the neighbours of a hub.
 """
 
+import sys
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.operators.joins import salted_join
-from txrisk.sources.scratch import materialize
+from txrisk.sources.scratch import Iteration, materialize
+
+# How many links a task combines at once.
+_LINKS_PER_BLOCK = 250_000
+
+# `to_stars` travels with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,12 +34,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(left != right).select(
         F.greatest(left, right).alias("member"), F.least(left, right).alias("root")
     )
-    links = materialize(_contract_batches(links.distinct()))
+    passes = Iteration(edges.sparkSession)
+    links = passes.advance(partial(_contracted, links))
     while not _forms_stars(links):
-        links = materialize(_contract_batches(_small_star(materialize(_large_star(links)))))
+        links = passes.advance(partial(_one_pass, links))
     return links
 
 
+def _one_pass(links: DataFrame) -> DataFrame:
+    return _contracted(_small_star(materialize(_large_star(links))))
+
+
 def _smallest_root(links: DataFrame, key: str) -> DataFrame:
     return links.groupBy(F.col("member").alias(key)).agg(F.min("root").alias("smallest"))
 
@@ -54,21 +69,33 @@ def _forms_stars(links: DataFrame) -> bool:
     return degrees.where("is_member = 1 AND n > 1").isEmpty()
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
-    """Turn the links of each Arrow batch into stars: a map-side combine that saves whole passes."""
+def _contracted(links: DataFrame) -> DataFrame:
+    """Turn each block of links into stars: a map-side combine that saves whole passes."""
 
     def contract(batches):
+        block = []
         for batch in batches:
-            ends = pa.concat_arrays(batch.columns)
-            nodes = ends.unique().sort()
-            members, roots = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-            smallest = np.arange(len(nodes))
-            while (smallest[members] != smallest[roots]).any():
-                pairs = np.sort([smallest[members], smallest[roots]], axis=0)
-                np.minimum.at(smallest, pairs[1], pairs[0])
-                while (smallest[smallest] != smallest).any():
-                    smallest = smallest[smallest]
-            moved = np.flatnonzero(smallest != np.arange(len(nodes)))
-            yield pa.record_batch([nodes.take(moved), nodes.take(smallest[moved])], batch.schema)
-
-    return links.mapInArrow(contract, links.schema)
+            block.append(batch)
+            if sum(map(len, block)) >= _LINKS_PER_BLOCK:
+                yield to_stars(pa.concat_batches(block))
+                block = []
+        if block:
+            yield to_stars(pa.concat_batches(block))
+
+    stored = materialize(links)
+    return stored.coalesce(stored.count() // _LINKS_PER_BLOCK + 1).mapInArrow(contract, stored.schema)
+
+
+def to_stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """The same connections with the fewest links: one from each node to the smallest it reaches."""
+    ends = pa.concat_arrays(links.columns)
+    nodes = ends.unique().sort()
+    members, roots = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+    smallest = np.arange(len(nodes))
+    while (smallest[members] != smallest[roots]).any():
+        pairs = np.sort([smallest[members], smallest[roots]], axis=0)
+        np.minimum.at(smallest, pairs[1], pairs[0])
+        while (smallest[smallest] != smallest).any():
+            smallest = smallest[smallest]
+    moved = np.flatnonzero(smallest != np.arange(len(nodes)))
+    return pa.record_batch([nodes.take(moved), nodes.take(smallest[moved])], links.schema)

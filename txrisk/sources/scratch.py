@@ -7,7 +7,7 @@ a known size, so Spark broadcasts it only when it really is small.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -64,10 +64,35 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, cut their lineage and return them as a scratch table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark)
+    return _stored_at(rows, scratch_path(rows.sparkSession), partition_by)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that `build` returns, and free the scratch tables it made on the way."""
+    return Iteration(spark).advance(build)
+
+
+class Iteration:
+    """The table that a loop rewrites. Each version is freed as soon as the next one is stored."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._current: files.OwnedFolder | None = None
+
+    def advance(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """Store the rows that `build` returns in place of the last version, which it may read."""
+        folder = files.OwnedFolder(self._spark, scratch_path(self._spark, "step"))
+        with scratch_scope(self._spark):
+            table = _stored_at(build(), files.child(folder.path, "rows"))
+        if self._current is not None:
+            self._current.remove()
+        self._current = folder
+        return table
+
+
+def _stored_at(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def from_arrow(spark: SparkSession, table: pa.Table, schema: StructType) -> DataFrame:
