@@ -20,7 +20,7 @@ from txrisk.sources.scratch import materialize, scratch_scope
 
 DOCUMENTS_PER_GRADE = 10_000
 MAX_TERMS = 4_096
-PENALTY = 0.5
+PENALTY = 0.3
 REJECT_FROM = 0.5
 
 # A word's terms are itself and its beginnings of these lengths, which inflected forms share.
@@ -41,10 +41,8 @@ class ToxicityModel:
 
 
 def grades_from_flags(labels: DataFrame) -> DataFrame:
-    """Grades from `toxic` and `quality` flags: 0 harmless, 1 toxic, 2 toxic and of no quality either."""
-    worthless = F.coalesce(F.col("quality") == 0, F.lit(False))
-    grade = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") > 0, 1 + worthless.cast("int"))
-    return labels.select("doc_id", grade.alias("grade"))
+    """Labels with a `toxic` flag as the grades 0 and 1."""
+    return labels.select("doc_id", F.col("toxic").cast("int").alias("grade"))
 
 
 def train_toxicity(
@@ -59,6 +57,9 @@ def train_toxicity(
     `grades` gives a `doc_id` one of a few ordered integers as `grade`, 0 for harmless. Labels with a
     null or without a document are ignored. An id or a text that occurs repeatedly counts once, with
     its highest grade. With one grade only, the model always predicts it; with none, it predicts 0.
+
+    The grades 0 and 1 alone are a mere flag, which says nothing of severity. A first fit then ranks
+    the flagged documents by how much toxic wording they hold, and the upper half becomes grade 2.
     """
     with scratch_scope(docs.sparkSession):
         sample = materialize(_labelled_sample(docs, grades, documents_per_grade))
@@ -68,7 +69,11 @@ def train_toxicity(
             return ToxicityModel([], np.zeros(0), np.zeros(0), seen)
         terms = _telling_terms(sample, sizes, max_terms)
         features, sample_grades = _collect_features(sample, terms)
-    weights, thresholds = fit_cumulative_link(features, np.searchsorted(seen, sample_grades), penalty)
+    if seen.tolist() == [0, 1]:
+        scores = features.times(fit_cumulative_link(features, sample_grades, penalty)[0])
+        sample_grades = sample_grades * (1 + (scores > np.median(scores[sample_grades == 1])))
+    seen, levels = np.unique(sample_grades, return_inverse=True)
+    weights, thresholds = fit_cumulative_link(features, levels, penalty)
     used = np.flatnonzero(weights)
     return ToxicityModel([terms[at] for at in used], weights[used], thresholds, seen)
 
@@ -163,7 +168,7 @@ def _term_counts(
     candidates = pa.concat_arrays([ended, *stems])
     terms = candidates.unique() if terms is None else terms
 
-    numbers = pc.index_in(candidates, terms).fill_null(-1).to_numpy().reshape(-1, len(words)).T
+    numbers = pc.index_in(candidates, terms).fill_null(-1).to_numpy().reshape(1 + len(stems), len(words)).T
     applies = (numbers >= 0) & (pc.utf8_length(words).to_numpy()[:, None] >= (1, *_STEM_LENGTHS))
     chunk_of_use = np.repeat(words_of_chunks.value_parent_indices().to_numpy(), applies.sum(axis=1))
     of_chunks = list_array(numbers[applies], np.bincount(chunk_of_use, minlength=len(encoded.dictionary)))
