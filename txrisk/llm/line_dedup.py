@@ -27,6 +27,11 @@ class _RunSize:
     lines: int
     words: int
 
+    @property
+    def reach(self) -> int:
+        """By how many lines a fingerprint is extended. One at least, to span the blank lines inside a run."""
+        return max(self.lines - 1, 1)
+
     def reached_by(self, lines: Column, words: Column) -> Column:
         return (lines >= self.lines) | (words >= self.words)
 
@@ -106,8 +111,8 @@ def _winnow(docs: DataFrame, size: _RunSize) -> DataFrame:
             )
 
         def with_surroundings(at: Column) -> Column:
-            before = F.least(at, F.lit(size.lines - 1))
-            around = F.slice(lines, at - before + 1, before + size.lines)
+            before = F.least(at, F.lit(size.reach))
+            around = F.slice(lines, at - before + 1, before + 1 + size.reach)
             return F.struct(lines[at].hash.alias("fingerprint"), before.alias("before"), around.alias("around"))
 
         selected = F.array_distinct(F.array_compact(F.transform(lines, window_minimum)))
@@ -123,10 +128,10 @@ def _extend(positions: DataFrame, size: _RunSize) -> DataFrame:
     Two positions of a fingerprint match as far as they yield the same `run` hashes. Beyond one
     window, the next fingerprint of the run carries the match on.
     """
-    reach = size.lines - 1
     after = F.size("around") - F.col("before") - 1
     grown = positions.withColumn("left", F.explode(F.sequence(F.lit(0), "before")))
-    grown = grown.withColumn("right", F.explode(F.sequence(F.lit(0), F.least(after, reach - F.col("left")))))
+    rightmost = F.least(after, size.reach - F.col("left"))
+    grown = grown.withColumn("right", F.explode(F.sequence(F.lit(0), rightmost)))
     stretch = F.slice("around", F.col("before") - F.col("left") + 1, F.col("left") + F.col("right") + 1)
 
     lines = F.col("lines")
