@@ -52,13 +52,13 @@ class Normalizer:
 
     def normalize(self, source: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, and the source offset of each of its bytes and of its end."""
-        text, origins = self._rewritten(source)
+        text, origins, deleted = self._rewritten(source)
         if self._squeezes:
             text, origins = _squeezed(text, origins)
         if not (text if self._squeezes else source):
             return b"", origins
         if self._adds_space and not self._space_goes_last:
-            text, origins = b" " + text, np.concatenate([origins[:1], origins])
+            text, origins = b" " + text, np.insert(origins, 0, min([origins[0], *deleted]))
         widths = np.where(np.frombuffer(text + b"\0", np.uint8) == _SPACE, len(self._space), 1)
         text, origins = text.replace(b" ", self._space), np.repeat(origins, widths)
         end = len(text)
@@ -69,8 +69,11 @@ class Normalizer:
             text, origins = text + self._space, np.pad(origins, (0, len(self._space)), "edge")
         return text, origins
 
-    def _rewritten(self, source: bytes) -> tuple[bytes, np.ndarray]:
-        """Apply the rules. All bytes of a character or of a replacement come from where it started."""
+    def _rewritten(self, source: bytes) -> tuple[bytes, np.ndarray, list[int]]:
+        """The text after the rules, its origins, and the places of what the rules deleted.
+
+        All bytes of a character or of a replacement come from where it started.
+        """
         codes = np.frombuffer(source + b"\0", np.uint8)
         starts_character = (codes & 0xC0) != 0x80
         character_start = np.maximum.accumulate(np.arange(len(codes), dtype=np.int32) * starts_character)
@@ -83,7 +86,8 @@ class Normalizer:
                 parts += [source[done:start], replacement]
                 origins += [character_start[done:start], np.full(len(replacement), start, np.int32)]
                 done = end
-        return b"".join([*parts, source[done:]]), np.concatenate([*origins, character_start[done:]])
+        deleted = [start for start, (_, replacement) in rules.items() if not replacement]
+        return b"".join([*parts, source[done:]]), np.concatenate([*origins, character_start[done:]]), deleted
 
     def _longest_rules(self, codes: np.ndarray, starts: np.ndarray) -> dict[int, tuple[int, bytes]]:
         """End and replacement of the longest rule at each start. All starts walk down the trie together."""

@@ -83,5 +83,5 @@ class OffsetEncoder:
         ids = self._processor.encode_as_numpy(text)
         sizes = self._piece_bytes[ids]
         if self._processor.unk_id() in ids:
-            sizes = [len(piece) for piece in self._processor.encode_as_pieces(text)]
+            sizes = [len(piece.encode()) for piece in self._processor.encode_as_pieces(text.decode())]
         return ids, origins[np.cumulative_sum(sizes, include_initial=True)]
