@@ -54,10 +54,13 @@ class StringModels:
         def walk(state: Column, bits: Column) -> Column:
             return F.struct(state.alias("state"), bits.alias("bits"))
 
-        def step(so_far: Column, state: Column) -> Column:
-            return walk(state, so_far.bits + table[so_far.state * len(_STATES) + state])
+        def total(ratios: Column) -> Column:
+            def step(so_far: Column, state: Column) -> Column:
+                return walk(state, so_far.bits + ratios[so_far.state * len(_STATES) + state])
 
-        return F.aggregate(_states(value), walk(F.lit(0), F.lit(0.0)), step).bits
+            return F.aggregate(_states(value), walk(F.lit(0), F.lit(0.0)), step).bits
+
+        return let(table, total)
 
 
 def train_string_models(samples: DataFrame) -> StringModels:
