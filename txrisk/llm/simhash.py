@@ -10,6 +10,7 @@ and at last on single bits, until every cell is small. No link is lost that way,
 finer with the corpus. Within a cell, the Manhattan bound picks the pairs whose bits are compared.
 """
 
+import json
 from collections.abc import Iterator
 from itertools import combinations, repeat
 
@@ -23,7 +24,7 @@ from txrisk.llm.batches import map_texts, whole_groups
 from txrisk.llm.columns import document_key, text_of, unused_name
 from txrisk.llm.salting import look_up, with_group_totals
 from txrisk.operators.components import connected_components, to_stars
-from txrisk.sources.scratch import materialize, materialize_result, small_table
+from txrisk.sources.scratch import materialize, materialize_result
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -33,7 +34,7 @@ CELL_SIZE = 256
 _BITS = 64
 _SEED = 42
 _SHINGLES_PER_STEP = 1 << 16
-_GRIDS = "parent int, grid int, fixed array<long>"
+_GRIDS_BY_PARENT = "map<string, array<struct<grid: string, fixed: array<long>>>>"
 
 # The axes of the embedding that a grid leaves open, each as the mask of its segment.
 _Axes = tuple[int, ...]
@@ -100,22 +101,26 @@ def link_fingerprints(
     """
     if not 0 <= max_distance < _BITS or _BITS % segment_bits:
         raise ValueError(f"max_distance must be below {_BITS}, and segment_bits must divide it")
-    spark, size = fingerprints.sparkSession, F.col("size")
+    size = F.col("size")
     # A cell that is open on `max_distance` single bits cannot be cut further, nor hold more than this.
     cell_size = max(cell_size, 1 << max_distance)
-    crowded = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("cell"), F.lit(0).alias("parent"))
-    parents, small_cells = {0: _segments(segment_bits)}, crowded.drop("parent").limit(0)
+    crowded = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("cell"), F.lit("").alias("parent"))
+    parents, open_axes, small_cells = [""], {"": _segments(segment_bits)}, crowded.drop("parent").limit(0)
     while parents:
-        grids = [(parent, *grid) for parent, axes in parents.items() for grid in _finer_grids(axes, max_distance)]
-        layouts = [{"parent": parent, "grid": at, "fixed": fixed} for at, (parent, fixed, _) in enumerate(grids)]
+        layouts = {parent: [] for parent in parents}
+        for parent in parents:
+            for number, (fixed, still_open) in enumerate(_finer_grids(open_axes[parent], max_distance)):
+                open_axes[f"{parent}.{number}"] = still_open
+                layouts[parent].append({"grid": f"{parent}.{number}", "fixed": fixed})
+        grids = F.inline(F.from_json(F.lit(json.dumps(layouts)), _GRIDS_BY_PARENT)[F.col("parent")])
         counts = F.transform("fixed", lambda segment: F.bit_count(F.col("fingerprint").bitwiseAND(segment)))
-        placed = crowded.join(F.broadcast(small_table(spark, layouts, _GRIDS)), "parent")
-        placed = placed.select("fingerprint", F.xxhash64("cell", "grid", counts).alias("cell"), "grid")
+        cell = F.xxhash64("cell", "grid", counts).alias("cell")
+        placed = crowded.select("*", grids).select("fingerprint", cell, "grid")
         cells = materialize(with_group_totals(placed, "cell", "fingerprint", {"size": (F.sum, F.lit(1))}, size > 1))
 
         small_cells = small_cells.union(cells.where(size <= cell_size).select("fingerprint", "cell"))
         crowded = cells.where(size > cell_size).select("fingerprint", "cell", F.col("grid").alias("parent"))
-        parents = {row.parent: grids[row.parent][2] for row in crowded.select("parent").distinct().collect()}
+        parents = [row.parent for row in crowded.select("parent").distinct().collect()]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "cell"):
