@@ -23,6 +23,12 @@ def has_unclosed_quote(line: Column, cells: Column) -> Column:
     return F.array_join(cells, ",") != line
 
 
+def malformation(line: Column, cells: Column, width: Column) -> Column:
+    """Why the line is no record under a header of `width` cells; null if it is one."""
+    is_unclosed = line.contains('"') & has_unclosed_quote(line, cells)
+    return F.when(is_unclosed, "unclosed quote").when(F.size(cells) > width, "more cells than the header")
+
+
 def unquote(cell: Column) -> Column:
     """A cell's content: enclosing quotes removed and doubled quotes made single."""
     body = F.regexp_extract(cell, f'^"({_QUOTED_BODY})"', 1)

@@ -99,6 +99,14 @@ def coerce_timestamps(
     return _parse_cells(rows, untyped, lambda cell: parse_time(cell, extra_formats), strict)
 
 
+def standardize_times(raw: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Rewrite the times of a text export that have one of these Spark datetime patterns as ISO text."""
+    name = _aliases_in_use(raw, HEADER_ALIASES).get(TIME, TIME)
+    if not formats or dict(raw.dtypes).get(name) != "string":
+        return raw
+    return raw.withColumn(name, F.coalesce(utc_text(parse_time(trimmed(name), formats)), F.col(name)))
+
+
 def coerce_numbers(
     rows: DataFrame, columns: Sequence[str] = NUMBER_COLUMNS, strict: bool = False
 ) -> DataFrame:

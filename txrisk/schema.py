@@ -11,6 +11,7 @@ RECEIVED_COUNT = "to_address_hashed_tx_count"
 GAP = "time_since_last_sender_tx"
 DELIVERY = "delivery_no"
 ROW_ID = "row_id"
+CALL_DATA = "call_data"
 
 # The seven input columns and the other headers they may arrive under, best first.
 HEADER_ALIASES = {

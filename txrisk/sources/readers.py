@@ -1,65 +1,37 @@
 """Reading transaction exports and saved reports, as Parquet tables or CSV files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.errors import MissingInputError
 from txrisk.functions.numbers import is_finite
-from txrisk.operators.cleaning import clean_report
+from txrisk.operators.cleaning import clean_report, standardize_times
 from txrisk.operators.watchlist import listed_wallets
 from txrisk.schema import SCORE
 from txrisk.sources import files
+from txrisk.sources.csv_files import read_csv
 
 PARQUET_MAGIC = b"PAR1"
 
-# Spreadsheets put this before the first header.
-BYTE_ORDER_MARK = chr(0xFEFF)
-
-# A quote inside a quoted cell is doubled; backslashes are ordinary characters.
-CSV_DIALECT = {"header": True, "quote": '"', "escape": '"'}
-
-# A CSV file above this size is worth an extra scan to learn whether it can be split.
-LARGE_CSV_BYTES = 256 * 1024**2
-
 
-def read_table(spark: SparkSession, path: str, what: str = "table") -> DataFrame:
-    """Read a file or folder: Parquet with its own types, or CSV with every cell as text."""
+def read_table(spark: SparkSession, path: str, what: str = "table", **csv_options: bool) -> DataFrame:
+    """Read a file or folder: Parquet with its own types, or CSV as text with the options of `read_csv`."""
     files.require(spark, path, what)
     sample_file = files.first_data_file(spark, path)
     if sample_file is None:
         raise MissingInputError(f"{what} at {path} has no data files")
     if files.leading_bytes(spark, sample_file, len(PARQUET_MAGIC)) == PARQUET_MAGIC:
         return spark.read.parquet(str(path))
-    return read_csv(spark, path)
+    return read_csv(spark, path, **csv_options)
 
 
-def read_csv(spark: SparkSession, path: str, large_bytes: int = LARGE_CSV_BYTES) -> DataFrame:
-    """Read CSV files as text. Files whose headers disagree are an error, not a silent mix-up.
-
-    Cells may hold line breaks, but then a file is read by a single task. Large files are
-    therefore checked first and split over many tasks if every record fits on one line.
-    """
-    by_line = _has_large_file(spark, path, large_bytes) and _quotes_close_on_each_line(spark, path)
-    reader = spark.read.options(**CSV_DIALECT, multiLine=not by_line, enforceSchema=False)
-    table = reader.csv(str(path))
-    marked = {name: name[1:].strip('"') for name in table.columns if name.startswith(BYTE_ORDER_MARK)}
-    return table.withColumnsRenamed(marked)
-
-
-def _has_large_file(spark: SparkSession, path: str, large_bytes: int) -> bool:
-    if files.total_bytes(spark, path) <= large_bytes:
-        return False
-    return not files.data_files(spark, path).where(F.col("length") > large_bytes).isEmpty()
-
-
-def _quotes_close_on_each_line(spark: SparkSession, path: str) -> bool:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(str(path)).where(quotes.bitwiseAND(1) == 1).count() == 0
-
-
-def read_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Raw transactions, with their headers and cells as delivered."""
-    return read_table(spark, path, "transaction input")
+def read_transactions(
+    spark: SparkSession, path: str, time_formats: Sequence[str] = (), **csv_options: bool
+) -> DataFrame:
+    """Raw transactions with headers and cells as delivered, but times in `time_formats` as ISO text."""
+    return standardize_times(read_table(spark, path, "transaction input", **csv_options), time_formats)
 
 
 def read_report(

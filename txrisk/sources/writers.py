@@ -11,7 +11,7 @@ from txrisk.functions.times import utc_text
 from txrisk.operators.privacy import drop_plain_addresses
 from txrisk.parallel import concurrently
 from txrisk.sources import files
-from txrisk.sources.readers import CSV_DIALECT
+from txrisk.sources.csv_files import CSV_DIALECT
 
 FORMATS = ("csv", "parquet")
 
