@@ -17,5 +17,9 @@ class ModelError(TxRiskError):
     """A saved model is missing or malformed."""
 
 
+class ModelTooLargeError(TxRiskError):
+    """A saved model may well be sound, but is too large to send to every executor."""
+
+
 class UnsafeOutputError(TxRiskError):
     """Writing an output would destroy something other than an earlier output."""

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.errors import ModelError
+from txrisk.errors import ModelError, ModelTooLargeError
 from txrisk.ml.model import AnomalyModel
 from txrisk.ml.scaler import SCALER_TYPE, Scaler
 from txrisk.parallel import concurrently
@@ -35,6 +35,7 @@ _OPTIONAL_SETTINGS = {"tree_count", "seed"}
 
 # The largest forest that is collected and broadcast; the default one has at most 102,200 nodes.
 MAX_NODES = 2_000_000
+MAX_NODES_SETTING = "spark.txrisk.maxModelNodes"
 
 
 def trees_table(spark: SparkSession, model: AnomalyModel) -> DataFrame:
@@ -99,7 +100,7 @@ def load_scaler(spark: SparkSession, folder: str) -> Scaler:
 
 
 def load_model_or_warn(spark: SparkSession, folder: str | None) -> AnomalyModel | None:
-    """The saved model, or None and a warning, for jobs that can fall back to the heuristic."""
+    """The saved model, or None and a warning if it is missing or malformed. Its size is no such reason."""
     try:
         if folder is None:
             raise ModelError("no model folder was given")
@@ -132,7 +133,9 @@ def _read_trees(spark: SparkSession, folder: str) -> list[list[dict]]:
     table = _open(spark, folder, TREES_TABLE, TREES_SCHEMA)
     node_count = table.agg(F.sum(F.greatest(F.size("nodes"), F.lit(1)))).first()[0]
     _require(node_count is not None, "it has no trees")
-    _require(node_count <= MAX_NODES, f"it has more than {MAX_NODES} nodes")
+    limit = int(spark.conf.get(MAX_NODES_SETTING, str(MAX_NODES)))
+    if node_count > limit:
+        raise ModelTooLargeError(f"the model has {node_count} nodes; raise {MAX_NODES_SETTING} to load it")
     trees = table.toArrow().sort_by("tree_id")["nodes"].to_pylist()
     for tree in trees:
         _check_tree(tree)

@@ -9,7 +9,7 @@ from txrisk.functions.times import MICROS_PER_SECOND
 from txrisk.operators.cleaning import present
 from txrisk.operators.groups import Groups, Running
 from txrisk.operators.joins import SaltedJoin
-from txrisk.operators.ordering import ascending, top_ranked_per_group
+from txrisk.operators.ordering import ascending, ascending_ids, number_rows, top_ranked_per_group
 from txrisk.operators.skew import stage_if_large
 from txrisk.schema import (
     ALERT_COLUMNS,
@@ -52,10 +52,40 @@ def top_alerts(
 ) -> DataFrame:
     """The alert report: rank, the `row_ids` that settle ties, the alert columns and any `score_method`."""
     shown = [*row_ids, *ALERT_COLUMNS, *present(scored, ["score_method"])]
-    tiebreak = ascending(*row_ids, TIME, "value_eth", SENDER)
+    tiebreak = [*ascending_ids(*row_ids), *ascending(TIME, "value_eth", SENDER)]
     return riskiest(scored.select(*scope, *shown), k, scope, tiebreak).select(*scope, "alert_rank", *shown)
 
 
+def triage_alerts(
+    scored: DataFrame,
+    labels: DataFrame,
+    threshold: float = HIGH_RISK_SCORE,
+    severe_above: float | None = None,
+    critical_above: float | None = None,
+) -> DataFrame:
+    """Grade each high-risk transaction as High, Severe or Critical, and queue the undecided ones.
+
+    By default the two limits cut the range from `threshold` to 100 into equal bands. `labels` has
+    the analysts' finding per transaction. `queue_rank` counts the open alerts, most urgent first.
+    """
+    score, is_open = F.col(SCORE), F.col("is_illicit").isNull()
+
+    def exceeds(limit: float | None, thirds: int) -> Column:
+        return 3 * (score - threshold) > thirds * (100 - threshold) if limit is None else score > limit
+
+    severity = F.when(exceeds(critical_above, 2), "Critical").when(exceeds(severe_above, 1), "Severe")
+    status = F.when(is_open, "open").when(F.col("is_illicit"), "illicit").otherwise("cleared")
+    alerts = high_risk(scored, threshold).groupBy(TX_HASH).agg(F.min(TIME).alias(TIME), F.max(SCORE).alias(SCORE))
+    judged = stage_if_large(alerts.join(labels, TX_HASH, "left"))
+    queue = number_rows(judged.where(is_open), [score.desc(), *ascending(TIME, TX_HASH)])
+    return queue.unionByName(judged.where(~is_open), allowMissingColumns=True).select(
+        *alerts.columns,
+        severity.otherwise("High").alias("severity"),
+        status.alias("status"),
+        (F.col("position") + 1).alias("queue_rank"),
+    )
+
+
 def funding_sources(scored: DataFrame, threshold: float = HIGH_RISK_SCORE) -> DataFrame:
     """For each high-risk row, the last payment its sender received strictly before it.
 

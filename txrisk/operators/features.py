@@ -16,7 +16,8 @@ from txrisk.functions.text import header_column
 from txrisk.functions.times import seconds_between, utc_hour
 from txrisk.operators.groups import Groups, Running
 from txrisk.operators.joins import SaltedJoin, salted_join
-from txrisk.operators.ordering import ascending
+from txrisk.operators.ordering import ascending, ascending_ids
+from txrisk.operators.skew import stage_if_large
 from txrisk.schema import FEATURES, GAP, RECEIVED_COUNT, RECEIVER, SENDER, SENT_COUNT, TIME, TX_HASH
 
 # What `build_features` adds to its input, in order.
@@ -78,8 +79,8 @@ def value_z_score(transactions: DataFrame) -> DataFrame:
 
 def address_tx_counts(transactions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add how many timed transactions the sender sent and the receiver received."""
-    rows = _with_tx_count(transactions, transactions, SENDER, scope)
-    return _with_tx_count(rows, transactions, RECEIVER, scope)
+    activity = _wallet_activity(transactions, scope)
+    return _with_tx_count(_with_tx_count(transactions, activity, SENDER, scope), activity, RECEIVER, scope)
 
 
 def sender_time_gap(
@@ -97,16 +98,18 @@ def build_features(
 ) -> DataFrame:
     """Add all of `DERIVED_COLUMNS`, keeping every row and column of the input.
 
-    Count, statistics and gap share one shuffle and sort by sender. A second shuffle, by receiver,
-    meets the pre-aggregated counts unless those are small enough to broadcast.
+    One aggregate per wallet gives the receivers' counts and the hot wallets of both ends. A sender's
+    count, statistics and gap share one shuffle and sort. A second shuffle, by receiver, meets the
+    aggregate unless that is small enough to broadcast.
     """
     transactions = transactions.drop(*DERIVED_COLUMNS)
+    activity = _wallet_activity(transactions, scope)
     senders = (
-        _by_sender(row_features(transactions), scope, tiebreak)
+        _by_sender(row_features(transactions), scope, tiebreak, _at_end(activity, SENDER))
         .with_totals({SENT_COUNT: F.count(TIME), **_SENT.of("value_eth")})
         .with_columns({SENT_COUNT: _of_wallet(SENDER, F.col(SENT_COUNT)), **_baseline_columns()})
     )
-    rows = _with_tx_count(value_z_score(_with_gap(senders).rows()), transactions, RECEIVER, scope)
+    rows = _with_tx_count(value_z_score(_with_gap(senders).rows()), activity, RECEIVER, scope)
     return rows.select(*map(header_column, transactions.columns), *DERIVED_COLUMNS)
 
 
@@ -124,13 +127,23 @@ def _of_wallet(end: str, figure: Column) -> Column:
     return F.when(F.col(end).isNotNull(), figure)
 
 
-def _with_tx_count(
-    rows: DataFrame, transactions: DataFrame, end: str, scope: Sequence[str]
-) -> DataFrame:
-    """Add `<end>_tx_count` to `rows`, counting in the `transactions` they were derived from."""
-    count = _of_wallet(end, F.count(TIME)).alias(f"{end}_tx_count")
-    counts = transactions.groupBy(*scope, end).agg(count)
-    return SaltedJoin(transactions, [*scope, end], TX_HASH).join(rows, counts)
+def _wallet_activity(transactions: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Per wallet and end, its `size` in rows and how many are `timed`. Null is a wallet here."""
+    ends = transactions.withColumn("_end", F.explode(F.lit([SENDER, RECEIVER])))
+    wallet = F.when(F.col("_end") == SENDER, F.col(SENDER)).otherwise(F.col(RECEIVER))
+    grouped = ends.groupBy(*scope, (F.col("_end") == SENDER).alias("_sends"), wallet.alias("_wallet"))
+    return stage_if_large(grouped.agg(F.count("*").alias("size"), F.count(TIME).alias("timed")))
+
+
+def _at_end(activity: DataFrame, end: str) -> DataFrame:
+    return activity.where(F.col("_sends") == (end == SENDER)).withColumnRenamed("_wallet", end)
+
+
+def _with_tx_count(rows: DataFrame, activity: DataFrame, end: str, scope: Sequence[str]) -> DataFrame:
+    """Add `<end>_tx_count` from the wallets' `activity`."""
+    wallets = _at_end(activity, end)
+    counts = wallets.select(*scope, end, _of_wallet(end, F.col("timed")).alias(f"{end}_tx_count"))
+    return SaltedJoin(wallets, [*scope, end], TX_HASH, F.col("size")).join(rows, counts)
 
 
 def _baseline_columns() -> dict[str, Column]:
@@ -140,8 +153,11 @@ def _baseline_columns() -> dict[str, Column]:
     }
 
 
-def _by_sender(transactions: DataFrame, scope: Sequence[str], tiebreak: Sequence[str]) -> Groups:
-    return Groups.of(transactions, [*scope, SENDER], ascending(TIME, TX_HASH, *tiebreak))
+def _by_sender(
+    transactions: DataFrame, scope: Sequence[str], tiebreak: Sequence[str], sizes: DataFrame | None = None
+) -> Groups:
+    order = [*ascending(TIME, TX_HASH), *ascending_ids(*tiebreak)]
+    return Groups.of(transactions, [*scope, SENDER], order, sizes)
 
 
 def _with_gap(senders: Groups) -> Groups:

@@ -55,13 +55,23 @@ class Groups:
     hot: DataFrame | None = None
     # How many slices there are, until a first window has given each a task of its own.
     unplaced_slices: int = 0
+    is_reversed: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Groups":
-        """Find and slice the hot groups. Costly `rows` should go through `stage_if_large`."""
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        sizes: DataFrame | None = None,
+    ) -> "Groups":
+        """Find and slice the hot groups. Costly `rows` should go through `stage_if_large`.
+
+        If the groups were counted before, a table of their keys and `size` saves a scan.
+        """
         if not keys:
             rows, keys = rows.withColumn(_ONE_GROUP, F.lit(0)), [_ONE_GROUP]
-        hot_keys = find_hot_keys(rows, keys)
+        hot_keys = find_hot_keys(rows, keys) if sizes is None else find_hot_keys(sizes, keys, F.col("size"))
         if hot_keys is None:
             return cls(keys, order, rows)
 
@@ -110,6 +120,10 @@ class Groups:
         )
         return replace(self, ordinary=ordinary, hot=hot, unplaced_slices=0)
 
+    def reversed(self, order: Sequence[Column]) -> "Groups":
+        """The same groups read from their other end. `order` must be the exact reverse of theirs."""
+        return replace(self, order=order, is_reversed=not self.is_reversed)
+
     def with_row_number(self, name: str) -> "Groups":
         """Number the rows of each group from 1, as a 64-bit integer."""
         counted = self.with_preceding({name: Running.sum(F.lit(1))})
@@ -134,7 +148,7 @@ class Groups:
             _carried(name): replace(measure, value=F.col(_carried(name)))
             for name, measure in measures.items()
         }
-        by_slice = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        by_slice = Window.partitionBy(*self.keys).orderBy(F.desc(_SLICE) if self.is_reversed else _SLICE)
         return materialize(per_slice.withColumns(_over_earlier_rows(across_slices, by_slice)))
 
 

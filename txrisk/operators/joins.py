@@ -1,7 +1,7 @@
 """Bringing per-key figures back to the rows they describe."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from txrisk.operators.skew import PARTS, HotKeys, find_hot_keys, fits_broadcast, source_partition
 
-_SALT = "_salt"
+SALT = "_salt"
 
 # Salts are hashed to tasks, so it takes several per task for the load to even out.
 _SALTS_PER_PART = 16
@@ -49,17 +49,27 @@ class SaltedJoin:
     def _hot(self) -> HotKeys | None:
         return find_hot_keys(self.probe, self.keys, self.size)
 
+    @property
+    def has_hot_keys(self) -> bool:
+        """Whether there is anything to salt. Only then do `salted` and `repeated` apply."""
+        return self._hot is not None
+
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "left") -> DataFrame:
-        if fits_broadcast(per_key) or self._hot is None:
+        if fits_broadcast(per_key) or not self.has_hot_keys:
             return join_by_key(rows, per_key, self.keys, how)
+        return join_by_key(self.salted(rows), self.repeated(per_key), [*self.keys, SALT], how).drop(SALT)
+
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `SALT`, which is 0 unless its key is hot."""
+        return self._with_salts(rows, lambda count: F.pmod(F.xxhash64(self.spread, source_partition()), count))
+
+    def repeated(self, per_key: DataFrame) -> DataFrame:
+        """Repeat each row for every `SALT` of its key."""
+        return self._with_salts(per_key, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
+
+    def _with_salts(self, rows: DataFrame, salts: Callable[[Column], Column]) -> DataFrame:
         count = F.coalesce(F.col(PARTS) * _SALTS_PER_PART, F.lit(1))
-        salt = F.pmod(F.xxhash64(self.spread, source_partition()), count)
-        every_salt = F.explode(F.sequence(F.lit(0), count - 1))
-        salted, repeated = (
-            join_by_key(side, self._hot.table, self.keys).withColumn(_SALT, salts).drop(PARTS)
-            for side, salts in ((rows, salt), (per_key, every_salt))
-        )
-        return join_by_key(salted, repeated, [*self.keys, _SALT], how).drop(_SALT)
+        return join_by_key(rows, self._hot.table, self.keys).withColumn(SALT, salts(count)).drop(PARTS)
 
 
 def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread: Column | str) -> DataFrame:

@@ -20,6 +20,11 @@ def ascending(*names: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
+def ascending_ids(*names: str) -> list[Column]:
+    """`ascending` for row numbers, which arrive as text in a CSV file: "2" comes before "100"."""
+    return [order for name in names for order in (F.col(name).try_cast("long").asc_nulls_last(), *ascending(name))]
+
+
 def chronological(transactions: DataFrame, first: int | None = None) -> DataFrame:
     """Transactions in time order, untimed ones last; with `first`, a preview of the earliest."""
     order = ascending(TIME, TX_HASH)

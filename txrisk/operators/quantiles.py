@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import or_zero
 from txrisk.operators.groups import Groups, Running
+from txrisk.operators.joins import salted_join
 from txrisk.operators.skew import stage_if_large
+from txrisk.sources.scratch import materialize
+
+# An approximate percentile is off by at most one in this many rows.
+_ACCURACY = 10_000
 
 
 def value_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -20,6 +25,22 @@ def value_counts(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFra
     return stage_if_large(present.groupBy(*by, value).agg(F.count("*").alias("frequency")))
 
 
+def counts_around(rows: DataFrame, value: str, shares: Sequence[float], by: Sequence[str]) -> DataFrame:
+    """`value_counts` of stored rows whose values hardly repeat, good for the quantiles at `shares` only.
+
+    Approximate percentiles bracket those quantiles. Whatever lies on either side of the bracket is
+    counted under its value nearest to it, which changes no rank within, so they stay exact.
+    """
+    ends = [max(min(shares) - 2 / _ACCURACY, 0.0), min(max(shares) + 2 / _ACCURACY, 1.0)]
+    brackets = rows.groupBy(*by).agg(F.percentile_approx(value, ends, _ACCURACY).alias("bracket"))
+    number, low, high = F.col(value), F.col("bracket")[0], F.col("bracket")[1]
+    bracketed = salted_join(rows.where(number.isNotNull()), materialize(brackets), by, value)
+    groups = bracketed.groupBy(*by, (number < low).alias("is_below"), F.when(number.between(low, high), number))
+    counted = groups.agg(F.min(number).alias("least"), F.max(number).alias("most"), F.count("*").alias("frequency"))
+    nearest = F.when(F.col("is_below"), F.col("most")).otherwise(F.col("least"))
+    return stage_if_large(counted.select(*by, nearest.alias(value), "frequency"))
+
+
 def ranked_counts(counts: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Add to `value_counts` the group's rows `below` each value, and its `total` rows."""
     return (

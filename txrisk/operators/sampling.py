@@ -1,48 +1,67 @@
 """Seeded sampling that depends on a table's content only, not on its order or partitioning."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.text import header_column
-from txrisk.operators.groups import Groups
-from txrisk.operators.skew import hot_group_rows, is_small
+from txrisk.operators.joins import SaltedJoin
+from txrisk.operators.skew import hot_group_rows
 from txrisk.sources.scratch import materialize
 
 DRAW = "_draw"
 DRAW_BITS = 62
 
 _BUCKET_BITS = 12
+_COPIES_PER_ROW = 1 << 16
+
+
+def with_margin(size: int) -> float:
+    """How many rows to aim for so as to get `size` by chance: ten standard deviations more."""
+    return size + 10 * math.sqrt(size) + 100
 
 
-def with_draw(rows: DataFrame, seed: int) -> DataFrame:
-    """Add `DRAW`, a uniform pseudo-random integer below `2 ** DRAW_BITS`.
+def draw_share(rows: DataFrame, share: Column, seed: int) -> DataFrame:
+    """The rows whose `DRAW`, a uniform integer below `2 ** DRAW_BITS`, is in the lowest `share` of that range.
 
-    A hash of the content alone would select all copies of a row or none, so the copies are
-    numbered first and each draws for itself.
+    A row's first copy draws by a hash of its content, which is a plain filter. So that further copies
+    draw for themselves, they are counted on that hash alone, and only the lucky ones are fetched.
     """
-    content = F.xxhash64(F.lit(seed), *map(header_column, rows.columns))
-    copies = Groups.of(
-        rows.withColumn("_content", content), ["_content"], list(map(header_column, rows.columns))
-    )
-    draw = F.shiftrightunsigned(F.xxhash64("_content", "_copy"), 64 - DRAW_BITS)
-    return copies.with_row_number("_copy").rows().withColumn(DRAW, draw).drop("_content", "_copy")
+    cells = [part for name in rows.columns for part in (header_column(name).isNull(), header_column(name))]
+    keyed = rows.withColumns({"_content": F.xxhash64(F.lit(seed), *cells), "_share": share})
+
+    def lucky(table: DataFrame, copy: Column) -> DataFrame:
+        draw = F.shiftrightunsigned(F.xxhash64("_content", copy.cast("long")), 64 - DRAW_BITS)
+        return table.withColumn(DRAW, draw).where(F.col(DRAW) / 2.0**DRAW_BITS <= F.col("_share"))
+
+    repeated = keyed.groupBy("_content", "_share").count().where("count > 1")
+    ranges = repeated.withColumn("first", F.explode(F.sequence(F.lit(2), "count", F.lit(_COPIES_PER_ROW))))
+    numbers = F.sequence("first", F.least(F.col("first") + _COPIES_PER_ROW - 1, "count"))
+    copies = ranges.repartition("_content", "first").withColumn("copy", F.explode(numbers))
+    further = materialize(lucky(copies, F.col("copy")).select("_content", DRAW))
+
+    wanted = further.select("_content").distinct()
+    fetched = SaltedJoin(keyed, ["_content"], "_content").join(keyed, wanted, "left_semi")
+    again = SaltedJoin(further, ["_content"], DRAW).join(further, fetched.dropDuplicates(["_content"]), "inner")
+    return lucky(keyed, F.lit(1)).dropDuplicates(["_content"]).unionByName(again).drop("_content", "_share")
 
 
 def sample_exactly(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly `size` rows drawn uniformly without replacement, or all if there are no more.
 
-    These are the rows with the smallest draws. A sample of a large table may be large too, so
-    it is cut off by a filter on the draw rather than gathered by a sort and limit.
+    These are the rows with the smallest draws. Only a few more than that are stored, and since they
+    may still be many, they are cut off by a filter on the draw rather than by a sort and limit.
     """
     if size <= 0:
         return rows.limit(0)
-    if is_small(rows):
-        return with_draw(rows, seed).orderBy(DRAW).limit(size).drop(DRAW)
-    drawn = materialize(with_draw(rows, seed))
-    available = drawn.count()
-    if available > size:
-        drawn = drawn.where(F.col(DRAW) <= _nth_smallest_draw(drawn.select(DRAW), available, size))
-    return drawn.drop(DRAW)
+    total, target, available = rows.count(), with_margin(size), 0
+    if total <= size:
+        return rows
+    while available < size:
+        drawn = materialize(draw_share(rows, F.lit(target / total), seed))
+        available, target = drawn.count(), 2 * target
+    return drawn.where(F.col(DRAW) <= _nth_smallest_draw(drawn.select(DRAW), available, size)).drop(DRAW)
 
 
 def _nth_smallest_draw(draws: DataFrame, count: int, nth: int) -> int:

@@ -31,8 +31,11 @@ _SAMPLED_ROWS_AT_LIMIT = 200
 # However few shuffle partitions there are, a key with over an eighth of the rows can be hot.
 _MIN_TASKS = 8
 
-# About what a cell takes in a Parquet file.
-_BYTES_PER_CELL = 8
+# A source with more bytes than this is treated as large without counting its rows.
+_WORTH_COUNTING_BYTES = 128 * 1024**2
+
+_REMEMBERED_COUNTS = 1_024
+_source_rows: dict[tuple[int, int], int] = {}
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -40,7 +43,8 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
-def _task_count(spark: SparkSession) -> int:
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks a shuffle spreads its rows."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -48,12 +52,27 @@ def _estimated_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
+def _counted_rows(spark: SparkSession, source) -> float:
+    """The rows of a leaf of a plan. Parquet files are counted from their footers, once."""
+    if source.maxRows().isDefined():
+        return source.maxRows().get()
+    size = _estimated_bytes(source)
+    if source.isStreaming() or size > _WORTH_COUNTING_BYTES:
+        return math.inf
+    key = source.semanticHash(), size
+    if (count := _source_rows.get(key)) is None:
+        if len(_source_rows) >= _REMEMBERED_COUNTS:
+            _source_rows.clear()
+        table = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset").ofRows(spark._jsparkSession, source)
+        count = _source_rows[key] = table.count()
+    return count
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether all that the rows are computed from is no larger than one group may be."""
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sources = (leaves.apply(at) for at in range(leaves.size()))
-    column_bytes = sum(_estimated_bytes(each) / max(each.output().size(), 1) for each in sources)
-    return column_bytes / _BYTES_PER_CELL <= hot_group_rows(rows.sparkSession)
+    """Whether all that the rows are computed from has, by count, no more rows than one group may."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    spark = rows.sparkSession
+    return sum(_counted_rows(spark, leaves.apply(at)) for at in range(leaves.size())) <= hot_group_rows(spark)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -74,7 +93,7 @@ def source_partition() -> Column:
 
 def in_ranges(rows: DataFrame, order: Sequence[Column | str], parts: int | None = None) -> DataFrame:
     """Cut the rows into equally large ranges of an order, by default one per shuffle partition."""
-    parts = parts or _task_count(rows.sparkSession)
+    parts = parts or task_count(rows.sparkSession)
     told_apart = rows.withColumn("_source", source_partition())
     return told_apart.repartitionByRange(parts, *order, "_source").drop("_source")
 
@@ -105,7 +124,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], size: Column | None = No
     sizes = rows.groupBy(*large_keys, (size > limit).alias("_is_key")).agg(F.sum(size).alias("_size"))
     largest = sizes.orderBy(F.desc("_size")).limit(MAX_HOT_KEYS).toArrow()
 
-    limit = max(limit, _total_size(largest) / max(_task_count(spark), _MIN_TASKS))
+    limit = max(limit, _total_size(largest) / max(task_count(spark), _MIN_TASKS))
     hot = largest.filter(pc.field("_is_key") & (pc.field("_size") > float(limit)))
     if hot.num_rows == 0:
         return None
