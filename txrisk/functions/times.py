@@ -1,6 +1,7 @@
 """UTC parsing, calendar fields and formatting that ignore the session time zone."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,8 +55,17 @@ def utc_hour_start(time: Column | str) -> Column:
 
 def utc_week_start(time: Column | str) -> Column:
     """The Monday of the UTC week."""
-    date = utc_date(time)
-    return F.date_sub(date, F.weekday(date))
+    day = utc_date(time)
+    return F.date_sub(day, F.weekday(day))
+
+
+def is_among(day: Column, dates: Sequence[date]) -> Column:
+    """Whether a date is one of these sorted ones, as ranges; a scan skips nothing by a long `isin`."""
+    if not dates:
+        return F.lit(False)
+    if (dates[-1] - dates[0]).days < len(dates):
+        return day.between(dates[0], dates[-1])
+    return is_among(day, dates[: len(dates) // 2]) | is_among(day, dates[len(dates) // 2 :])
 
 
 def utc_text(time: Column | str) -> Column:

@@ -3,6 +3,7 @@
     v000001-start/           the data of a version
     v000002-delivery-7/      being written, or left by a run that stopped: invisible
     _published/v000001-start
+    _begun/1, _begun/2       by which one look tells whether the markers need listing again
 
 Nothing is renamed, so this is as safe on an object store as on HDFS. A folder takes one writer
 at a time.
@@ -18,6 +19,7 @@ from pyspark.sql import SparkSession
 from txrisk.sources import files
 
 _MARKERS = "_published"
+_BEGUN = "_begun"
 _VERSION_NAME = re.compile(r"v(\d+)-([\w.-]+)")
 
 
@@ -34,15 +36,18 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, str(path)
         self._made: dict[str, files.OwnedFolder] = {}
+        self._known: list[Version] | None = None
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        names = files.list_names(self._spark, files.child(self._path, _MARKERS))
-        return sorted(
-            Version(int(match[1]), match[2], files.child(self._path, match[0]))
-            for match in map(_VERSION_NAME.fullmatch, names)
-            if match
-        )
+        if self._known is None or files.exists(self._spark, self._begun(self._next_number())):
+            names = files.list_names(self._spark, files.child(self._path, _MARKERS))
+            self._known = sorted(
+                Version(int(match[1]), match[2], files.child(self._path, match[0]))
+                for match in map(_VERSION_NAME.fullmatch, names)
+                if match
+            )
+        return list(self._known)
 
     def latest(self) -> Version | None:
         return max(self.versions(), default=None)
@@ -52,8 +57,8 @@ class VersionedFolder:
 
         After a stop, the same label leads to the same folder, so `write` can resume there.
         """
-        latest = self.latest()
-        number, label = latest.number + 1 if latest else 1, label or uuid.uuid4().hex[:12]
+        earlier = self.versions()
+        number, label = self._next_number(), label or uuid.uuid4().hex[:12]
         name = f"v{number:06d}-{label}"
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"a label takes letters, digits, '.', '_' and '-' only: {label!r}")
@@ -61,10 +66,18 @@ class VersionedFolder:
         if not files.exists(self._spark, path):
             self._made[path] = files.OwnedFolder(self._spark, path)
         write(path)
+        files.write_text(self._spark, self._begun(number))
         files.write_text(self._spark, files.child(self._path, _MARKERS, name))
-        return Version(number, label, path)
+        self._known = [*earlier, Version(number, label, path)]
+        return self._known[-1]
 
     def release(self, version: Version) -> None:
         """Free the data of a superseded version, if it was this very object that wrote it."""
         if version.path in self._made:
             self._made.pop(version.path).remove()
+
+    def _next_number(self) -> int:
+        return self._known[-1].number + 1 if self._known else 1
+
+    def _begun(self, number: int) -> str:
+        return files.child(self._path, _BEGUN, str(number))

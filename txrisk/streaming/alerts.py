@@ -1,5 +1,7 @@
 """Streaming jobs on the feed of scored transactions."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from txrisk.streaming import jobs
 from txrisk.streaming.jobs import StreamJob
 from txrisk.streaming.redelivery import delivered_once
 
+_LIVE_WATCHLIST = f"{WALLET} string, {RISKY_COUNT} bigint, risk_level string, last_risky_at timestamp"
+_DAILY_ALERTS = f"alert_date date, alert_rank int, {TX_HASH} string, {SCORE} double"
+
 
 def live_watchlist(
     feed: DataFrame, folder: str, threshold: float = HIGH_RISK_SCORE, size: int = WATCHLIST_SIZE
@@ -37,7 +42,7 @@ def live_watchlist(
         published = wallets.select(WALLET, RISKY_COUNT, "risk_level", "last_risky_at")
         table.replace(published, jobs.batch_label(batch_id))
 
-    return jobs.per_batch(counts, folder, publish, table.read, output_mode="update")
+    return jobs.per_batch(counts, folder, publish, partial(table.read_or_empty, _LIVE_WATCHLIST), output_mode="update")
 
 
 def daily_top_alerts(feed: DataFrame, folder: str, k: int = ALERT_COUNT) -> StreamJob:
@@ -58,7 +63,7 @@ def daily_top_alerts(feed: DataFrame, folder: str, k: int = ALERT_COUNT) -> Stre
         table.upsert(lists.select("alert_date", "alert_rank", TX_HASH, SCORE), jobs.batch_label(batch_id))
 
     dated = scored.select(utc_date(TIME).alias("alert_date"), TX_HASH, SCORE)
-    return jobs.per_batch(dated, folder, update, table.read)
+    return jobs.per_batch(dated, folder, update, partial(table.read_or_empty, _DAILY_ALERTS))
 
 
 def risk_windows(
@@ -89,6 +94,7 @@ def alert_reviews(
     folder: str,
     within_hours: float = 168,
     threshold: float = HIGH_RISK_SCORE,
+    verdict_shards: int = 8,
 ) -> StreamJob:
     """Match high-risk alerts with the verdicts given in time, whichever of the two arrives first.
 
@@ -97,7 +103,9 @@ def alert_reviews(
     alert's bare row only as long as it has no match.
 
     Time is cut into periods as long as the deadline, and the period is part of the join key. An
-    alert then meets only the verdicts of two periods, however often its hash occurs.
+    alert then meets only the verdicts of two periods, however often its hash occurs. The verdicts
+    on one hash are spread over `verdict_shards` parts of the state, each with a copy of the alert.
+    That number must stay the same for the life of the stream.
     """
     deadline = round(within_hours * MICROS_PER_HOUR)
 
@@ -110,8 +118,10 @@ def alert_reviews(
         "period", F.explode(F.array(period(TIME), period(TIME) + 1))
     )
     decided = verdicts.where(F.col("decided_at").isNotNull()).withColumn("period", period("decided_at"))
+    waiting = waiting.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(verdict_shards - 1))))
+    decided = decided.withColumn("shard", F.pmod(F.hash("verdict_id"), F.lit(verdict_shards)))
     matches = (
-        waiting.join(decided, [TX_HASH, "period"])
+        waiting.join(decided, [TX_HASH, "period", "shard"])
         .where((F.unix_micros("decided_at") - F.unix_micros(TIME)).between(0, deadline))
         .withColumn("review_seconds", seconds_between(TIME, "decided_at"))
         .select(*keys, "verdict_id", "is_illicit", "review_seconds")

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: their folder layout, how they start and their two kinds of sink."""
+"""What all streaming jobs share: their folder layout, how they start and their sinks."""
 
 import threading
 from collections.abc import Callable, Iterator, Sequence
@@ -7,11 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from txrisk.session import local_settings
-from txrisk.sources.files import child
+from txrisk.sources.files import child, exists
 from txrisk.sources.keyed_table import KeyedTable
-from txrisk.sources.scratch import scratch_path, scratch_scope
+from txrisk.sources.scratch import scratch_path, scratch_scope, small_table
 
 # Used for a stream unless the session has chosen otherwise.
 STATE_SETTINGS = {
@@ -63,9 +64,40 @@ class StreamJob:
         return self.read()
 
 
-def output_table(spark: SparkSession, folder: str, keys: Sequence[str]) -> KeyedTable:
+@dataclass(frozen=True)
+class BatchTable:
+    """A table that grows by one folder per batch. A batch that runs again replaces its own folder."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.select(*self.schema.names).write.parquet(self._folder(batch_id), "overwrite")
+
+    def has(self, batch_id: int) -> bool:
+        """Whether the batch was written to its end."""
+        return exists(self.spark, child(self._folder(batch_id), "_SUCCESS"))
+
+    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of those given."""
+        if not exists(self.spark, self.path):
+            return small_table(self.spark, [], self.schema)
+        paths = [self.path] if batch_ids is None else map(self._folder, batch_ids)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+
+    def _folder(self, batch_id: int) -> str:
+        return child(self.path, f"batch={batch_id}")
+
+
+def batch_table(spark: SparkSession, folder: str, schema: str) -> BatchTable:
+    """The table that a job appends to in its folder."""
+    return BatchTable(spark, child(folder, "table"), StructType.fromDDL(schema))
+
+
+def output_table(spark: SparkSession, folder: str, keys: Sequence[str], clustered: bool = False) -> KeyedTable:
     """The table that a job keeps current in its folder."""
-    return KeyedTable(spark, child(folder, "table"), keys)
+    return KeyedTable(spark, child(folder, "table"), keys, clustered)
 
 
 def batch_label(batch_id: int) -> str:
@@ -92,7 +124,7 @@ def upserting(changes: DataFrame, folder: str, keys: Sequence[str]) -> StreamJob
             table.upsert(batch, batch_label(batch_id))
 
     writer = changes.writeStream.outputMode("update").foreachBatch(upsert)
-    return StreamJob(changes.sparkSession, folder, writer, table.read)
+    return StreamJob(changes.sparkSession, folder, writer, lambda: table.read_or_empty(changes.schema))
 
 
 def per_batch(

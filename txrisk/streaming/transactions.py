@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.times import seconds_between
+from txrisk.functions.times import is_among, seconds_between, utc_date
 from txrisk.operators.baselines import SENT_VALUE
 from txrisk.operators.cleaning import prepare_transactions
 from txrisk.operators.features import value_in_eth
-from txrisk.operators.history import earliest_instant, merge_runs, single_runs
+from txrisk.operators.history import merge_across_midnight, merge_runs, single_runs
 from txrisk.operators.joins import salted_join
 from txrisk.operators.skew import stage_if_large
 from txrisk.operators.watchlist import deep_dive
@@ -17,6 +17,8 @@ from txrisk.streaming import jobs
 from txrisk.streaming.jobs import StreamJob
 from txrisk.streaming.redelivery import delivered_once
 
+_RUN_DATE = "run_date"
+
 
 def ingest_transactions(feed: DataFrame, folder: str, salt: str) -> StreamJob:
     """Append each transaction to a pseudonymised table, with how long it took to be indexed."""
@@ -64,36 +66,36 @@ def sender_bursts(
     """Keep the runs of transactions that a sender made with no longer gap between them.
 
     Session windows need a watermark, which would drop late rows. Here all runs are stored, however
-    short, and each batch is merged with the stored runs it can reach, so a late row may still
-    extend a run or join two. Reading returns the runs of at least `min_size` transactions.
+    short, by UTC date. A batch reads only its own dates and is merged with the runs it can reach, so
+    a late row may still extend a run or join two. Reading joins runs across midnight and returns
+    those of at least `min_size` transactions.
     """
-    keys = [SENDER, "burst_start"]
-    table = jobs.output_table(feed.sparkSession, folder, keys)
+    days, keys = [_RUN_DATE, SENDER], [_RUN_DATE, SENDER, "burst_start"]
+    table = jobs.output_table(feed.sparkSession, folder, keys, clustered=True)
+    runs = single_runs(_sent_once(feed, salt, pool_missing=False)).select(utc_date("burst_start").alias(_RUN_DATE), "*")
 
     def merge(arrived: DataFrame, batch_id: int) -> None:
         label = jobs.batch_label(batch_id)
         if not table.labels():
-            table.upsert(merge_runs(arrived, max_gap_seconds), label)
+            table.upsert(merge_runs(arrived, max_gap_seconds, [_RUN_DATE]), label)
             return
-        spans = arrived.groupBy(SENDER).agg(
-            F.min("burst_start").alias("earliest"), F.max("burst_end").alias("latest")
-        )
-        horizon = earliest_instant(arrived, "burst_start", max_gap_seconds)
-        recent = table.read().where(F.col("burst_end") >= horizon)
+        spans = arrived.groupBy(*days).agg(F.min("burst_start").alias("earliest"), F.max("burst_end").alias("latest"))
+        dates = sorted(day for (day,) in arrived.select(_RUN_DATE).distinct().collect())
+        same_dates = table.read(restrict=lambda stored: stored.where(is_among(F.col(_RUN_DATE), dates)))
         reachable = materialize(
-            salted_join(recent, stage_if_large(spans), [SENDER], "burst_start")
+            salted_join(same_dates, stage_if_large(spans), days, "burst_start")
             .where(seconds_between("burst_end", "earliest") <= max_gap_seconds)
             .where(seconds_between("latest", "burst_start") <= max_gap_seconds)
             .select(*arrived.columns)
         )
-        merged = materialize(merge_runs(arrived.union(reachable), max_gap_seconds))
+        merged = materialize(merge_runs(arrived.union(reachable), max_gap_seconds, [_RUN_DATE]))
         changed = merged.join(reachable, [*keys, "tx_count"], "left_anti").select(*arrived.columns)
         table.upsert(changed, label, deleted=reachable.join(merged, keys, "left_anti"))
 
     def bursts() -> DataFrame:
-        return table.read().where(F.col("tx_count") >= min_size)
+        whole = merge_across_midnight(table.read_or_empty(runs.schema).drop(_RUN_DATE), max_gap_seconds)
+        return whole.where(F.col("tx_count") >= min_size)
 
-    runs = single_runs(_sent_once(feed, salt, pool_missing=False))
     return jobs.per_batch(runs, folder, merge, bursts)
 
 
