@@ -4,8 +4,9 @@ Each step of an iteration is a join and a pre-aggregated grouping whose result i
 shared scratch folder, so plans stay short and a lost executor costs one step at most.
 """
 
-import itertools
-from functools import reduce
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,27 +15,43 @@ from txrisk.functions.numbers import or_zero
 from txrisk.operators.alerts import high_risk, is_high_risk
 from txrisk.operators.components import connected_components
 from txrisk.operators.ends import COUNTERPARTY, other_wallet, wallet_ends
-from txrisk.operators.joins import SaltedJoin, salted_join
-from txrisk.operators.skew import stage_if_large
+from txrisk.operators.joins import SALT, SaltedJoin, salted_join
+from txrisk.operators.skew import fits_broadcast, stage_if_large, task_count
 from txrisk.schema import HIGH_RISK_SCORE, RECEIVER, SCORE, SENDER, TIME, WALLET
-from txrisk.sources.files import child
-from txrisk.sources.scratch import materialize, scratch_path, small_table
+from txrisk.sources.scratch import Iteration, materialize, small_table
 
 # The node number of the pooled risk. Those of wallets are never negative.
 _POOL = -1
 
 _STEPS_PER_CHECKPOINT = 4
+_HOPS_PER_CHECKPOINT = 8
 
+# Gives the edges that start at one of some wallets, with that wallet's other columns.
+_Leaving = Callable[[DataFrame], DataFrame]
 
-class _Edges:
-    """Edges that are followed again and again. Their hubs are found once and joined in parts."""
 
-    def __init__(self, rows: DataFrame):
-        self._rows, self._by_sender = rows, SaltedJoin(rows, [SENDER], RECEIVER)
+@contextmanager
+def _laid_out(edges: DataFrame) -> Iterator[_Leaving]:
+    """Shuffle and sort edges by sender once, hubs in parts, so that each step moves only its wallets.
 
-    def leaving(self, wallets: DataFrame) -> DataFrame:
-        """The edges that start at one of the wallets, with that wallet's other columns."""
-        return self._by_sender.join(self._rows, wallets.withColumnRenamed(WALLET, SENDER), "inner")
+    The layout is cached on top of a stored table, from which a lost partition is rebuilt.
+    """
+    stored = materialize(edges)
+    by_sender = SaltedJoin(stored, [SENDER], RECEIVER)
+    keys = [SENDER, SALT] if by_sender.has_hot_keys else [SENDER]
+    salted = by_sender.salted(stored) if by_sender.has_hot_keys else stored
+    layout = salted.repartition(task_count(edges.sparkSession), *keys).sortWithinPartitions(*keys).persist()
+
+    def leaving(wallets: DataFrame) -> DataFrame:
+        senders = wallets.withColumnRenamed(WALLET, SENDER)
+        return layout.join(by_sender.repeated(senders) if by_sender.has_hot_keys else senders, keys).drop(SALT)
+
+    try:
+        # Spark relies on a cache's partitioning only once the cache is filled.
+        layout.count()
+        yield leaving
+    finally:
+        layout.unpersist()
 
 
 def risky_clusters(scored: DataFrame, threshold: float = HIGH_RISK_SCORE) -> DataFrame:
@@ -66,22 +83,30 @@ def exposure_hops(transactions: DataFrame, wallets: DataFrame) -> DataFrame:
 
     A breadth-first search to any depth. Only the wallets found last are expanded.
     """
-    spark = transactions.sparkSession
-    edges = _Edges(materialize(payments(transactions).select(SENDER, RECEIVER).distinct()))
-    frontier = wallets.select(WALLET, F.lit(0).alias("hops"), F.col(WALLET).alias("source_hash"))
-    folder, reader = scratch_path(spark), spark.read.schema(frontier.schema)
-    for depth in itertools.count():
-        level = child(folder, str(depth))
-        frontier.write.parquet(level)
-        found, reached = reader.parquet(level), reader.parquet(folder, recursiveFileLookup=True)
-        if found.isEmpty():
-            return reached
-        frontier = (
-            edges.leaving(found)
-            .groupBy(F.col(RECEIVER).alias(WALLET))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("source_hash").alias("source_hash"))
-            .join(reached, WALLET, "left_anti")
-        )
+    reached = materialize(wallets.select(WALLET, F.lit(0).alias("hops"), F.col(WALLET).alias("source_hash")))
+    checkpoints, depth = Iteration(transactions.sparkSession), 0
+    with _laid_out(payments(transactions).select(SENDER, RECEIVER).distinct()) as leaving:
+        while not (frontier := reached.where(F.col("hops") == depth)).isEmpty():
+            reached = checkpoints.advance(partial(_search_on, leaving, reached, frontier))
+            depth += _HOPS_PER_CHECKPOINT
+    return reached
+
+
+def _search_on(leaving: _Leaving, reached: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The reached wallets after a few more hops."""
+    for _ in range(_HOPS_PER_CHECKPOINT):
+        paid = leaving(frontier).groupBy(F.col(RECEIVER).alias(WALLET))
+        found = paid.agg((F.min("hops") + 1).alias("hops"), F.min("source_hash").alias("source_hash"))
+        known = reached.select(WALLET)
+        if not fits_broadcast(known):
+            # Far out, few wallets are found. Looking those up spares the reached ones a shuffle.
+            found = materialize(found)
+            known = known.join(found, WALLET, "left_semi")
+        frontier = materialize(found.join(known, WALLET, "left_anti"))
+        if frontier.isEmpty():
+            break
+        reached = reached.union(frontier)
+    return reached
 
 
 def trace_funds_forward(
@@ -93,19 +118,19 @@ def trace_funds_forward(
     each step continues only from the wallets whose earliest arrival has just improved.
     """
     timed = payments(scored).where(F.col(TIME).isNotNull())
-    edges = _Edges(materialize(timed.select(SENDER, RECEIVER, TIME, SCORE)))
-    taken = high_risk(edges.leaving(wallets.select(WALLET, F.lit(0).alias("hops"))), threshold)
     steps = []
-    for _ in range(max_hops):
-        arrivals = taken.groupBy(F.col(RECEIVER).alias(WALLET)).agg(
-            F.min(TIME).alias("arrival"), (F.min("hops") + 1).alias("hops")
-        )
-        if steps:
-            known = arrivals.join(_earliest_arrivals(steps), WALLET, "left")
-            is_sooner = F.coalesce(F.col("arrival") < F.col("earliest_arrival"), F.lit(True))
-            arrivals = known.where(is_sooner).select(*arrivals.columns)
-        steps.append(materialize(arrivals))
-        taken = edges.leaving(steps[-1]).where(F.col(TIME) > F.col("arrival"))
+    with _laid_out(timed.select(SENDER, RECEIVER, TIME, SCORE)) as leaving:
+        taken = high_risk(leaving(wallets.select(WALLET, F.lit(0).alias("hops"))), threshold)
+        for _ in range(max_hops):
+            arrivals = taken.groupBy(F.col(RECEIVER).alias(WALLET)).agg(
+                F.min(TIME).alias("arrival"), (F.min("hops") + 1).alias("hops")
+            )
+            if steps:
+                known = arrivals.join(_earliest_arrivals(steps), WALLET, "left")
+                is_sooner = F.coalesce(F.col("arrival") < F.col("earliest_arrival"), F.lit(True))
+                arrivals = known.where(is_sooner).select(*arrivals.columns)
+            steps.append(materialize(arrivals))
+            taken = leaving(steps[-1]).where(F.col(TIME) > F.col("arrival"))
     return _earliest_arrivals(steps)
 
 
@@ -135,13 +160,11 @@ def propagate_risk(
     if total == 0:
         return wallets.select(WALLET, "seed_share", F.lit(0.0).alias("propagated_risk")).limit(0)
 
-    moves = _Edges(materialize(_risk_moves(scored, wallets, passed_on)))
     held = small_table(spark, [{WALLET: _POOL, "risk": 1.0}], f"{WALLET} long, risk double")
-    for step in range(1, steps + 1):
-        arriving = moves.leaving(held).groupBy(F.col(RECEIVER).alias(WALLET))
-        held = arriving.agg(F.sum(F.col("risk") * F.col("share")).alias("risk"))
-        if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
-            held = materialize(held)
+    checkpoints = Iteration(spark)
+    with _laid_out(_risk_moves(scored, wallets, passed_on)) as leaving:
+        for done in range(0, steps, _STEPS_PER_CHECKPOINT):
+            held = checkpoints.advance(partial(_pass_on, leaving, held, min(_STEPS_PER_CHECKPOINT, steps - done)))
 
     pooled = held.where(F.col(WALLET) == _POOL).agg(or_zero(F.sum("risk"))).scalar()
     risk = or_zero("risk") + pooled * F.col("seed_share")
@@ -149,12 +172,20 @@ def propagate_risk(
     return with_risk.select(WALLET, "seed_share", risk.alias("propagated_risk"))
 
 
+def _pass_on(leaving: _Leaving, held: DataFrame, steps: int) -> DataFrame:
+    for _ in range(steps):
+        arriving = leaving(held).groupBy(F.col(RECEIVER).alias(WALLET))
+        held = arriving.agg(F.sum(F.col("risk") * F.col("share")).alias("risk"))
+    return held
+
+
 def _risk_moves(scored: DataFrame, wallets: DataFrame, passed_on: float) -> DataFrame:
     """The `share` of a sender's risk that each receiver holds one step later, pool included."""
     transfers = scored.where(F.col(SENDER) != F.col(RECEIVER)).groupBy(SENDER, RECEIVER).count()
     transfers = stage_if_large(transfers)
     targets = wallets.select(F.col(WALLET).alias(RECEIVER), F.col("node").alias("target"))
-    numbered = SaltedJoin(transfers, [RECEIVER], SENDER).join(_Edges(transfers).leaving(wallets), targets)
+    sent = salted_join(transfers, wallets.withColumnRenamed(WALLET, SENDER), [SENDER], RECEIVER)
+    numbered = SaltedJoin(transfers, [RECEIVER], SENDER).join(sent, targets)
     along_links = numbered.select(
         F.col("node").alias(SENDER),
         F.col("target").alias(RECEIVER),
