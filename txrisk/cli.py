@@ -15,6 +15,7 @@ from functools import partial
 from pathlib import Path
 from typing import get_args, get_origin
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.errors import TxRiskError
@@ -29,6 +30,7 @@ from txrisk.plans import (
     backfill,
     deliveries,
     evaluation,
+    exploration,
     ingest,
     investigation,
     learning,
@@ -40,6 +42,7 @@ from txrisk.plans import (
 )
 from txrisk.schema import EXPORT_FEED, LEDGER_COLUMNS, LEDGER_FEED, SCORED_FEED, VERDICT_FEED
 from txrisk.session import build_session
+from txrisk.sources.csv_files import MULTI_LINE_SETTING
 from txrisk.sources.readers import read_report, read_table, read_transactions, read_verdicts, read_watchlist
 from txrisk.sources.writers import write_report
 from txrisk.streaming import alerts as scored_streams
@@ -50,14 +53,17 @@ from txrisk.streaming.jobs import StreamJob
 
 
 def _read_ingested(spark: SparkSession, path: str) -> DataFrame:
-    ledger = read_report(spark, path, "pseudonymised ledger").select(*LEDGER_COLUMNS)
-    return stage_if_large(value_in_eth(distinct_transactions(ledger)))
+    return value_in_eth(read_report(spark, path, "pseudonymised ledger").select(*LEDGER_COLUMNS))
+
+
+def _read_each_once(spark: SparkSession, path: str) -> DataFrame:
+    return stage_if_large(distinct_transactions(_read_ingested(spark, path)))
 
 
 # How the path given for a table or model is opened, by the name of its parameter.
 READERS: Mapping[str, Callable[[SparkSession, str], object]] = {
     "ledger": read_transactions,
-    "transactions": _read_ingested,
+    "transactions": _read_each_once,
     "scored": read_report,
     "features": read_report,
     "wallets": read_watchlist,
@@ -70,10 +76,11 @@ READERS: Mapping[str, Callable[[SparkSession, str], object]] = {
 
 @dataclass(frozen=True)
 class Command:
-    """A function to run, and the schemas of those of its parameters that are streams."""
+    """A function to run, the schemas of its parameters that are streams, and any readers of its own."""
 
     function: Callable
     feeds: Mapping[str, str] = field(default_factory=dict)
+    readers: Mapping[str, Callable[[SparkSession, str], object]] = field(default_factory=dict)
 
     @property
     def parameters(self) -> Mapping[str, inspect.Parameter]:
@@ -81,7 +88,7 @@ class Command:
 
     def run(self, spark: SparkSession, options: Mapping) -> DataFrame | StreamJob | reporting.Reports:
         feeds = {name: partial(folder_feed, schema=schema) for name, schema in self.feeds.items()}
-        readers = {**READERS, **feeds}
+        readers = {**READERS, **self.readers, **feeds}
         arguments = {
             name: readers[name](spark, value) if name in readers and value else value
             for name, value in {**options, "spark": spark}.items()
@@ -93,10 +100,12 @@ class Command:
 COMMANDS = {
     "ingest": Command(ingest.ingest_export),
     "validate": Command(ingest.validate_export),
+    "reprocess": Command(ingest.reprocess_quarantine),
     "load-uploads": Command(ingest.load_upload_files),
     "merge": Command(deliveries.merge_export_into_ledger),
     "refresh-features": Command(deliveries.incremental_feature_refresh),
     "pseudonymize": Command(privacy.pseudonymize_transactions),
+    "redact": Command(privacy.redact_embedded_addresses),
     "rotate-salt": Command(privacy.rotate_salt),
     "train": Command(training.train_anomaly_model),
     "tune": Command(training.tune_anomaly_model),
@@ -104,9 +113,12 @@ COMMANDS = {
     "recalibrate": Command(training.recalibrate_offset),
     "score": Command(reporting.score_with_model),
     "report": Command(reporting.risk_report),
+    "publish": Command(reporting.publish_scored_report),
     "retrain-and-report": Command(retraining.retrain_and_report),
     "backfill": Command(backfill.backfill_daily_scores),
     "analyze-uploads": Command(reporting.analyze_uploads),
+    "explore-uploads": Command(exploration.explore_upload_wallets),
+    "upload-activity": Command(exploration.upload_wallet_activity),
     "explain": Command(monitoring.explain_top_alerts),
     "compare": Command(monitoring.compare_with_heuristic),
     "drift": Command(monitoring.feature_drift),
@@ -120,8 +132,10 @@ COMMANDS = {
     "refresh-watchlist": Command(watchlists.refresh_watchlist),
     "rolling-watchlist": Command(watchlist.rolling_watchlist),
     "top-alerts": Command(alerts.top_alerts),
+    "triage": Command(alerts.triage_alerts),
     "funding": Command(alerts.funding_sources),
     "panel": Command(investigation.dashboard_watchlist_panel),
+    "drilldown": Command(investigation.dashboard_wallet_drilldown),
     "overview": Command(wallets.overview_kpis),
     "search": Command(wallets.search_wallets),
     "timeline": Command(wallets.wallet_timeline),
@@ -131,7 +145,7 @@ COMMANDS = {
     "sparklines": Command(wallets.risk_sparklines),
     "active-wallets": Command(investigation.summarize_active_wallets),
     "profiles": Command(wallets.wallet_profiles),
-    "hot-wallets": Command(sketches.hot_wallets),
+    "hot-wallets": Command(sketches.hot_wallets, readers={"transactions": _read_ingested}),
     "velocity": Command(history.sender_velocity),
     "point-in-time": Command(history.point_in_time_z_scores),
     "clipped-baselines": Command(history.clipped_sender_baselines),
@@ -200,6 +214,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(options, parameter)
         if command.feeds:
             options.add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")
+        options.add_argument("--multi-line", action="store_true", help="CSV cells may hold line breaks")
         options.add_argument("--save-result", metavar="PATH", help="write the result there as CSV")
     return parser
 
@@ -209,6 +224,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("txrisk").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"txrisk {options.command}")
+    if options.multi_line:
+        spark.conf.set(MULTI_LINE_SETTING, "true")
     try:
         result = COMMANDS[options.command].run(spark, vars(options))
         if isinstance(result, StreamJob):
@@ -221,7 +238,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             write_report(result, options.save_result)
         else:
             result.show(truncate=False)
-    except (TxRiskError, ValueError) as error:
+    except (TxRiskError, ValueError, SparkRuntimeException) as error:
         print(f"txrisk {options.command}: {error}", file=sys.stderr)
         return 1
     return 0

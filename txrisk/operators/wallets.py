@@ -3,6 +3,8 @@
 `wallets` is always a cleaned list with one row per wallet, as `listed_wallets` returns it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,9 +31,10 @@ from txrisk.schema import HIGH_RISK_SCORE, HISTORY_COLUMNS, SCORE, SENDER, TIME,
 _TIMELINE_ORDER = (TIME, TX_HASH, SCORE, "value_eth")
 
 
-def listed_ends(transactions: DataFrame, wallets: DataFrame) -> DataFrame:
-    """The rows of `wallet_ends` that belong to a listed wallet."""
-    return join_by_key(wallet_ends(transactions), wallets.select(WALLET), [WALLET], "inner")
+def listed_ends(transactions: DataFrame, wallets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The rows of `wallet_ends` that belong to a wallet listed for their batch."""
+    keys = [*scope, WALLET]
+    return join_by_key(wallet_ends(transactions), wallets.select(*keys), keys, "inner")
 
 
 def watchlist_listing(wallets: DataFrame) -> DataFrame:
@@ -81,15 +84,23 @@ def wallet_timelines(
     return flag_risky(numbered.rows().select(WALLET, "seq", TX_HASH, *HISTORY_COLUMNS), threshold)
 
 
-def wallet_activity(scored: DataFrame, wallets: DataFrame, side: str = "both") -> DataFrame:
-    """Each listed wallet's transactions on the chosen side, with its `role` in them."""
+def numbered_histories(histories: DataFrame, threshold: float = HIGH_RISK_SCORE) -> DataFrame:
+    """Number each wallet's history oldest first by `seq`, and flag its risky rows."""
+    wallets = Groups.of(histories, [WALLET], ascending(TIME, SCORE, "value_eth"))
+    return flag_risky(wallets.with_row_number("seq").rows(), threshold)
+
+
+def wallet_activity(
+    scored: DataFrame, wallets: DataFrame, side: str = "both", scope: Sequence[str] = ()
+) -> DataFrame:
+    """Each listed wallet's transactions on the chosen side, with its `role` in them, per batch of `scope`."""
     role = F.when(is_self_transfer(), "self").when(on_side("sent"), "sent").otherwise("received")
-    selected = listed_ends(scored, wallets).where(on_side(side))
-    return selected.select(WALLET, role.alias("role"), COUNTERPARTY, TX_HASH, *HISTORY_COLUMNS)
+    selected = listed_ends(scored, wallets, scope).where(on_side(side))
+    return selected.select(*scope, WALLET, role.alias("role"), COUNTERPARTY, TX_HASH, *HISTORY_COLUMNS)
 
 
-def wallet_kpis(scored: DataFrame, wallets: DataFrame | None = None) -> DataFrame:
-    """Count, mean and highest score and last activity per side, for all or the given wallets."""
+def wallet_kpis(scored: DataFrame, wallets: DataFrame | None = None, scope: Sequence[str] = ()) -> DataFrame:
+    """Count, mean and highest score and last activity per side, for all or the given wallets of each batch."""
 
     def figures(side: str) -> Column:
         score = F.when(on_side(side), F.col(SCORE))
@@ -101,9 +112,9 @@ def wallet_kpis(scored: DataFrame, wallets: DataFrame | None = None) -> DataFram
             F.max(F.when(on_side(side), F.col(TIME))).alias("last_seen"),
         )
 
-    ends = wallet_ends(scored) if wallets is None else listed_ends(scored, wallets)
-    per_wallet = ends.groupBy(WALLET).agg(F.array(*map(figures, SIDES)).alias("sides"))
-    return per_wallet.select(WALLET, F.inline("sides")).where(F.col("tx_count") > 0)
+    ends = wallet_ends(scored) if wallets is None else listed_ends(scored, wallets, scope)
+    per_wallet = ends.groupBy(*scope, WALLET).agg(F.array(*map(figures, SIDES)).alias("sides"))
+    return per_wallet.select(*scope, WALLET, F.inline("sides")).where(F.col("tx_count") > 0)
 
 
 def search_wallets(scored: DataFrame, searches: DataFrame, wallets: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from txrisk.operators.cleaning import prepare_transactions
 from txrisk.operators.ordering import sorted_evenly
 from txrisk.operators.scoring import heuristic_inputs, heuristic_risk
 from txrisk.schema import LEDGER_COLUMNS, SCORE, TIME, TX_HASH
-from txrisk.sources.files import child
+from txrisk.sources.files import child, list_names
 from txrisk.sources.keyed_table import KeyedTable
 from txrisk.sources.readers import read_transactions
 from txrisk.sources.scratch import materialize, scratch_scope, small_table
@@ -39,28 +39,31 @@ def backfill_daily_scores(
     """Give each UTC day heuristic scores as a batch of its own; return the summary of all days.
 
     Writes `scores`, with one folder per date that a rerun of that date replaces, then the date's
-    row in `summary`. With `resume`, dates that have such a row are left alone. Rows without a
-    timestamp go to `quarantine`. The dates of a step are scored together, in the same Spark jobs.
+    row in `summary`. A stored date that has lost all its rows is emptied and leaves the summary. With
+    `resume`, dates that have a summary are left alone. Rows without a timestamp go to `quarantine`.
+    The dates of a step are scored together, in the same Spark jobs.
     """
     ledger = prepare_transactions(read_transactions(spark, input_path), salt).select(*LEDGER_COLUMNS)
     write_table(ledger.where(F.col(TIME).isNull()), child(output_dir, "quarantine"))
 
     summary = KeyedTable(spark, child(output_dir, "summary"), [DATE])
     dated = ledger.where(_mined_between(first_date, last_date)).withColumn(DATE, utc_date(TIME))
-    wanted = dated.select(DATE).distinct()
+    scores_dir = child(output_dir, "scores")
+    dates = {row[DATE] for row in dated.select(DATE).distinct().collect()}
+    dates |= {day for day in _stored_dates(spark, scores_dir) if (first_date or day) <= day <= (last_date or day)}
     if resume and summary.labels():
-        wanted = wanted.join(summary.read(), DATE, "left_anti")
-    dates = sorted(row[DATE] for row in wanted.collect())
+        dates -= {row[DATE] for row in summary.read().select(DATE).collect()}
 
     with scratch_scope(spark):
         if len(dates) > dates_per_step:
             # Staged by date, the input is read once and not by every step.
             dated = materialize(sorted_evenly(dated, DATE, TX_HASH), partition_by=[DATE])
-        for step in batched(dates, dates_per_step):
+        for step in batched(sorted(dates), dates_per_step):
             with scratch_scope(spark):
-                stored = _score_dates(dated, step, child(output_dir, "scores"))
-                summary.upsert(_summarize(stored), f"step_{len(summary.labels())}")
-    return summary.read() if summary.labels() else small_table(spark, [], SUMMARY_SCHEMA)
+                stored, vanished = _score_dates(dated, step, scores_dir)
+                deleted = small_table(spark, ({DATE: day} for day in vanished), f"{DATE} date")
+                summary.upsert(_summarize(stored), f"step_{len(summary.labels())}", deleted)
+    return summary.read_or_empty(SUMMARY_SCHEMA)
 
 
 def _mined_between(first: date | None, last: date | None) -> Column:
@@ -73,13 +76,21 @@ def _mined_between(first: date | None, last: date | None) -> Column:
     return condition
 
 
-def _score_dates(dated: DataFrame, dates: Sequence[date], folder: str) -> DataFrame:
-    """Replace the folders of these dates; return their rows as stored."""
+def _stored_dates(spark: SparkSession, folder: str) -> list[date]:
+    names = (name.partition("=") for name in list_names(spark, folder))
+    return [date.fromisoformat(day) for key, _, day in names if key == DATE]
+
+
+def _score_dates(dated: DataFrame, dates: Sequence[date], folder: str) -> tuple[DataFrame, set[date]]:
+    """Replace the folders of these dates; return their rows as stored, and the dates that have none."""
     is_due = F.col(DATE).isin(*dates)
     scored = heuristic_risk(heuristic_inputs(dated.where(is_due), [DATE]), [DATE])
     writer = sorted_evenly(scored, DATE, TX_HASH).write.option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").partitionBy(DATE).parquet(folder)
-    return dated.sparkSession.read.schema(scored.schema).parquet(folder).where(is_due)
+    vanished = set(dates) - {row[DATE] for row in scored.select(DATE).distinct().collect()}
+    for day in vanished:
+        write_table(scored.drop(DATE).limit(0), child(folder, f"{DATE}={day}"))
+    return dated.sparkSession.read.schema(scored.schema).parquet(folder).where(is_due), vanished
 
 
 def _summarize(scored: DataFrame) -> DataFrame:

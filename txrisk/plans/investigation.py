@@ -1,16 +1,21 @@
 """Jobs that serve the dashboard and hand monitored wallets over to investigators."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import or_zero
+from txrisk.functions.text import folded
 from txrisk.functions.wallets import file_stem, history_file_name
 from txrisk.operators import wallets as views
 from txrisk.operators.cleaning import clean_report
 from txrisk.operators.ends import COUNTERPARTY, on_side
 from txrisk.operators.sketches import active_wallets, daily_wallet_sketches
-from txrisk.operators.watchlist import sent_by, wallet_histories
-from txrisk.schema import HISTORY_COLUMNS, SCORE, TIME, TX_HASH, WALLET
+from txrisk.operators.skew import stage_if_large
+from txrisk.operators.watchlist import wallet_histories
+from txrisk.plans.reporting import DEEP_DIVE, HISTORIES, WATCHLIST
+from txrisk.schema import HIGH_RISK_SCORE, HISTORY_COLUMNS, TIME, TX_HASH, WALLET
 from txrisk.sources import exports, files
 from txrisk.sources.readers import read_report, read_watchlist
 from txrisk.sources.writers import write_report, write_table
@@ -26,16 +31,24 @@ def dashboard_watchlist_panel(
     """
     wallets = read_watchlist(spark, watchlist_path)
     report = read_report(spark, report_path, "scored report")
-    if SCORE not in report.columns:
-        report = report.withColumn(SCORE, F.lit(None).cast("double"))
-    if histories_dir is None or not files.exists(spark, histories_dir):
-        return views.watchlist_panel(sent_by(report, wallets), wallets)
+    return views.watchlist_panel(_sent_rows(wallets, report, histories_dir), wallets)
 
-    exported = exports.wallets_with_history(wallets, histories_dir)
-    saved = clean_report(exports.read_wallet_histories(wallets, histories_dir))
-    others = sent_by(report, wallets.join(exported, WALLET, "left_anti"))
-    sent = saved.select(WALLET, SCORE).union(others.select(WALLET, SCORE))
-    return views.watchlist_panel(sent, wallets)
+
+def dashboard_wallet_drilldown(
+    spark: SparkSession, reports_dir: str, wallet_hashes: Sequence[str] = (), threshold: float = HIGH_RISK_SCORE
+) -> DataFrame:
+    """Give the timeline of every listed wallet, or of those named, from a folder of saved reports.
+
+    A wallet's `source` is its saved history if it has one, even an empty one, and otherwise the deep
+    dive. The full scored report is not needed. Times are cut to seconds, as histories store them.
+    """
+    wallets = read_watchlist(spark, files.child(reports_dir, WATCHLIST))
+    deep_dive = read_report(spark, files.child(reports_dir, DEEP_DIVE), "deep dive")
+    if wallet_hashes:
+        wallets = wallets.where(F.col(WALLET).isin([folded(F.lit(each)) for each in wallet_hashes]))
+    sent = _sent_rows(wallets, deep_dive, files.child(reports_dir, HISTORIES))
+    timelines = views.numbered_histories(stage_if_large(sent.withColumn(TIME, F.date_trunc("second", TIME))), threshold)
+    return timelines.select(WALLET, "seq", "source", *HISTORY_COLUMNS, "is_risky")
 
 
 def export_wallet_activity(
@@ -99,3 +112,17 @@ def summarize_active_wallets(spark: SparkSession, scored_path: str, summaries_pa
     """Store a sketch of each day's wallets, and estimate days, months and the total from those."""
     scored = read_report(spark, scored_path, "scored report")
     return active_wallets(write_table(daily_wallet_sketches(scored), summaries_path))
+
+
+def _sent_rows(wallets: DataFrame, report: DataFrame, histories_dir: str | None) -> DataFrame:
+    """What each wallet sent, by its saved history or else by the report, in which absent columns are null."""
+    absent = {name: F.lit(None) for name in HISTORY_COLUMNS if name not in report.columns}
+
+    def reported(listed: DataFrame) -> DataFrame:
+        return wallet_histories(report.withColumns(absent), listed).withColumn("source", F.lit(DEEP_DIVE))
+
+    if histories_dir is None or not files.exists(wallets.sparkSession, histories_dir):
+        return reported(wallets)
+    saved = clean_report(exports.read_wallet_histories(wallets, histories_dir))
+    others = wallets.join(exports.wallets_with_history(wallets, histories_dir), WALLET, "left_anti")
+    return saved.withColumn("source", F.lit("history")).unionByName(reported(others))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.operators.cleaning import prepare_transactions, present, typed_transactions
-from txrisk.operators.privacy import drop_plain_addresses, rehash_wallets
+from txrisk.operators.privacy import drop_plain_addresses, pseudonymize, rehash_wallets
+from txrisk.operators.redaction import redact_call_data
 from txrisk.schema import LEDGER_COLUMNS
 from txrisk.sources.readers import read_report, read_transactions
+from txrisk.sources.scratch import scratch_scope
 from txrisk.sources.writers import write_table
 
 # Only columns known to be harmless are published; call data and memos may embed addresses.
@@ -23,6 +25,16 @@ def pseudonymize_transactions(
     return write_table(hashed.select(*present(hashed, PUBLISHED_COLUMNS)), output_path)
 
 
+def redact_embedded_addresses(spark: SparkSession, input_path: str, output_path: str, salt: str) -> DataFrame:
+    """Replace a copy of the ledger with hashed addresses and with known addresses masked in its call data.
+
+    Returns the copy as written, which also tells whose addresses each row exposed.
+    """
+    ledger = typed_transactions(read_transactions(spark, input_path))
+    with scratch_scope(spark):
+        return write_table(pseudonymize(redact_call_data(ledger, salt), salt, pool_missing=False), output_path)
+
+
 def rotate_salt(
     spark: SparkSession,
     scored_path: str,

@@ -12,28 +12,33 @@ from txrisk.ml.model import AnomalyModel
 from txrisk.ml.store import load_model, load_model_or_warn
 from txrisk.operators import watchlist as lists
 from txrisk.operators.alerts import top_alerts
-from txrisk.operators.cleaning import has_text_cells, prepare_transactions, present
+from txrisk.operators.cleaning import clean_report, has_text_cells, prepare_transactions, present
 from txrisk.operators.features import build_features
+from txrisk.operators.ordering import ascending, sorted_evenly
 from txrisk.operators.scoring import score_transactions
 from txrisk.operators.skew import stage_if_large
 from txrisk.operators.uploads import LINE, UPLOAD, parse_uploads
 from txrisk.parallel import concurrently
 from txrisk.schema import (
     ALERT_COLUMNS,
+    CALL_DATA,
+    GAP,
     HIGH_RISK_SCORE,
     RECEIVER,
     ROW_ID,
     SCORE,
     SENDER,
+    TIME,
     TX_HASH,
     WALLET,
     WATCHLIST_SIZE,
 )
+from txrisk.sources.csv_files import read_csv, with_file_position
 from txrisk.sources.exports import read_wallet_histories, write_wallet_histories
 from txrisk.sources.files import child
 from txrisk.sources.readers import read_report, read_table, read_transactions
 from txrisk.sources.scratch import materialize, scratch_scope
-from txrisk.sources.writers import write_reports, write_table
+from txrisk.sources.writers import write_report, write_reports, write_table
 
 # The reports, by the name of their folder in a job's output.
 SCORED = "scored"
@@ -44,6 +49,9 @@ HISTORIES = "wallet_histories"
 
 SUMMARY_ALERTS = 5
 
+# Call data may embed plain addresses, so reports leave it out unless asked.
+UNPUBLISHED_COLUMNS = (CALL_DATA,)
+
 log = logging.getLogger(__name__)
 
 
@@ -70,8 +78,8 @@ class Reports:
     def deep_dive(self) -> DataFrame:
         return lists.deep_dive(self.scored, self.watchlist, self.scope)
 
-    def write(self, folder: str, file_format: str = "csv") -> None:
-        """Replace the four reports and the wallet histories in a folder."""
+    def write(self, folder: str, file_format: str = "csv", skip_histories: bool = False) -> None:
+        """Replace the four reports and, unless skipped, the wallet histories in a folder."""
         annotations = present(self.alerts, [*self.scope, "alert_rank", "score_method"])
         tables = {
             SCORED: self.scored,
@@ -79,13 +87,12 @@ class Reports:
             WATCHLIST: self.watchlist,
             DEEP_DIVE: self.deep_dive,
         }
-        wallets = lists.listed_wallets(self.watchlist) if self.scope else self.watchlist
-        histories = lists.wallet_histories(self.scored, wallets)
-        concurrently(
-            self.scored.sparkSession,
-            partial(write_reports, tables, folder, file_format),
-            partial(write_wallet_histories, histories, wallets, child(folder, HISTORIES)),
-        )
+        writes = [partial(write_reports, tables, folder, file_format)]
+        if not skip_histories:
+            wallets = lists.listed_wallets(self.watchlist) if self.scope else self.watchlist
+            histories = lists.wallet_histories(self.scored, wallets)
+            writes.append(partial(write_wallet_histories, histories, wallets, child(folder, HISTORIES)))
+        concurrently(self.scored.sparkSession, *writes)
 
 
 def features_from_raw(
@@ -115,10 +122,11 @@ def analyze(
 
 
 def analyze_uploads(
-    spark: SparkSession, lines_path: str, model_dir: str | None, salt: str
+    spark: SparkSession, lines_path: str, model_dir: str | None, salt: str, upload_id: int | None = None
 ) -> Reports:
-    """Score each uploaded CSV file as a batch of its own; all views are scoped by `upload_id`."""
-    cells = parse_uploads(read_table(spark, lines_path, "upload lines")).cells
+    """Score each uploaded CSV file, or just one, as a batch of its own; all views are scoped by upload."""
+    lines = read_table(spark, lines_path, "upload lines")
+    cells = parse_uploads(lines if upload_id is None else lines.where(F.col(UPLOAD) == upload_id)).cells
     return analyze(cells, salt, load_model_or_warn(spark, model_dir), scope=[UPLOAD])
 
 
@@ -129,12 +137,13 @@ def score_with_model(
     output_path: str,
     salt: str,
     drop_columns: Sequence[str] = (),
+    time_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Score every transaction with the saved model; write and return the scored table.
 
     Extra input columns pass through, except for `drop_columns`.
     """
-    raw = read_transactions(spark, input_path).drop(*drop_columns)
+    raw = read_transactions(spark, input_path, time_formats).drop(*drop_columns)
     model = load_model(spark, model_dir)
     with scratch_scope(spark):
         return write_table(analyze(raw, salt, model).scored, output_path)
@@ -150,17 +159,19 @@ def risk_report(
     list_size: int = WATCHLIST_SIZE,
     fallback: bool = False,
     file_format: str = "csv",
-    drop_columns: Sequence[str] = (),
+    drop_columns: Sequence[str] = UNPUBLISHED_COLUMNS,
+    time_formats: Sequence[str] = (),
+    skip_histories: bool = False,
 ) -> DataFrame:
     """Score all transactions and replace all reports; return the top alerts as written.
 
     A missing or malformed model stops the job before it writes anything. With `fallback` the job
     warns and uses the heuristic instead. Extra input columns pass through, but for `drop_columns`.
     """
-    raw = read_transactions(spark, input_path).drop(*drop_columns)
+    raw = read_transactions(spark, input_path, time_formats).drop(*drop_columns)
     model = load_model_or_warn(spark, model_dir) if fallback else load_model(spark, model_dir)
     with scratch_scope(spark):
-        analyze(raw, salt, model, threshold, list_size).write(output_dir, file_format)
+        analyze(raw, salt, model, threshold, list_size).write(output_dir, file_format, skip_histories)
 
     alerts = read_report(spark, child(output_dir, TOP_ALERTS))
     for alert in alerts.orderBy("alert_rank").take(SUMMARY_ALERTS):
@@ -168,6 +179,28 @@ def risk_report(
     return alerts
 
 
+def publish_scored_report(
+    spark: SparkSession,
+    input_path: str,
+    model_dir: str,
+    output_path: str,
+    salt: str,
+    drop_columns: Sequence[str] = UNPUBLISHED_COLUMNS,
+    time_formats: Sequence[str] = (),
+) -> DataFrame:
+    """Replace the full scored report by CSV files that, taken in name order, are in time order.
+
+    The order costs a sort, which `risk_report` spares. Returns the records as read back, each with
+    its `position` in those files.
+    """
+    raw = read_transactions(spark, input_path, time_formats).drop(*drop_columns)
+    model = load_model(spark, model_dir)
+    with scratch_scope(spark):
+        scored = analyze(raw, salt, model).scored
+        write_report(sorted_evenly(scored, *ascending(TIME, TX_HASH), F.desc(GAP)), output_path)
+    return clean_report(with_file_position(read_csv(spark, output_path)))
+
+
 def report_coverage(spark: SparkSession, output_dir: str) -> DataFrame:
     """For each wallet on a written watchlist, how many rows the other reports hold about it."""
     wallets = read_report(spark, child(output_dir, WATCHLIST))

@@ -1,5 +1,7 @@
 """Jobs that build and maintain the watchlist from a saved scored report."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,9 @@ from txrisk.operators import watchlist
 from txrisk.operators.watchlist import RISKY_COUNT
 from txrisk.plans.reporting import DEEP_DIVE, WATCHLIST
 from txrisk.schema import HIGH_RISK_SCORE, WALLET, WATCHLIST_SIZE
-from txrisk.sources import files
 from txrisk.sources.keyed_table import KeyedTable
 from txrisk.sources.readers import read_report, read_watchlist
-from txrisk.sources.scratch import materialize
+from txrisk.sources.scratch import materialize, scratch_scope
 from txrisk.sources.writers import write_reports
 
 
@@ -39,8 +40,9 @@ def refresh_watchlist(
 ) -> DataFrame:
     """Merge a report's watchlist into the stored one, marking who is added, kept or dropped.
 
-    The first run starts the stored table from the list at `watchlist_path`. A report that was
-    already merged with these settings changes nothing. Returns the stored table.
+    The first run starts the stored table from the list at `watchlist_path`. A refresh with the same
+    counts and settings as the last one changes nothing, whichever files they come from. Returns the
+    stored table.
     """
     risky = read_report(spark, scored_path, "scored report", min_score=threshold)
     table = KeyedTable(spark, store_dir, [WALLET])
@@ -54,8 +56,13 @@ def refresh_watchlist(
         )
         table.replace(start, "start")
 
-    listed = table.read().where(F.col("status") != "dropped")
-    old = listed.select(WALLET, F.col("new_count").alias(RISKY_COUNT))
-    merged = watchlist.merge_watchlists(old, watchlist.risky_counts_by_role(risky, threshold), list_size)
-    table.upsert(merged, files.fingerprint(spark, scored_path, float(threshold), list_size))
+    with scratch_scope(spark):
+        counts = materialize(watchlist.risky_counts_by_role(risky, threshold))
+        content = counts.agg(F.bit_xor(F.xxhash64(WALLET, RISKY_COUNT))).first()[0]
+        refresh = hashlib.sha256(repr((content, float(threshold), list_size)).encode()).hexdigest()[:16]
+        applied = table.labels()
+        if not applied[-1].endswith(refresh):
+            listed = table.read().where(F.col("status") != "dropped")
+            old = listed.select(WALLET, F.col("new_count").alias(RISKY_COUNT))
+            table.upsert(watchlist.merge_watchlists(old, counts, list_size), f"{len(applied)}_{refresh}")
     return table.read()

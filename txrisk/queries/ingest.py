@@ -1,6 +1,7 @@
 """Loading, checking, pseudonymising and merging transactions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.operators import audit, cleaning, ordering
 from txrisk.operators import privacy as addresses
@@ -19,6 +20,7 @@ from txrisk.schema import (
 )
 
 NEXT_SALT = "test-salt-2"
+MONTH_FIRST_FORMATS = ("MM/dd/yyyy HH:mm", "MM/dd/yyyy HH:mm:ss")
 
 
 def ingest_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +36,15 @@ def validate_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.validate_export(spark, data.path(EXPORT), data.output(), SALT)
 
 
+def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each row of the export stands once the quarantine has been retried with month-first dates."""
+    data = Dataset(spark, data_dir)
+    rows = ingest.reprocess_quarantine(spark, data.path(EXPORT), data.output(), SALT, MONTH_FIRST_FORMATS)
+    invalid_columns = F.array_join(F.map_keys(audit.INVALID_CELLS), ",").alias("invalid_columns")
+    typed = (F.when(F.col("status") != "quarantined", F.col(name)).alias(name) for name in LEDGER_COLUMNS)
+    return rows.select("row_id", "status", invalid_columns, *typed)
+
+
 def load_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All uploaded CSV files as one typed table with hashed addresses."""
     data = Dataset(spark, data_dir)
@@ -46,6 +57,13 @@ def pseudonymize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.pseudonymize_transactions(spark, data.path(LEDGER), data.output(), SALT)
 
 
+def redact_embedded_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ledger row's call data with known addresses masked, and whose they were."""
+    data = Dataset(spark, data_dir)
+    copy = privacy.redact_embedded_addresses(spark, data.path(LEDGER), data.output(), SALT)
+    return copy.select(TX_HASH, "redacted_call_data", "occurrence_count", "exposed_wallets")
+
+
 def rotate_salt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored report under the next salt."""
     data = Dataset(spark, data_dir)

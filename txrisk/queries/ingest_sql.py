@@ -127,3 +127,46 @@ FROM chain_transactions"""
 
 HASH_ADDRESSES = f"""
 WITH {LEDGER} SELECT transaction_hash, from_address_hashed, to_address_hashed FROM ledger"""
+
+_STILL_INVALID = ", ".join(f"CASE WHEN {_is_invalid(name)} THEN '{name}' END" for name in (TIME, *NUMBER_COLUMNS))
+
+REPROCESS_QUARANTINE = rf"""
+WITH {EXPORT},
+retried AS (
+    SELECT e.* REPLACE (coalesce(e.block_timestamp,
+            CASE WHEN regexp_full_match(c.block_timestamp, '\d\d/\d\d/\d{{4}} \d\d:\d\d(:\d\d)?')
+            THEN try_strptime(c.block_timestamp, ['%m/%d/%Y %H:%M', '%m/%d/%Y %H:%M:%S']) END) AS block_timestamp),
+        {_is_invalid(TIME)} AS was_rejected
+    FROM export_cells c JOIN export e USING (row_id)),
+judged AS (
+    SELECT e.*, nullif(concat_ws(',', {_STILL_INVALID}), '') AS invalid_columns
+    FROM export_cells c JOIN retried e USING (row_id))
+SELECT row_id,
+    CASE WHEN invalid_columns IS NOT NULL THEN 'quarantined' WHEN was_rejected THEN 'recovered'
+        ELSE 'accepted' END AS status,
+    invalid_columns,
+    {", ".join(f"CASE WHEN invalid_columns IS NULL THEN {name} END AS {name}" for name in LEDGER_COLUMNS)}
+FROM judged"""
+
+REDACT_EMBEDDED_ADDRESSES = f"""
+WITH addresses AS (
+    SELECT unnest([{folded("from_address")}, {folded("to_address")}]) AS address FROM chain_transactions),
+known AS (SELECT DISTINCT address FROM addresses WHERE regexp_full_match(address, '0x[0-9a-f]{{40}}')),
+characters AS (
+    SELECT transaction_hash, unnest(each) AS symbol, generate_subscripts(each, 1) AS place
+    FROM (SELECT DISTINCT transaction_hash, string_split(call_data, '') AS each FROM chain_transactions)),
+spelled AS (
+    SELECT *, '0x' || lower(string_agg(symbol, '') OVER (
+        PARTITION BY transaction_hash ORDER BY place ROWS BETWEEN CURRENT ROW AND 39 FOLLOWING)) AS ahead
+    FROM characters),
+covered AS (
+    SELECT *, count(address) OVER (PARTITION BY transaction_hash ORDER BY place ROWS 39 PRECEDING) AS covers
+    FROM spelled LEFT JOIN known ON address = ahead),
+findings AS (
+    SELECT transaction_hash, string_agg(if(covers > 0, '*', symbol), '' ORDER BY place) AS redacted,
+        count(address) AS occurrences,
+        array_to_string(list_sort(list_distinct(list({hashed("address")}))), ',') AS wallets
+    FROM covered GROUP BY transaction_hash)
+SELECT transaction_hash, coalesce(redacted, call_data) AS redacted_call_data,
+    coalesce(occurrences, 0)::INT AS occurrence_count, nullif(wallets, '') AS exposed_wallets
+FROM chain_transactions LEFT JOIN findings USING (transaction_hash)"""

@@ -1,12 +1,15 @@
 """Scoring transactions and reporting on the scores."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.ml import monitoring
 from txrisk.operators import scoring
-from txrisk.plans import backfill, reporting
+from txrisk.operators.cleaning import coerce_timestamps
+from txrisk.operators.features import DERIVED_COLUMNS
+from txrisk.plans import backfill, exploration, reporting
 from txrisk.queries.dataset import EXPORT, LEDGER, SALT, UPLOADS, Dataset
-from txrisk.schema import ALERT_COLUMNS, INPUT_COLUMNS, RECEIVER, SCORE, SENDER, TX_HASH
+from txrisk.schema import ALERT_COLUMNS, GAP, INPUT_COLUMNS, RECEIVER, SCORE, SENDER, TIME, TX_HASH
 
 
 def score_with_heuristic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +40,22 @@ def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.report_coverage(spark, output)
 
 
+def publish_scored_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full scored report as read back from its CSV files, which are in time order."""
+    data = Dataset(spark, data_dir)
+    report = reporting.publish_scored_report(spark, data.path(LEDGER), data_dir, data.output(), SALT)
+    identity = ["position", TX_HASH, TIME, F.col("block_number").cast("long"), "indexed_at", SENDER, RECEIVER]
+    derived = [name for name in DERIVED_COLUMNS if name != GAP]
+    typed = coerce_timestamps(report, ["indexed_at"])
+    return typed.select(*identity, *derived, "gas", "gas_price", GAP, "raw_score", SCORE)
+
+
 def heuristic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top alerts of the text export when no model has been trained yet."""
     data = Dataset(spark, data_dir)
     empty_model_dir = data.output()
     alerts = reporting.risk_report(
-        spark, data.path(EXPORT), empty_model_dir, data.output(), SALT, fallback=True
+        spark, data.path(EXPORT), empty_model_dir, data.output(), SALT, fallback=True, skip_histories=True
     )
     return alerts.select(*ALERT_COLUMNS, "score_method")
 
@@ -60,6 +73,11 @@ def analyze_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.analyze_uploads(spark, lines, data_dir, SALT).alerts.drop("score_method")
 
 
+def explore_upload_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wallet's figures within each uploaded file."""
+    return exploration.explore_upload_wallets(spark, Dataset(spark, data_dir).path(UPLOADS), data_dir, SALT)
+
+
 def backfill_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of each day of the ledger, scored as a batch of its own."""
     data = Dataset(spark, data_dir)

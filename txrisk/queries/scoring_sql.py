@@ -8,6 +8,7 @@ from txrisk.queries.common_sql import (
     features,
     forest_scores,
     long_features,
+    utc,
 )
 from txrisk.queries.ingest_sql import UPLOADS
 from txrisk.schema import ALERT_COLUMNS
@@ -105,3 +106,27 @@ SELECT count(*) AS tx_count, count(*) FILTER (m >= 95) AS model_high_count,
     count(*) FILTER (m_place <= 100 AND h_place <= 100) AS top_overlap,
     CASE WHEN min(m) < max(m) AND min(h) < max(h) THEN corr(m_rank, h_rank) END AS rank_correlation
 FROM ranked"""
+
+PUBLISH_SCORED_REPORT = f"""
+WITH {SCORED_LEDGER},
+extras AS (SELECT DISTINCT transaction_hash, block_number, {utc("indexed_at")} AS indexed_at FROM chain_transactions)
+SELECT row_number() OVER (ORDER BY block_timestamp, transaction_hash, time_since_last_sender_tx DESC) - 1
+        AS position,
+    transaction_hash, block_timestamp, block_number, indexed_at, from_address_hashed, to_address_hashed,
+    value_eth, tx_fee, hour, from_address_hashed_tx_count, to_address_hashed_tx_count, sender_mean,
+    sender_std, value_z_score, gas, gas_price, time_since_last_sender_tx, raw_score, risk_score
+FROM model_scored JOIN extras USING (transaction_hash)"""
+
+EXPLORE_UPLOAD_WALLETS = f"""
+WITH RECURSIVE {UPLOADS}, {features("uploads", "upload_id", "line_no")}, {MODEL_SCORED},
+sides AS (
+    SELECT *, from_address_hashed AS wallet_hash, 'sent' AS side FROM model_scored
+    UNION ALL SELECT *, to_address_hashed, 'received' FROM model_scored
+    UNION ALL SELECT *, unnest(list_distinct([from_address_hashed, to_address_hashed])), 'both' FROM model_scored),
+listed AS (
+    SELECT upload_id, wallet_hash, true AS is_on_list FROM sides WHERE side <> 'both' AND risk_score >= 95
+    GROUP BY upload_id, wallet_hash
+    QUALIFY row_number() OVER (PARTITION BY upload_id ORDER BY count(*) DESC, wallet_hash) <= 50)
+SELECT upload_id, wallet_hash, side, count(*) AS tx_count, avg(risk_score) AS avg_risk,
+    max(risk_score) AS max_risk, max(block_timestamp) AS last_seen, count(is_on_list) > 0 AS is_listed
+FROM sides LEFT JOIN listed USING (upload_id, wallet_hash) GROUP BY upload_id, wallet_hash, side"""

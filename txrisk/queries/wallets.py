@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.operators import wallets, watchlist
 from txrisk.operators.cleaning import distinct_transactions
-from txrisk.plans import investigation
+from txrisk.plans import investigation, reporting, watchlists
 from txrisk.queries.dataset import ARCHIVE, SEARCHES, WATCHLIST, Dataset
+from txrisk.sources.files import child
 
 
 def dashboard_watchlist_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +15,15 @@ def dashboard_watchlist_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.dashboard_watchlist_panel(spark, data.path(WATCHLIST), data.path(ARCHIVE))
 
 
+def dashboard_wallet_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timelines of a fresh watchlist, from the older list's histories and the fresh deep dive."""
+    data = Dataset(spark, data_dir)
+    folder, archive = data.output(), data.path(ARCHIVE)
+    investigation.export_wallet_histories(spark, data.path(WATCHLIST), archive, child(folder, reporting.HISTORIES))
+    watchlists.generate_watchlist(spark, archive, folder)
+    return investigation.dashboard_wallet_drilldown(spark, folder)
+
+
 def watchlist_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's own watchlist as the dashboard lists it."""
     return wallets.watchlist_listing(watchlist.watchlist(Dataset(spark, data_dir).archive()))

@@ -143,3 +143,14 @@ SELECT g.wallet_hash, tx_date,
 FROM grid g LEFT JOIN touching t
     ON t.wallet_hash = g.wallet_hash AND block_timestamp::DATE BETWEEN tx_date - 6 AND tx_date
 GROUP BY g.wallet_hash, tx_date"""
+
+DASHBOARD_WALLET_DRILLDOWN = f"""
+WITH {WATCHLIST}, {LISTED},
+sent AS (
+    SELECT wallet_hash, date_trunc('second', block_timestamp) AS block_timestamp, value_eth, risk_score
+    FROM watchlist JOIN archive ON wallet_hash = from_address_hashed)
+SELECT wallet_hash,
+    row_number() OVER (PARTITION BY wallet_hash ORDER BY block_timestamp, risk_score, value_eth) AS seq,
+    if(wallet_hash IN (SELECT wallet_hash FROM listed), 'history', 'deep_dive') AS source,
+    block_timestamp, value_eth, risk_score, coalesce(risk_score >= 95, false) AS is_risky
+FROM sent"""

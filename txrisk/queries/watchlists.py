@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.operators import alerts
 from txrisk.operators import watchlist as lists
+from txrisk.operators.evaluation import latest_labels
 from txrisk.plans import reporting, watchlists
-from txrisk.queries.dataset import ARCHIVE, WATCHLIST, Dataset
+from txrisk.queries.dataset import ARCHIVE, VERDICTS, WATCHLIST, Dataset
 from txrisk.schema import HIGH_RISK_SCORE, SCORE, TX_HASH
 from txrisk.sources import files, readers, writers
 
@@ -15,6 +16,12 @@ def top_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.top_alerts(Dataset(spark, data_dir).archive())
 
 
+def triage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each high-risk transaction with its severity, its finding and its place in the queue."""
+    data = Dataset(spark, data_dir)
+    return alerts.triage_alerts(data.archive(HIGH_RISK_SCORE), latest_labels(data.raw(VERDICTS)))
+
+
 def alert_funding_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last payment that the sender of each high-risk row received before it."""
     return alerts.funding_sources(Dataset(spark, data_dir).archive())

@@ -1,6 +1,6 @@
 """The results of `watchlists`, in DuckDB SQL."""
 
-from txrisk.queries.common_sql import ARCHIVE, ENDS, LISTED
+from txrisk.queries.common_sql import ARCHIVE, ENDS, LABELS, LISTED
 from txrisk.queries.common_sql import WATCHLIST as _WATCHLIST
 
 
@@ -79,3 +79,16 @@ WALLET_HISTORIES = f"""
 WITH {ARCHIVE}, {LISTED}
 SELECT wallet_hash, block_timestamp, value_eth, risk_score
 FROM archive JOIN listed ON wallet_hash = from_address_hashed"""
+
+TRIAGE_ALERTS = f"""
+WITH {ARCHIVE}, {LABELS},
+alerts AS (
+    SELECT transaction_hash, min(block_timestamp) AS block_timestamp, max(risk_score) AS risk_score
+    FROM archive WHERE risk_score >= 95 GROUP BY transaction_hash)
+SELECT transaction_hash, block_timestamp, risk_score,
+    CASE WHEN 3 * (risk_score - 95) <= 5 THEN 'High' WHEN 3 * (risk_score - 95) <= 10 THEN 'Severe'
+        ELSE 'Critical' END AS severity,
+    CASE WHEN is_illicit THEN 'illicit' WHEN NOT is_illicit THEN 'cleared' ELSE 'open' END AS status,
+    CASE WHEN is_illicit IS NULL THEN row_number() OVER (
+        PARTITION BY is_illicit ORDER BY risk_score DESC, block_timestamp, transaction_hash) END AS queue_rank
+FROM alerts LEFT JOIN labels USING (transaction_hash)"""
