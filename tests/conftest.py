@@ -1,5 +1,7 @@
+import json
 import os
 import re
+from collections import Counter
 from contextlib import contextmanager
 
 import pytest
@@ -16,6 +18,8 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Tiny jobs are over before the optimising compiler could pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # No result may depend on the session's zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -53,6 +57,34 @@ def as_if_large(configured):
         yield
 
 
+@pytest.fixture
+def traffic(spark, tmp_path_factory):
+    """A context manager that counts, from an event log, the rows which tasks `read` and `shuffled` in it."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+
+    @contextmanager
+    def measure():
+        counted, folder = Counter(), tmp_path_factory.mktemp("events")
+        place = "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, settings)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield counted
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for line in (folder / "log").read_text().splitlines():
+            if metrics := json.loads(line).get("Task Metrics"):
+                counted["read"] += metrics["Input Metrics"]["Records Read"]
+                counted["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+    return measure
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 
@@ -76,14 +108,20 @@ def stop_before_publishing(monkeypatch):
     return stop
 
 
+def _given_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -59,3 +59,10 @@ def test_commands_build_on_the_outputs_of_others(spark, awkward_dir, model_dir,
     for heading, command in commands.items():
         assert run(*command) == 0
         assert heading in capsys.readouterr().out
+
+
+def test_hot_wallets_counts_repeated_rows(spark, tmp_path):
+    header = "transaction_hash,from_address_hashed,to_address_hashed,block_timestamp,value,gas,gas_price\n"
+    (tmp_path / "ledger.csv").write_text(header + "t,aa,bb,2025-01-30,1,1,1\n" * 3)
+    assert run("hot-wallets", "--transactions", tmp_path / "ledger.csv", "--save-result", tmp_path / "out") == 0
+    assert all("3" in row.values() for row in csv_rows(tmp_path / "out")[1])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, samples
 from tests.frames import column, frame, rows
-from txrisk.errors import InvalidInputError, ModelError
+from txrisk.errors import InvalidInputError, ModelError, ModelTooLargeError
 from txrisk.ml import store, trees
 from txrisk.ml.forest import IsolationForest
 from txrisk.ml.scaler import fit_scaler
@@ -140,3 +140,13 @@ def test_an_unreadable_model_falls_back_with_a_warning(spark, tmp_path):
     (tmp_path / store.TREES_TABLE).write_text("this is not a table")
     with pytest.warns(RuntimeWarning, match="cannot be read"):
         assert store.load_model_or_warn(spark, tmp_path) is None
+
+
+def test_a_large_model_is_never_replaced_by_the_heuristic(spark, configured, model_dir):
+    with configured({store.MAX_NODES_SETTING: 3}), pytest.raises(ModelTooLargeError, match=store.MAX_NODES_SETTING):
+        store.load_model_or_warn(spark, model_dir)
+
+
+def test_the_offset_is_the_exact_percentile(table, model):
+    scores = np.array(column(model.transform(table), "anomaly_score"))
+    assert model.score_offset == pytest.approx(np.percentile(-scores, 1), abs=1e-15)

@@ -4,11 +4,11 @@ import random
 
 from tests.frames import frame, rows, scored_frame
 from tests.samples import scored_row
-from txrisk.operators import graph
+from txrisk.operators import components, graph
 from txrisk.operators.components import connected_components
 
 
-def test_components_of_long_chains_and_a_hub(spark, configured, as_if_large):
+def test_components_of_long_chains_and_a_hub(spark, configured, as_if_large, monkeypatch):
     names = [f"n{number:03d}" for number in random.Random(1).sample(range(130), 130)]
     chain, ring, star = names[:70], names[70:90], names[90:]
     edges = [
@@ -20,6 +20,7 @@ def test_components_of_long_chains_and_a_hub(spark, configured, as_if_large):
     ]
     expected = [(name, min(part)) for part in (chain, ring, star) for name in part if name != min(part)]
     # With batches this small the map-side combine does little, and the joins must do the work.
+    monkeypatch.setattr(components, "_LINKS_PER_BLOCK", 2)
     with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
         assert rows(connected_components(frame(spark, "a string, b string", *edges))) == sorted(expected)
 

@@ -9,12 +9,12 @@ from pyspark.errors import AnalysisException
 
 from tests.comparison import assert_matches_sql
 from tests.frames import rows
-from tests.samples import DAY, SALT, export_row, transaction, write_dataset, write_table
+from tests.samples import DAY, SALT, at, export_row, transaction, wallet, write_dataset, write_table
 from txrisk.errors import InvalidInputError, MissingInputError
 from txrisk.plans import backfill, deliveries, ingest, privacy
 from txrisk.plans.feature_store import FeatureStore
 from txrisk.queries import features_sql, ingest_sql, scoring_sql
-from txrisk.schema import GAP, RECEIVED_COUNT, SENDER, SENT_COUNT, TX_HASH
+from txrisk.schema import GAP, RECEIVED_COUNT, SENDER, SENT_COUNT, TIME, TX_HASH
 
 LEDGER = [
     transaction("a", 0, "0x1", eth=1.0),
@@ -151,3 +151,69 @@ def test_the_backfill_resumes_and_replaces_single_dates(spark, folder, tmp_path,
     assert pq.read_table(tmp_path / "out" / "scores").num_rows == 5
     assert finished and files_of("2025-01-30") == finished
     assert pq.read_table(tmp_path / "out" / "quarantine")[TX_HASH].to_pylist() == ["untimed"]
+
+
+def test_the_backfill_forgets_a_date_that_lost_its_rows(spark, tmp_path):
+    for number, time in enumerate((DAY, 5, 5)):
+        records = [transaction("a", 0, "0x1"), transaction("corrected", time, "0x1")]
+        ledger = write_table(tmp_path / f"{number}.parquet", "chain_transactions", records)
+        summary = backfill.backfill_daily_scores(spark, ledger, tmp_path / "out", SALT)
+    assert rows(summary, "tx_date", "tx_count") == [(date(2025, 1, 30), 2)]
+    assert spark.read.parquet(f"{tmp_path}/out/scores").count() == 2
+
+
+def test_a_line_with_an_unclosed_quote_is_quarantined_or_stops_the_job(spark, tmp_path):
+    source, out = tmp_path / "export.csv", tmp_path / "out"
+    source.write_text('row_id,memo,from\n0,"oops,0xdead\n' + "".join(f"{row},fine,0x1\n" for row in range(1, 1_001)))
+    with pytest.raises(InvalidInputError, match="1 with unclosed quote"):
+        ingest.ingest_export(spark, source, out, SALT)
+    with pytest.raises(InvalidInputError, match="1 with unclosed quote"):
+        ingest.validate_export(spark, source, out, SALT, strict=True)
+    assert not out.exists()
+
+    assert set(rows(ingest.validate_export(spark, source, out, SALT), "row_count", "rejected_count")) == {(1_001, 1)}
+    (line,) = pq.read_table(out / "quarantine").to_pylist()
+    assert (line["row_id"], line["invalid_cells"]) == ("0", [("record", "unclosed quote")])
+    assert "dead" not in str(line) and pq.read_table(out / "accepted").num_rows == 1_000
+
+
+def test_further_time_formats_apply_only_on_request(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("hash,time\na, 01/30/2025 00:05\nb,2025-01-30T01:00:00+01:00\n")
+    for formats, parsed in (((), None), (["MM/dd/yyyy HH:mm"], at(300))):
+        table = ingest.ingest_export(spark, tmp_path / "export.csv", tmp_path / "out", SALT, formats)
+        assert rows(table, TX_HASH, TIME) == [("a", parsed), ("b", at(0))]
+
+
+def test_quarantined_rows_are_recovered_once_even_after_a_stop(spark, tmp_path, stop_before_publishing):
+    source, formats = tmp_path / "export.csv", ["MM/dd/yyyy HH:mm"]
+    cells = ["2025-01-30,1", "01/30/2025 00:05,2", "02/30/2025 00:05,3", "01/30/2025 00:05,1d"]
+    source.write_text("row_id,time,gas,from\n" + "".join(f"{row},{line},0xabc\n" for row, line in enumerate(cells)))
+
+    def retry(*arguments):
+        return ingest.reprocess_quarantine(spark, source, tmp_path / "store", SALT, *arguments)
+
+    assert [status for _, status in rows(retry(), "row_id", "status")] == ["accepted"] + ["quarantined"] * 3
+    with stop_before_publishing("quarantine/_published"):
+        retry(formats)
+    for arguments in ((), (formats,)):
+        result = retry(*arguments)
+        assert [status for _, status in rows(result, "row_id", "status")][1:] == ["recovered"] + ["quarantined"] * 2
+    assert rows(result.where("status = 'recovered'"), TIME, "gas", SENDER) == [(at(300), 2, wallet("0xabc"))]
+    assert "0xabc" not in str(result.collect())
+
+
+def test_known_addresses_are_masked_at_every_offset(spark, tmp_path, as_if_large):
+    known, periodic, unknown = "0123456789abcdef" * 2 + "00c0ffee", "ab" * 20, "1" * 40
+    texts = {f"at {offset:02d}": "é" * offset + known.upper() for offset in range(35)}
+    texts |= {"null": None, "near miss": known[:-1] + unknown, "overlapping": f"0x{periodic}AB-{known}{known}!"}
+    records = [(*transaction(name, 0, f" 0X{known}", f"0x{periodic}")[:8], text, at(0)) for name, text in texts.items()]
+    ledger = write_table(tmp_path / "ledger.parquet", "chain_transactions", records)
+    copy = privacy.redact_embedded_addresses(spark, ledger, tmp_path / "copy", SALT)
+    both = ",".join(sorted(wallet(f"0x{digits}") for digits in (known, periodic)))
+    assert rows(copy, TX_HASH, "redacted_call_data", "occurrence_count", "exposed_wallets") == [
+        *((f"at {offset:02d}", "é" * offset + "*" * 40, 1, wallet(f"0x{known}")) for offset in range(35)),
+        ("near miss", texts["near miss"], 0, None),
+        ("null", None, 0, None),
+        ("overlapping", f"0x{'*' * 42}-{'*' * 80}!", 4, both),
+    ]
+    assert known not in str(copy.collect()).lower()

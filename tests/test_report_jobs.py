@@ -7,11 +7,12 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.frames import rows
-from tests.samples import DAY, SALT, at, csv_rows, scored_row, write_table
+from tests.samples import DAY, SALT, at, csv_rows, scored_row, transaction, wallet, write_table
 from txrisk.errors import InvalidInputError, MissingInputError, ModelError
 from txrisk.ml.store import load_model
-from txrisk.plans import evaluation, investigation, learning, reporting, retraining, training, watchlists
+from txrisk.plans import evaluation, exploration, investigation, learning, reporting, retraining, training, watchlists
 from txrisk.schema import ALERT_COLUMNS, HISTORY_COLUMNS
+from txrisk.sources.readers import read_transactions
 
 SCORED = [
     scored_row("t1", 1.5, "aa", "bb", 99.0),
@@ -166,9 +167,11 @@ def test_a_refresh_is_applied_once_and_the_next_builds_on_it(spark, scored, tmp_
         return rows(merged, "wallet_hash", "status", "old_count")
 
     first = [("aa", "kept", 0), ("bb", "added", None), ("cc", "dropped", 0)]
-    assert refresh(scored) == refresh(scored) == first
+    rewritten = write_table(tmp_path / "rewritten.parquet", "scored_archive", SCORED[::-1])
+    assert refresh(scored) == refresh(scored) == refresh(rewritten) == first
     later = write_table(tmp_path / "later.parquet", "scored_archive", [scored_row("t", 0, "bb", None, 96.0)])
     assert refresh(later) == [("aa", "dropped", 1), ("bb", "kept", 1), ("cc", "dropped", 0)]
+    assert refresh(scored) == [("aa", "added", None), ("bb", "kept", 1), ("cc", "dropped", 0)]
 
 
 def test_every_listed_wallet_and_no_other_has_a_history(spark, scored, tmp_path):
@@ -214,3 +217,57 @@ def test_case_folders_are_complete_safely_named_and_replaced(spark, scored, tmp_
         assert all(header for header, _ in exports)
         sizes[summary["wallet_hash"]] = [*(len(records) for _, records in exports), summary["max_risk"]]
     assert sizes == {"aa": [2, 0, 99], "../../up": [0, 0, None]}
+
+
+def test_tied_rows_of_a_csv_file_go_by_the_number_of_their_row_id(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("row_id,hash\n" + "".join(f"{number},t\n" for number in range(1, 151)))
+    analysed = reporting.analyze(read_transactions(spark, tmp_path / "export.csv"), SALT)
+    assert rows(analysed.alerts, "alert_rank", "row_id") == [(number, str(number)) for number in range(1, 101)]
+
+
+def test_reports_hold_call_data_only_on_request(spark, model_dir, tmp_path):
+    digits = "c0ffee00" * 5
+    records = [(*transaction(f"t{eth}", eth, f"0x{digits}", eth=eth)[:8], f"0x00{digits}", at(0)) for eth in (1, 2, 9)]
+    ledger = write_table(tmp_path / "ledger.parquet", "chain_transactions", records)
+    reporting.risk_report(spark, ledger, model_dir, tmp_path / "report", SALT)
+    retraining.retrain_and_report(spark, ledger, tmp_path / "run", SALT, tree_count=2)
+    reporting.publish_scored_report(spark, ledger, model_dir, tmp_path / "published", SALT)
+    reporting.publish_scored_report(spark, ledger, model_dir, tmp_path / "asked", SALT, drop_columns=())
+    assert {path.parent.name for path in tmp_path.rglob("part-*.csv") if digits in path.read_text()} == {"asked"}
+    assert [row["transaction_hash"] for row in csv_rows(tmp_path / "published")[1]] == ["t1", "t2", "t9"]
+
+
+def test_a_wallet_opens_from_its_history_even_an_empty_one_and_else_from_the_deep_dive(spark, scored, tmp_path):
+    def opened(*wallets):
+        return rows(investigation.dashboard_wallet_drilldown(spark, tmp_path, wallets))
+
+    saved_list(tmp_path / "watchlist", "aa", "bb", "CC")
+    with pytest.raises(MissingInputError, match="deep dive"):
+        opened()
+    header = "from_address_hashed,block_timestamp,value_eth,risk_score\n"
+    (tmp_path / "deep_dive").write_text(header + "bb,,,1\ncc,junk,1d,95\n Cc,2025-01-30 00:00:02.9,2,\n")
+    assert opened(" BB") == [("bb", 1, "deep_dive", None, None, 1, False)]
+
+    exported = saved_list(tmp_path / "exported.csv", "aa", "bb")
+    investigation.export_wallet_histories(spark, exported, scored, tmp_path / "wallet_histories")
+    assert opened() == [
+        ("aa", 1, "history", at(0), 1, 51, False),
+        ("aa", 2, "history", at(1), 1, 99, True),
+        ("cc", 1, "deep_dive", at(2), 2, None, False),
+        ("cc", 2, "deep_dive", None, None, 95, True),
+    ]
+
+
+@pytest.mark.filterwarnings("ignore:scoring with the heuristic")
+def test_the_explorer_searches_and_exports_within_one_upload(spark, tmp_path):
+    records = ["hash,from,to,gas,gas_price", "a,0x1,0x1,9,1", "b,0x2,0x1,1,1"]
+    lines = [(upload, *line) for upload in (1, 2) for line in enumerate(records)]
+    path, chosen = write_table(tmp_path / "lines.parquet", "upload_lines", lines), wallet("0x1")
+    found = exploration.explore_upload_wallets(spark, path, None, SALT, 2, chosen[:9].upper())
+    assert rows(found, "upload_id", "side", "tx_count", "avg_risk", "is_listed") == [
+        (2, "both", 2, 50, True),
+        (2, "received", 2, 50, True),
+        (2, "sent", 1, 100, True),
+    ]
+    exploration.upload_wallet_activity(spark, path, None, SALT, 2, chosen, "sent", tmp_path / "out")
+    assert [(row["transaction_hash"], row["role"]) for row in csv_rows(tmp_path / "out")[1]] == [("a", "self")]

@@ -2,13 +2,14 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.frames import column, executed_plan, rows
-from txrisk.operators import ordering, sampling
+from txrisk.operators import ordering, quantiles, sampling
 from txrisk.operators.groups import Groups, Running
 from txrisk.operators.joins import join_by_key, salted_join
 from txrisk.operators.skew import HOT_ROWS_SETTING, find_hot_keys
@@ -108,3 +109,24 @@ def test_an_exact_sample_is_fair_to_copies_and_the_same_on_every_route(skewed, c
 def test_a_sample_larger_than_the_table_is_the_table(skewed):
     assert sampling.sample_exactly(skewed, 10_000, seed=1).count() == 9_000
     assert sampling.sample_exactly(skewed, 0, seed=1).count() == 0
+
+
+def test_a_sample_that_falls_short_is_drawn_again_with_a_wider_margin(skewed, monkeypatch):
+    drawn = rows(sampling.sample_exactly(skewed, 900, seed=1))
+    monkeypatch.setattr(sampling, "with_margin", lambda size: 0.7 * size)
+    assert rows(sampling.sample_exactly(skewed, 900, seed=1)) == drawn
+
+
+def test_copies_that_compress_to_nothing_are_still_hot(spark, tmp_path):
+    spark.range(0, 5_000_000, 1, 1).selectExpr("'same' AS key").write.parquet(f"{tmp_path}/copies")
+    assert find_hot_keys(spark.read.parquet(f"{tmp_path}/copies"), ["key"]).total_parts > 1
+
+
+@pytest.mark.parametrize("share", [0.0, 0.01, 0.5])
+def test_a_bracketed_quantile_is_exact_and_ranks_few_values(spark, share):
+    sizes = F.when(F.col("id") < 100, F.floor(F.sqrt("id"))).otherwise(-1)
+    table = spark.range(40_000).select(sizes.alias("key"), F.sin("id").alias("x"))
+    counts = quantiles.counts_around(table, "x", [share], ["key"])
+    found = quantiles.ranked_counts(counts, "x", ["key"]).groupBy("key").agg(quantiles.quantile("x", share))
+    expected = {key: np.quantile(values, share) for key, values in rows(table.groupBy("key").agg(F.collect_list("x")))}
+    assert dict(rows(found)) == pytest.approx(expected, abs=1e-15) and counts.count() < 100

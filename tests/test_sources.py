@@ -8,12 +8,14 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.frames import frame, rows
 from tests.samples import at, csv_rows
-from txrisk.errors import MissingInputError, TxRiskError, UnsafeOutputError
+from txrisk.errors import InvalidInputError, MissingInputError, TxRiskError, UnsafeOutputError
 from txrisk.operators.uploads import parse_uploads
-from txrisk.sources import keyed_table, readers, scratch, writers
+from txrisk.sources import files, keyed_table, readers, scratch, writers
+from txrisk.sources.csv_files import MALFORMED, MULTI_LINE_SETTING, read_csv, with_file_position
 from txrisk.sources.keyed_table import KeyedTable
 
 LINES = "upload_id long, line_no int, line_text string"
@@ -32,7 +34,7 @@ def test_a_file_saved_by_a_spreadsheet(spark, tmp_path, first_header):
     assert rows(readers.read_transactions(spark, tmp_path / "export.csv"), "hash", "gas") == [("t1", "5")]
 
 
-def test_a_report_survives_the_trip_through_csv(spark, tmp_path):
+def test_a_report_survives_the_trip_through_csv(spark, configured, tmp_path):
     report = frame(
         spark,
         "memo string, block_timestamp timestamp, value_eth double, risky_tx_count long",
@@ -40,7 +42,8 @@ def test_a_report_survives_the_trip_through_csv(spark, tmp_path):
         (None, at(0.000001), None, None),
     )
     writers.write_report(report, tmp_path / "report")
-    assert rows(readers.read_report(spark, tmp_path / "report")) == rows(report)
+    with configured({MULTI_LINE_SETTING: True}):
+        assert rows(readers.read_report(spark, tmp_path / "report")) == rows(report)
     times = {row["block_timestamp"] for row in csv_rows(tmp_path / "report")[1]}
     assert times == {"2025-01-30 00:00:00+00:00", "2025-01-30 00:00:00.000001+00:00"}
 
@@ -63,14 +66,40 @@ def test_an_output_replaces_neither_foreign_files_nor_its_own_input(spark, tmp_p
     assert (tmp_path / "notes.txt").exists() and table.count() == 3
 
 
-@pytest.mark.parametrize(("memo", "is_split"), [('"one, line"', True), ('"two\nlines"', False)])
-def test_a_large_csv_is_split_unless_records_span_lines(spark, configured, tmp_path, memo, is_split):
+@pytest.mark.parametrize(("memo", "multi_line"), [('"one, line"', False), ('"two\nlines"', True)])
+def test_a_csv_file_is_split_unless_records_may_span_lines(spark, configured, tmp_path, memo, multi_line):
     path = tmp_path / "large.csv"
     path.write_text("id,memo\n" + "".join(f"{number},{memo}\n" for number in range(500)))
     with configured({"spark.sql.files.maxPartitionBytes": 2_000}):
-        table = readers.read_csv(spark, path, large_bytes=1_000)
-        assert rows(table, "memo") == [(memo.strip('"'),)] * 500
-        assert (len(set(rows(table.selectExpr("spark_partition_id()")))) > 1) == is_split
+        table = read_csv(spark, path, multi_line)
+        numbered = rows(with_file_position(table), "position", "id", "memo")
+        assert numbered == [(number, str(number), memo.strip('"')) for number in range(500)]
+        assert (len(set(rows(table.selectExpr("spark_partition_id()")))) == 1) == multi_line
+
+
+@pytest.mark.parametrize(
+    ("broken", "reason"),
+    [(['0,"oops'], "unclosed quote"), (['0,"oops', '0,"again'], "unclosed quote"), (["0,a,b"], "more cells")],
+)
+def test_a_broken_record_neither_swallows_others_nor_passes(spark, tmp_path, broken, reason):
+    path = tmp_path / "broken.csv"
+    path.write_text("\n".join(["id,memo", *broken, *(f"{number},fine" for number in range(1_000))]))
+    with pytest.raises(SparkRuntimeException, match=reason):
+        read_csv(spark, path).count()
+    with pytest.raises(InvalidInputError, match=reason):
+        read_csv(spark, path, multi_line=True)
+    (_, sound), (found, count) = rows(read_csv(spark, path, keep_malformed=True).groupBy(MALFORMED).count())
+    assert (sound, count) == (1_000, len(broken)) and reason in found
+
+
+def test_odd_headers_and_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a.b,,"x,y",A.B\n\n  \n#1,"", 5" \na.b,,"x,y",z\n')
+    table = read_csv(spark, tmp_path)
+    assert table.columns == ["a.b", "_1", "x,y", "A.B_3"]
+    assert rows(table) == [("#1", "", ' 5" ', None), ("a.b", None, "x,y", "z")]
+    (tmp_path / "b.csv").write_text("another,header\n1,2\n")
+    with pytest.raises(Exception, match="header"):
+        read_csv(spark, tmp_path).collect()
 
 
 def test_upload_cells_are_read_as_the_csv_module_writes_them(spark):
@@ -127,14 +156,33 @@ def test_a_keyed_table_applies_each_label_once(spark, tmp_path, stop_before_publ
     assert rows(reopened.lookup(pairs(spark, a=0).select("key"), before="second")) == [("a", 1)]
 
 
-def test_a_keyed_table_is_rewritten_now_and_then_and_frees_only_its_own_versions(
-    spark, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(keyed_table, "MAX_PENDING_CHANGES", 1)
-    KeyedTable(spark, tmp_path, ["key"]).replace(pairs(spark, old=0), "earlier_run")
+def test_small_changes_are_folded_together_and_only_own_versions_are_freed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PENDING_CHANGES", 2)
+    KeyedTable(spark, tmp_path, ["key"]).replace(pairs(spark, old=0, gone=0), "earlier_run")
     table = KeyedTable(spark, tmp_path, ["key"])
-    for number in range(4):
-        table.upsert(pairs(spark, new=number), f"n{number}")
-    assert dict(rows(table.read())) == {"old": 0, "new": 3}
+    table.upsert(pairs(spark, new=0), "n0", deleted=pairs(spark, gone=0))
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "list_names", lambda *_: pytest.fail("listed all versions again"))
+        for number in range(1, 5):
+            table.upsert(pairs(spark, new=number), f"n{number}")
+    assert dict(rows(KeyedTable(spark, tmp_path, ["key"]).read())) == {"old": 0, "new": 4}
     kept = sorted(path.name.partition("-")[2] for path in tmp_path.glob("v*"))
-    assert kept == ["change.n2", "full.earlier_run", "full.n1", "full.n3"]
+    assert kept == ["change.n3", "folded.n2", "folded.n4", "full.earlier_run"]
+
+
+def test_a_keyed_table_is_rewritten_once_its_changes_outweigh_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_NEGLIGIBLE_BYTES", 0)
+    table, many = KeyedTable(spark, tmp_path, ["key"]), {f"k{number}": number for number in range(500)}
+    for label, values in {"first": {"a": 1}, "large": many, "last": {"a": 2}}.items():
+        table.upsert(pairs(spark, **values), label)
+    assert dict(rows(table.read())) == {"a": 2, **many}
+    assert list(tmp_path.glob("*full.last"))
+
+
+def test_an_iteration_keeps_only_its_last_table(spark):
+    with scratch.scratch_scope(spark):
+        iteration, table = scratch.Iteration(spark), spark.range(1)
+        for _ in range(3):
+            table = iteration.advance(lambda: scratch.materialize(table).selectExpr("id + 1 AS id"))
+        scope = Path(table.inputFiles()[0].removeprefix("file:")).parents[2]
+        assert rows(table) == [(3,)] and len(list(scope.iterdir())) == 1
