@@ -10,15 +10,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.errors import InvalidInputError
 from txrisk.llm.batches import block_bounds, list_array, map_texts, struct_array
 from txrisk.llm.columns import text_of, with_fields
 from txrisk.llm.ordinal import SparseRows, exceedance, fit_cumulative_link
+from txrisk.operators.sampling import with_margin
 from txrisk.sources.scratch import materialize, scratch_scope
 
 DOCUMENTS_PER_GRADE = 10_000
+MAX_GRADES = 12
 MAX_TERMS = 4_096
 PENALTY = 0.3
 REJECT_FROM = 0.5
@@ -54,8 +57,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit on up to `documents_per_grade` documents of each grade, with up to `max_terms` features.
 
-    `grades` gives a `doc_id` one of a few ordered integers as `grade`, 0 for harmless. Labels with a
-    null or without a document are ignored. An id or a text that occurs repeatedly counts once, with
+    `grades` gives a `doc_id` one of up to `MAX_GRADES` integers as `grade`, 0 for harmless. Labels with
+    a null or without a document are ignored. An id or a text that occurs repeatedly counts once, with
     its highest grade. With one grade only, the model always predicts it; with none, it predicts 0.
 
     The grades 0 and 1 alone are a mere flag, which says nothing of severity. A first fit then ranks
@@ -103,9 +106,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, reject_from: float = R
 
 
 def _labelled_sample(docs: DataFrame, grades: DataFrame, per_grade: int) -> DataFrame:
-    labels = grades.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    turn = F.row_number().over(Window.partitionBy("grade").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    drawn = labels.withColumn("turn", turn).where(F.col("turn") <= per_grade).drop("turn")
+    labels = materialize(grades.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.max("grade").alias("grade")))
+    sizes = labels.groupBy("grade").count().take(MAX_GRADES + 1)
+    if len(sizes) > MAX_GRADES:
+        raise InvalidInputError(f"labels may have at most {MAX_GRADES} different grades")
+    lot, drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / 2.0**53, labels.limit(0)
+    for grade, size in sizes:
+        pool = labels.where((F.col("grade") == grade) & (lot < with_margin(per_grade) / size))
+        drawn = drawn.union(pool.orderBy(lot).limit(per_grade))
     texts = docs.select("doc_id", F.make_valid_utf8(text_of()).alias("text")).join(F.broadcast(drawn), "doc_id")
     return texts.groupBy("text").agg(F.max("grade").alias("grade"))
 
