@@ -24,9 +24,9 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "  padded\ttext \n",
-    "İstanbul ÉCOLE Straße ΟΔΟΣ é J̌ ́x",
-    "no break em\u0085next\x1cfield",
-    "nul\x00byte ﻿mark �",
+    "İstanbul ÉCOLE Straße ΟΔΟΣ e\u0301 J\u030c \u0301x",
+    "no\u00a0break\u2003em\u0085next\x1cfield",
+    "nul\x00byte \ufeffmark \ufffd",
     "emoji 😀 and 𝒳 and 漢字かな",
     "▁marks▁ ▁",
     "it's <|endoftext|> <s> <unk> 12,345.6",

@@ -57,7 +57,8 @@ def test_recall_reaches_nine_tenths_and_the_audit_reports_it(spark, shape):
 
 
 def test_few_rows_are_all_returned_and_odd_ones_take_no_part(spark):
-    records = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [-1.0, -2.0]), (3, [3.0]), (2, [1.0, 1.0, 9.0]), (None, [9.0, 9.0])]
+    records = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [-1.0, -2.0]), (3, [3.0])]
+    records += [(2, [1.0, 1.0, 9.0]), (None, [9.0, 9.0])]
     table = with_clashing_columns(frame(spark, VECTORS, *records, *enumerate(UNUSABLE_VECTORS, 10)))
     result = nearest_neighbours(table, table.where("vec_id IS NULL OR vec_id = 0 OR vec_id >= 10"))
     assert rows(result, *RESULT) == [(0, 1, 2, 3.0), (0, 2, 3, 3.0), (0, 3, 1, -5.0)]

@@ -50,7 +50,8 @@ def test_the_subset_sum_finds_the_fullest_combination():
 def test_the_plan_beats_first_fit_decreasing_and_does_not_grow_with_the_counts():
     plan = list(plan_bins({5: 10**12, 4: 2 * 10**12, 3: 10**12, 2: 2 * 10**12}, 10))
     assert len(plan) <= 6 and sum(bins for _, bins in plan) <= 2.05 * 10**12
-    assert [sorted(filling.elements()) for filling, _ in plan_bins(Counter([5, 4, 4, 3, 2, 2]), 10)] == [[2, 3, 5], [2, 4, 4]]
+    fillings = [sorted(filling.elements()) for filling, _ in plan_bins(Counter([5, 4, 4, 3, 2, 2]), 10)]
+    assert fillings == [[2, 3, 5], [2, 4, 4]]
 
 
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
@@ -61,7 +62,8 @@ def test_pieces_hold_the_ids_that_the_library_gives_whole_texts(spark, name):
 
 
 def test_sequences_hold_every_piece_at_its_offset(spark):
-    docs = frame(spark, DOCS, *((number, prose(number, number)) for number in range(30)), (None, None), (1, "x"), (1, "x"))
+    records = [(number, prose(number, number)) for number in range(30)]
+    docs = frame(spark, DOCS, *records, (None, None), (1, "x"), (1, "x"))
     packed = pack_pieces(cut_into_pieces(docs, queries.tokenizer_path(queries.PACKING_TOKENIZER), 64), 64)
     sequences = dict(rows(assemble_sequences(packed), "sequence_id", "ids"))
     assert [len(ids) // 4 for ids in sequences.values()] == sequence_sizes(packed, 64)

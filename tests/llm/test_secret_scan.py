@@ -60,7 +60,7 @@ def test_pattern_spans_match_plain_regular_expressions(spark, models):
 
 def test_the_chains_tell_unseen_random_keys_from_unseen_identifiers(spark, models):
     chance = random.Random(2)
-    alphabets = [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits, "0123456789ABCDEF"]
+    alphabets = [string.digits + more for more in (string.ascii_letters + "+/", string.ascii_uppercase, "ABCDEF")]
     keys = ["".join(chance.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(70)]
     caught = [("random", 4, 36) in spans for spans in scan(spark, [f"use {key} here" for key in keys], models)]
     assert sum(caught) >= 0.97 * len(keys)
@@ -77,9 +77,9 @@ def test_the_chains_follow_their_labels(spark):
 
 def test_masking_merges_overlaps_and_leaves_the_rest(spark, models):
     key = "0123456789abcdef01"
-    texts = [None, "", "clean 😀", key, f'😀 token = "{key}"﻿ é {key}﻿ AKIA{"X" * 16}.']
+    texts = [None, "", "clean 😀", key, f'😀 token = "{key}"\ufeff é {key}\ufeff AKIA{"X" * 16}.']
     masked = mask_secrets(find_secrets(documents(spark, texts), models))
-    assert column(masked.orderBy("doc_id"), "text") == [*texts[:3], MASK, f'😀 {MASK}"﻿ é {MASK}﻿ {MASK}.']
+    assert column(masked.orderBy("doc_id"), "text") == [*texts[:3], MASK, f'😀 {MASK}"\ufeff é {MASK}\ufeff {MASK}.']
 
 
 def test_a_very_long_text_full_of_secrets(spark, models):

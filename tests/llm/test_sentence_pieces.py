@@ -13,7 +13,7 @@ from tests.llm.corpus import DOCS, ODD_TEXTS, documents, prose, stored_column, w
 from txrisk.llm import queries
 from txrisk.llm.sentence_pieces import OffsetEncoder, decode_pieces, encode_pieces
 
-FRAGMENTS = [*"ab  \t\n\x00\x01Éﬁ①㈱ﷺ¨　 ​▁😀𝒳", "é", "ｶﾞ", "각", "Ｔhe", "<ﬁx>"]
+FRAGMENTS = [*"ab  \t\n\x00\x01Éﬁ①㈱ﷺ¨\u3000\u00a0\u200b▁😀𝒳", "e\u0301", "ｶﾞ", "\u1100\u1161\u11a8", "Ｔhe", "<ﬁx>"]
 
 
 @pytest.fixture(scope="module")
@@ -90,5 +90,6 @@ def test_the_query_matches_the_library(spark, small_dir, path):
     library, expected = SentencePieceProcessor(model_file=path), []
     for key, text in sorted(stored_column(small_dir, "documents", "text").items()):
         ids = library.encode(text)
-        expected.append((key, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)), len(text.encode())))
+        digests = digest(",".join(map(str, ids))), digest(library.decode(ids))
+        expected.append((key, len(ids), *digests, len(text.encode())))
     assert rows(queries.sentence_piece_round_trip(spark, small_dir)) == expected

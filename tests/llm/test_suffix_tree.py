@@ -96,7 +96,7 @@ def test_only_contexts_that_change_the_prediction_are_retained(spark):
     independent = train_suffix_tree(documents(spark, [prose(1, 100_000, vocabulary=4)]), TreeSettings(max_depth=3))
     assert len(independent.states) == 0
     tree = train_suffix_tree(documents(spark, [phrases(1, 5_000)]))
-    likely, unlikely = score_texts(documents(spark, ["old york road", "old york city"]), tree).orderBy("doc_id").collect()
+    likely, unlikely = sorted(score_texts(documents(spark, ["old york road", "old york city"]), tree).collect())
     assert likely.score > unlikely.score + 2 and likely.base_score == pytest.approx(unlikely.base_score, abs=0.1)
 
 

@@ -41,7 +41,8 @@ def test_the_fit_recovers_known_weights_and_thresholds():
 def test_unseen_texts_get_their_grade_and_an_expected_severity(spark, model):
     assert model.grades.tolist() == [0, 1, 2, 3] and (np.diff(model.thresholds) > 0).all()
     docs = documents(spark, [graded_text(1_000 + number, number % 4) for number in range(40)])
-    for number, severity, grade, is_toxic in rows(score_toxicity(docs, model), "doc_id", "severity", "grade", "is_toxic"):
+    scored = rows(score_toxicity(docs, model), "doc_id", "severity", "grade", "is_toxic")
+    for number, severity, grade, is_toxic in scored:
         assert (severity, grade, is_toxic) == (pytest.approx(number % 4, abs=0.3), number % 4, number % 4 > 0)
 
 
@@ -77,4 +78,5 @@ def test_flags_give_three_grades_that_hold_on_held_out_documents(spark, medium_d
 
 
 def test_the_query_scores_every_document(spark, small_dir):
-    assert rows(queries.toxicity(spark, small_dir), "doc_id") == rows(queries.read(spark, small_dir, "documents"), "doc_id")
+    docs = queries.read(spark, small_dir, "documents")
+    assert rows(queries.toxicity(spark, small_dir), "doc_id") == rows(docs, "doc_id")

@@ -162,8 +162,8 @@ class _Search:
         members = with_group_totals(members, "bucket", "id", sizes, F.least("queries", "rows") > 0)
         members = members.withColumn("across", parts("queries", is_query)).withColumn("down", parts("rows", ~is_query))
         tiles = members.select("id", "is_query", F.xxhash64("bucket", "across", "down").alias("tile"))
-        tiles = tiles.join(both_sides(self.rows, self.queries), ["id", "is_query"])
-        return self._ranked(tiles.repartition("tile").sortWithinPartitions("tile", "is_query").mapInArrow(match, _MATCHES))
+        tiles = tiles.join(both_sides(self.rows, self.queries), ["id", "is_query"]).repartition("tile")
+        return self._ranked(tiles.sortWithinPartitions("tile", "is_query").mapInArrow(match, _MATCHES))
 
     def completed(self, found: DataFrame) -> DataFrame:
         """Hold the queries whose buckets had fewer than `k` rows against all rows, tile by tile."""
@@ -177,7 +177,8 @@ class _Search:
     def _ranked(self, matches: DataFrame) -> DataFrame:
         """A row that several tables found has one rank. Each task forwards only its own best `k`."""
         rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k).distinct()
+        ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
+        return ranked.where(F.col("rank") <= self.k).distinct()
 
 
 def _best_matches(queries: pa.RecordBatch, rows: pa.RecordBatch, width: int, k: int) -> pa.RecordBatch:

@@ -82,7 +82,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group of `near_duplicates`, one with the smallest id."""
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    firsts = _with_first_of_group(docs, shingle_words, max_distance).where("doc = first").select(F.col("doc").alias(key))
+    grouped = _with_first_of_group(docs, shingle_words, max_distance)
+    firsts = grouped.where("doc = first").select(F.col("doc").alias(key))
     # Spark applies the limit of one copy before the shuffle too, and the join needs no second one.
     numbered = docs.withColumn(key, document_key())
     numbered = numbered.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
