@@ -70,7 +70,8 @@ def test_graph_steps_leave_the_edges_where_they_are(spark, large_routes, traffic
 
 def test_scoring_a_small_batch_does_not_shuffle_the_baselines(spark, configured, traffic, model_dir, tmp_path):
     history = spark.range(ROWS).selectExpr("string(id) AS hash", "string(id) AS from_address")
-    write_table(tmp_path / "feed" / "0.parquet", "export_rows", [export_row(at, 1, "t", 0, str(at)) for at in range(10)])
+    batch = [export_row(number, 1, "t", 0, str(number)) for number in range(10)]
+    write_table(tmp_path / "feed" / "0.parquet", "export_rows", batch)
     job = score_against_ledger(folder_feed(spark, tmp_path / "feed", EXPORT_FEED), history, model_dir, tmp_path, SALT)
     with configured({"spark.sql.autoBroadcastJoinThreshold": "100k"}), traffic() as counted:
         assert job.catch_up().count() == 10
@@ -78,7 +79,8 @@ def test_scoring_a_small_batch_does_not_shuffle_the_baselines(spark, configured,
 
 
 def test_a_very_late_row_reads_only_the_runs_of_its_own_date(spark, traffic, tmp_path):
-    batches = [[(number % 40 * DAY, f"0x{number}") for number in range(4_000)], [(-900 * DAY, "0x1"), (50 * DAY, "0x1")]]
+    ordinary = [(number % 40 * DAY, f"0x{number}") for number in range(4_000)]
+    batches = [ordinary, [(-900 * DAY, "0x1"), (50 * DAY, "0x1")]]
     for number, batch in enumerate(batches):
         records = [transaction(f"{sender} {time}", time, sender) for time, sender in batch]
         write_table(tmp_path / "feed" / f"{number}.parquet", "chain_transactions", records)

@@ -78,7 +78,7 @@ def test_each_correlation_uses_the_rows_that_have_both_columns(spark):
 
 
 def test_the_overview_counts_a_row_between_listed_wallets_once(spark, table):
-    scored = table(("t", 0, "a", "b", 95.0), ("t", 0, "x", "b", 5.0), ("t", 0, "a", "x", None), ("t", 0, "x", "y", 99.0))
+    scored = table(*(("t", 0, *ends, score) for ends, score in {"ab": 95.0, "xb": 5.0, "ax": None, "xy": 99.0}.items()))
     assert rows(wallets.overview_kpis(scored, listed(spark, "a", "b", "idle"))) == [(3, 3, 50, 1)]
 
 
@@ -91,8 +91,8 @@ def test_search_prefixes_are_literal_and_sides_select_rows(spark, table):
 
 
 def test_a_self_transfer_is_on_both_sides_but_counts_once(table):
-    figures = wallets.wallet_kpis(table(("t", 1, "a", "a", 90.0), ("t", 2, "a", None, 10.0), ("t", None, None, "a", None)))
-    assert rows(figures) == [
+    scored = table(("t", 1, "a", "a", 90.0), ("t", 2, "a", None, 10.0), ("t", None, None, "a", None))
+    assert rows(wallets.wallet_kpis(scored)) == [
         ("a", "both", 3, 50, 90, at(2)),
         ("a", "received", 2, 90, 90, at(1)),
         ("a", "sent", 2, 50, 90, at(2)),
@@ -150,7 +150,8 @@ def test_funding_is_the_last_real_payment_strictly_before(table):
 def test_clipping_uncovers_one_outlier_after_another(table):
     sent = table(*(("t", 0, "a", "b", None, eth) for eth in [1.0] * 20 + [10.0, 1_000.0]))
     assert rows(history.clipped_sender_baselines(sent)) == [("a", 20, 2, 1, 0)]
-    assert rows(history.clipped_sender_baselines(sent, passes=1), "kept_count", "clipped_mean") == [(21, approx(10 / 7))]
+    once = history.clipped_sender_baselines(sent, passes=1)
+    assert rows(once, "kept_count", "clipped_mean") == [(21, approx(10 / 7))]
 
 
 def test_calibration_pools_scores_whose_rates_fall(spark, scores):

@@ -57,7 +57,8 @@ def _occurrences(rows: DataFrame, known: DataFrame) -> DataFrame:
 
     padded = F.concat(F.lit(" " * (_STRIDE - 1)), F.translate(CALL_DATA, "ABCDEF", "abcdef"))
     around_stretches = F.lit(f"(?s)(?=(.{{{_DIGITS},{_DIGITS + _STRIDE - 1}}})).{{{_STRIDE}}}")
-    windows = rows.select("_text_id", F.posexplode(F.regexp_extract_all(padded, around_stretches)).alias("step", "window"))
+    cuts = F.posexplode(F.regexp_extract_all(padded, around_stretches))
+    windows = rows.select("_text_id", cuts.alias("step", "window"))
     windows = windows.withColumn("stretch", F.xxhash64(F.substring("window", _STRIDE, _STRETCH)))
     promising = materialize(SaltedJoin(windows, ["stretch"], "_text_id").join(windows, stretches, "left_semi"))
 
