@@ -23,12 +23,15 @@ def text_blocks(arrays: Iterable[pa.Array], block_bytes: int = BLOCK_BYTES) -> I
 
 
 def map_texts(
-    text: Column, function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str
+    text: Column,
+    function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]],
+    result_type: str,
+    block_bytes: int = BLOCK_BYTES,
 ) -> Column:
     """One value per non-null text, from a function that turns blocks of texts into blocks of values."""
 
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from function(text_blocks(arrays))
+        yield from function(text_blocks(arrays, block_bytes))
 
     return F.arrow_udf(apply, result_type)(text)
 

@@ -6,27 +6,27 @@ puts the ids together. The whole corpus is packed as one problem: Spark counts t
 """
 
 from collections.abc import Iterator
-from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from txrisk.errors import InvalidInputError
+from txrisk.functions.text import header_column
 from txrisk.llm.batches import map_texts
 from txrisk.llm.bin_slack import plan_bins
 from txrisk.llm.columns import text_of, unused_name
 from txrisk.llm.salting import with_group_index
+from txrisk.llm.word_encoder import WordEncoder
 from txrisk.sources.scratch import materialize, small_table
 
 CAPACITY = 2048
 
 _ID = np.dtype("<u4")
-_CACHED_WORDS = 700_000
-_WORDS_PER_CALL = 256
+_BLOCK_BYTES = 6 << 20
 _SLOTS = "length long, first_index long, end_index long, uses long, first_sequence long, offset long"
 
 
@@ -42,13 +42,14 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
     piece_bytes = capacity * _ID.itemsize
 
     def cut(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(Tokenizer.from_str(definition.value))
+        encoder = WordEncoder(Tokenizer.from_str(definition.value))
         for texts in blocks:
-            documents = (ids + end for ids in encoder.encode(texts.cast(pa.binary()).to_pylist()))
+            documents = (ids + end for ids in encoder.encode(texts))
             pieces = [[ids[at : at + piece_bytes] for at in range(0, len(ids), piece_bytes)] for ids in documents]
             yield pa.array(pieces, pa.list_(pa.binary()))
 
-    pieces = docs.select("doc_id", F.posexplode(map_texts(text_of(), cut, "array<binary>")).alias("piece", "ids"))
+    of_document = map_texts(F.make_valid_utf8(text_of()), cut, "array<binary>", _BLOCK_BYTES)
+    pieces = docs.select("doc_id", F.posexplode(of_document).alias("piece", "ids"))
     start = F.col("piece").cast("long") * capacity
     length = (F.length("ids") / _ID.itemsize).cast("long")
     return pieces.select("doc_id", "piece", start.alias("start"), length.alias("length"), "ids")
@@ -74,7 +75,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     placed = numbered.join(F.broadcast(slots.select(F.struct("*").alias(slot_name))), fits)
     turn = index - slot.first_index
     return placed.select(
-        *map(_quoted, pieces.columns),
+        *map(header_column, pieces.columns),
         (slot.first_sequence + F.call_function("div", turn, slot.uses)).alias("sequence_id"),
         (slot.offset + turn % slot.uses * slot.length).alias("offset"),
     )
@@ -90,10 +91,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _quoted(name: str) -> Column:
-    return F.col(f"`{name.replace('`', '``')}`")
-
-
 def _slots(histogram: dict[int, int], capacity: int) -> Iterator[dict]:
     """One row per filling and length, with the range of that length's pieces that it takes."""
     placed, sequences = dict.fromkeys(histogram, 0), 0
@@ -105,36 +102,3 @@ def _slots(histogram: dict[int, int], capacity: int) -> Iterator[dict]:
             placed[length] += uses * bins
             offset += uses * length
         sequences += bins
-
-
-class _Encoder:
-    """Turns texts into packed ids. If the tokenizer drops white space, each word is encoded only once."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
-        probe = b" It's  one\ttest,\n\n2 lines.\r\v\f("
-        self._by_word = self._encode_whole(probe) == b"".join(map(self._encode_whole, probe.split()))
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if not self._by_word:
-            return list(map(self._encode_whole, texts))
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        words = list(map(bytes.split, texts))
-        for unknown in batched(set(chain.from_iterable(words)).difference(self._known), _WORDS_PER_CALL):
-            self._learn(unknown)
-        return [b"".join(map(self._known.__getitem__, of_text)) for of_text in words]
-
-    def _encode_whole(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, _ID).tobytes()
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        decoded = b" ".join(words).decode(errors="replace").split(" ")
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, _ID).tobytes()
-        starts = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * _ID.itemsize).tolist()
-        self._known.update(zip(words, (ids[start:end] for start, end in zip(starts, starts[1:]))))
