@@ -30,6 +30,7 @@ SINGLE_PAGES = [
     ('<div><a href="/">Home</a> <a href="/b">Blog</a></div><div>See <a href="/">this</a> too.</div>', "See this too."),
     ("<p>same<p>same<p>cut off <a href='", "same\n\nsame\n\ncut off"),
     ("<p>a<script>never closed<p>no", "a"),
+    (f"&#{'0' * 5_000}65;&#{'9' * 5_000};", "A\ufffd"),
     ("<div>" * 30_000 + "deep", "deep"),
     ("<p>long " * 60_000, "\n\n".join(["long"] * 60_000)),
 ]

@@ -19,6 +19,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
+# Python refuses to parse numbers of thousands of digits; eight already lie beyond all code points.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCK_TAGS = _HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure
@@ -105,7 +108,7 @@ class _Parser:
         self._in_link, self._link_length = False, 0
 
     def add_text(self, text: str) -> None:
-        self._texts.append(html.unescape(text))
+        self._texts.append(html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)))
         if self._in_link:
             self._link_length += len(self._texts[-1].strip())
 
