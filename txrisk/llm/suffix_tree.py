@@ -28,6 +28,7 @@ from xxhash import xxh3_64_intdigest
 
 from txrisk.llm.batches import list_array, map_texts, struct_array, text_blocks
 from txrisk.llm.columns import text_of
+from txrisk.operators.joins import SaltedJoin
 from txrisk.sources.scratch import materialize, materialize_result
 
 _ROOT = 0
@@ -141,8 +142,10 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         fields = "n_tokens long, weight double, correction double, mean_depth double, rare array<long>"
         walked = docs.select("doc_id", map_texts(F.make_valid_utf8(text_of()), walk, fields).alias("walk"))
         rows = materialize(walked.select("doc_id", "walk.*", F.monotonically_increasing_id().alias("row")))
-        rare = rows.select("row", F.explode("rare").alias("word")).join(weights.drop("count"), "word")
-        found = rare.groupBy("row").agg(F.count("*").alias("n_found"), F.sum("weight").alias("found_weight"))
+        # A word that was rare in training may still flood the texts being scored.
+        rare = rows.select("row", F.explode("rare").alias("word"))
+        known = SaltedJoin(rare, ["word"], "row").join(rare, weights.drop("count"), "inner")
+        found = known.groupBy("row").agg(F.count("*").alias("n_found"), F.sum("weight").alias("found_weight"))
         normaliser = F.col("n_tokens") * math.log10(tree.tokens + tree.distinct_tokens + 1)
         base_score = F.col("weight") + F.coalesce("found_weight", F.lit(0.0)) - normaliser
         sums = rows.withColumn("n_rare", F.size("rare")).drop("rare")
