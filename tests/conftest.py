@@ -77,7 +77,7 @@ def traffic(spark, tmp_path_factory):
             context.listenerBus().waitUntilEmpty()
             context.removeSparkListener(log)
             log.stop()
-        for line in (folder / "log").read_text().splitlines():
+        for line in (folder / "log").read_bytes().splitlines():
             if metrics := json.loads(line).get("Task Metrics"):
                 counted["read"] += metrics["Input Metrics"]["Records Read"]
                 counted["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
