@@ -59,7 +59,9 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words:
         "text": F.when(removed.isNull(), F.col("text")).otherwise(_without_lines(text_of(), removed)),
         "removed_lines": F.coalesce(removed, F.array().cast("array<int>")),
     }
-    return docs.join(repeats, document_key() == F.col(owner), "left").withColumns(edits).drop(owner, numbers)
+    # The lists grow with the corpus and compress too well for their file size to justify a broadcast.
+    joined = docs.join(repeats.hint("shuffle_hash"), document_key() == F.col(owner), "left")
+    return joined.withColumns(edits).drop(owner, numbers)
 
 
 def _repeated_lines(docs: DataFrame, size: _RunSize) -> DataFrame:
