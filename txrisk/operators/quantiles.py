@@ -13,7 +13,6 @@ from txrisk.functions.numbers import or_zero
 from txrisk.operators.groups import Groups, Running
 from txrisk.operators.joins import salted_join
 from txrisk.operators.skew import stage_if_large
-from txrisk.sources.scratch import materialize
 
 # An approximate percentile is off by at most one in this many rows.
 _ACCURACY = 10_000
@@ -34,7 +33,7 @@ def counts_around(rows: DataFrame, value: str, shares: Sequence[float], by: Sequ
     ends = [max(min(shares) - 2 / _ACCURACY, 0.0), min(max(shares) + 2 / _ACCURACY, 1.0)]
     brackets = rows.groupBy(*by).agg(F.percentile_approx(value, ends, _ACCURACY).alias("bracket"))
     number, low, high = F.col(value), F.col("bracket")[0], F.col("bracket")[1]
-    bracketed = salted_join(rows.where(number.isNotNull()), materialize(brackets), by, value)
+    bracketed = salted_join(rows.where(number.isNotNull()), stage_if_large(brackets), by, value)
     groups = bracketed.groupBy(*by, (number < low).alias("is_below"), F.when(number.between(low, high), number))
     counted = groups.agg(F.min(number).alias("least"), F.max(number).alias("most"), F.count("*").alias("frequency"))
     nearest = F.when(F.col("is_below"), F.col("most")).otherwise(F.col("least"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.text import header_column
 from txrisk.operators.joins import SaltedJoin
-from txrisk.operators.skew import hot_group_rows
+from txrisk.operators.skew import hot_group_rows, stage_if_large
 from txrisk.sources.scratch import materialize
 
 DRAW = "_draw"
@@ -39,7 +39,7 @@ def draw_share(rows: DataFrame, share: Column, seed: int) -> DataFrame:
     ranges = repeated.withColumn("first", F.explode(F.sequence(F.lit(2), "count", F.lit(_COPIES_PER_ROW))))
     numbers = F.sequence("first", F.least(F.col("first") + _COPIES_PER_ROW - 1, "count"))
     copies = ranges.repartition("_content", "first").withColumn("copy", F.explode(numbers))
-    further = materialize(lucky(copies, F.col("copy")).select("_content", DRAW))
+    further = stage_if_large(lucky(copies, F.col("copy")).select("_content", DRAW))
 
     wanted = further.select("_content").distinct()
     fetched = SaltedJoin(keyed, ["_content"], "_content").join(keyed, wanted, "left_semi")
