@@ -4,7 +4,14 @@ import numpy as np
 import pytest
 
 from tests.frames import frame, rows
-from tests.llm.corpus import UNUSABLE_VECTORS, VECTORS, smallest_reachable, stored_column, vectors, with_clashing_columns
+from tests.llm.corpus import (
+    UNUSABLE_VECTORS,
+    VECTORS,
+    smallest_reachable,
+    stored_column,
+    vectors,
+    with_clashing_columns,
+)
 from txrisk.llm import queries
 from txrisk.llm.nn_descent import DescentSettings, embedding_duplicates
 
@@ -30,22 +37,34 @@ def test_pairs_copies_chains_and_dense_groups_are_found_whole(spark):
                 np.repeat(singles[:3], 40, axis=0),
                 np.cos(angles) * np.eye(32)[0] + np.sin(angles) * np.eye(32)[1],
                 singles[200] + 0.05 * chance.normal(size=(700, 32)),
+                singles[200] + 0.45 * chance.normal(size=(30, 32)),
                 singles[201] + 0.33 * chance.normal(size=(200, 32)),
             ]
         )
     )
-    result = embedding_duplicates(vectors(spark, matrix), settings=DescentSettings(tile_nodes=200))
+    result = embedding_duplicates(vectors(spark, matrix), settings=DescentSettings(tile_nodes=100))
     assert rows(result, *RESULT) == brute_force(matrix)
     assert result.first().audited_recall == 1
 
 
+def test_near_copies_that_are_a_third_of_all_rows_are_not_expanded_into_pairs(spark, traffic):
+    matrix = np.random.default_rng(3).normal(size=(9_000, 32))
+    matrix[::3] = matrix[0] + 0.1 * matrix[::3]
+    with traffic() as counted:
+        result = embedding_duplicates(vectors(spark, matrix), settings=DescentSettings(projections=2))
+    outcomes = rows(result.groupBy("n_links", "kept").count())
+    assert outcomes == [(0, True, 6_000), (2_999, False, 2_999), (2_999, True, 1)]
+    assert counted["shuffled"] < 3_000**2 / 4
+
+
 def test_descent_finds_links_that_seeding_misses_and_the_audit_tells(spark):
     chance = np.random.default_rng(2)
     matrix = chance.normal(size=(3_000, 7))
     total = sum(links for _, links, _, _ in brute_force(matrix))
 
     def search(passes):
-        result = embedding_duplicates(vectors(spark, matrix), settings=DescentSettings(projections=1, max_passes=passes))
+        settings = DescentSettings(projections=1, max_passes=passes)
+        result = embedding_duplicates(vectors(spark, matrix), settings=settings)
         return result.groupBy().sum("n_links").first()[0] / total, result.first().audited_recall
 
     with pytest.warns(UserWarning, match="audit"):

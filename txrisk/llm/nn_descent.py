@@ -1,20 +1,24 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, WWW 2011).
 
-Exact copies are folded into one node. Each node keeps a list of the nearest nodes found so far, and
-every pass joins it with the neighbours of its neighbours. Lists are seeded, and refreshed in each
-pass, with the nodes that stand close by when all are sorted by the signs of random projections.
+Each node keeps a list of the nearest nodes found so far, and every pass joins it with the neighbours
+of its neighbours. Lists are seeded, and refreshed in each pass, with the nodes that stand close by
+when all are sorted by the signs of random projections.
 
 A list is saturated when as many of its neighbours reach the threshold as it has room for. It is
 then enlarged to take every further link, since lists are rows of a table and have no size limit.
 The saturated nodes of a dense group pool their lists under one leader, so that their neighbours
-meet once and not once per node. Large pools are compared tile by tile.
+meet once and not once per node.
+
+Large groups of copies are never expanded into pairs. Exact copies are one node. Near copies within
+half the threshold's angle of a common centre form a ball: by the triangle inequality they all link,
+so their links are counted, and the search looks only for those that leave the ball.
 
 Passes go on until an audit, which holds a sample of the nodes against all, shows the wanted recall.
 """
 
+import math
 import warnings
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,16 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.llm.batches import run_bounds, whole_groups
+from txrisk.llm.node_meetings import PROPOSALS, Meetings
 from txrisk.llm.salting import look_up, with_group_totals
 from txrisk.llm.vectors import (
-    ROUNDING,
     as_matrix,
     count_and_width,
     draw,
     inner_products,
     one_vector_per_id,
-    rescaled,
+    unit_rows,
     vector_digest,
 )
 from txrisk.operators.components import connected_components
@@ -39,17 +42,14 @@ from txrisk.sources.scratch import Iteration, materialize, materialize_result, s
 
 THRESHOLD = 0.9
 
-_SEED_BLOCK = 128
-_AUDIT_BLOCK = 1_024
-_CODE_BITS = 64
 _NO_FLOOR = -2.0
+_BALL_ORDERS = 3
+_BALL_MARGIN = 1e-9
+_BALLS = "id long, root long, ball long, ball_copies long"
 
 # The search has settled when a pass gives their first link to no more than this share of linked nodes.
 _SETTLED_GROWTH = 0.01
 
-# `copies` is the number of vectors that the `other` node stands for.
-_GRAPH = "id long, other long, copies long, cosine double"
-
 
 @dataclass(frozen=True)
 class DescentSettings:
@@ -58,6 +58,7 @@ class DescentSettings:
     list_size: int = 8
     projections: int = 6
     tile_nodes: int = 512
+    min_ball_nodes: int = 32
     audit_nodes: int = 2_000
     target_recall: float = 0.995
     max_passes: int = 10
@@ -83,14 +84,17 @@ def embedding_duplicates(
         vectors = materialize(one_vector_per_id(embeddings).withColumn("digest", vector_digest()))
         figures = F.min("id").alias("id"), F.first("vector").alias("vector"), F.count("*").alias("copies")
         nodes = materialize(vectors.dropna().groupBy("digest").agg(*figures))
-        links, recall = _Descent(nodes.drop("digest"), threshold, settings).run()
+        balls, links, recall = _Descent(nodes.drop("digest"), threshold, settings).run()
 
-        roots = connected_components(links.where("id < other").select("id", "other")).toDF("id", "root")
-        linked = links.groupBy("id").agg(F.sum("copies").alias("linked"))
-        n_links = F.col("copies") - 1 + F.coalesce("linked", F.lit(0))
+        edges = links.where("id < other").select("id", "other").union(balls.select("id", "root"))
+        described = (
+            nodes.join(links.groupBy("id").agg(F.sum("copies").alias("linked")), "id", "left")
+            .join(balls.select("id", "ball_copies"), "id", "left")
+            .join(connected_components(edges).toDF("id", "root"), "id", "left")
+        )
+        n_links = F.coalesce("ball_copies", "copies") - 1 + F.coalesce("linked", F.lit(0))
         outcome = F.struct(n_links.alias("n_links"), F.coalesce("root", "id").alias("root"))
-        outcomes = nodes.join(linked, "id", "left").join(roots, "id", "left").select("digest", outcome)
-        component = F.coalesce("outcome.root", "id")
+        outcomes, component = described.select("digest", outcome), F.coalesce("outcome.root", "id")
         return look_up(vectors.drop("vector"), F.col("digest"), outcomes, "outcome", "id").select(
             F.col("id").alias("vec_id"),
             F.coalesce("outcome.n_links", F.lit(0)).alias("n_links"),
@@ -108,163 +112,105 @@ class _Descent:
     def __init__(self, nodes: DataFrame, threshold: float, settings: DescentSettings):
         self._nodes, self._threshold, self._settings = nodes, threshold, settings
         self._count, width = count_and_width(nodes)
-        self._width, self._as_block = width, partial(_Block, width=width, threshold=threshold)
+        self._meetings = Meetings(width, threshold, settings.list_size)
         self._is_link = F.col("cosine") >= threshold
         self._random = np.random.default_rng(settings.seed)
 
-    def run(self) -> tuple[DataFrame, float]:
-        """The links, in both directions, and their audited recall."""
+    def run(self) -> tuple[DataFrame, DataFrame, float]:
+        """The members of balls, all other links in both directions, and the audited recall of those."""
         spark, settings = self._nodes.sparkSession, self._settings
         if self._count < 2:
-            return small_table(spark, [], _GRAPH), 1.0
-        graphs, summaries, truth = Iteration(spark), Iteration(spark), self._true_degrees()
-        unlisted = self._nodes.withColumn("floor", F.lit(_NO_FLOOR))
-        graph = graphs.advance(lambda: self._merged(self._seeds(unlisted, 2 * settings.projections)))
-        lists = summaries.advance(partial(self._summary, graph))
-        recall, linked = self._audit(lists, truth)
+            return small_table(spark, [], _BALLS), small_table(spark, [], PROPOSALS), 1.0
+        balls = materialize_result(spark, self._balls)
+        nodes = materialize(self._nodes.join(balls.select("id", "ball"), "id", "left"))
+        truth = materialize(self._meetings.true_degrees(nodes, draw(nodes, settings.audit_nodes)))
+
+        graphs, summaries = Iteration(spark), Iteration(spark)
+        graph = graphs.advance(partial(self._seeded, nodes))
+        lists = summaries.advance(partial(self._summary, nodes, graph))
+        recall, linked = _audit(lists, truth)
         for _ in range(settings.max_passes):
-            graph = graphs.advance(partial(self._refined, graph, lists))
-            lists = summaries.advance(partial(self._summary, graph))
-            linked_before, (recall, linked) = linked, self._audit(lists, truth)
+            graph = graphs.advance(partial(self._refined, nodes, graph, lists))
+            lists = summaries.advance(partial(self._summary, nodes, graph))
+            linked_before, (recall, linked) = linked, _audit(lists, truth)
             if recall >= settings.target_recall and linked - linked_before <= _SETTLED_GROWTH * linked:
                 break
         if recall < settings.target_recall:
             warnings.warn(f"the audit found only {recall:.1%} of the links; allow more passes", stacklevel=2)
-        return graph.where(self._is_link), recall
-
-    def _refined(self, graph: DataFrame, lists: DataFrame) -> DataFrame:
-        nodes = materialize(self._nodes.join(lists.select("id", "floor"), "id", "left").fillna(_NO_FLOOR, "floor"))
-        joined = self._local_joins(self._neighbourhoods(graph, lists), nodes)
-        return self._merged(graph.union(joined).union(self._seeds(nodes, self._settings.projections)))
+        return balls, graph.where(self._is_link), recall
+
+    def _balls(self) -> DataFrame:
+        """Group nodes by their few closest neighbours, and keep of each large group those near its centre."""
+        width, half_angle_cosine = self._meetings.width, math.sqrt((1 + self._threshold) / 2)
+
+        def is_near(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+            cosines = inner_products(*(unit_rows(as_matrix(side, width)) for side in (vectors, centres)))
+            return pa.array(cosines >= half_angle_cosine + _BALL_MARGIN)
+
+        unsorted = {"floor": F.lit(half_angle_cosine**2), "ball": F.lit(None).cast("long")}
+        nearest_only = replace(self._meetings, threshold=math.inf)
+        close = nearest_only.in_sort_orders(self._nodes.withColumns(unsorted), _BALL_ORDERS, self._random)
+        groups = connected_components(close.select("id", "other")).toDF("id", "root")
+        members = materialize(groups.union(groups.select("root", "root").distinct()).join(self._nodes, "id"))
+
+        axes = members.select("root", F.posexplode("vector")).groupBy("root", "pos")
+        means = axes.agg(F.avg("col").alias("mean"), F.count("*").alias("size"))
+        means = means.where(F.col("size") >= self._settings.min_ball_nodes)
+        centre = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre")
+        placed = look_up(members, F.col("root"), materialize(means.groupBy("root").agg(centre)), "centre", "id")
+        inside = placed.where(F.arrow_udf(is_near, "boolean")("vector", F.coalesce("centre", "vector"))).dropna()
+        balls = materialize(inside.select("id", "root", "copies", F.xxhash64("root").alias("ball")))
+        return with_group_totals(balls, "ball", "id", {"ball_copies": (F.sum, "copies")}).drop("copies")
+
+    def _seeded(self, nodes: DataFrame) -> DataFrame:
+        unlisted = nodes.withColumn("floor", F.lit(_NO_FLOOR))
+        return self._merged(self._meetings.in_sort_orders(unlisted, 2 * self._settings.projections, self._random))
+
+    def _refined(self, nodes: DataFrame, graph: DataFrame, lists: DataFrame) -> DataFrame:
+        listed = materialize(nodes.join(lists.select("id", "floor"), "id"))
+        joined = self._meetings.in_pools(listed, self._pools(graph, lists), self._settings.tile_nodes)
+        fresh = self._meetings.in_sort_orders(listed, self._settings.projections, self._random)
+        return self._merged(graph.union(joined).union(fresh))
 
     def _merged(self, proposals: DataFrame) -> DataFrame:
         """The lists: every link, and the nearest few of the other neighbours."""
-        edges = proposals.groupBy("id", "other", "copies").agg(F.max("cosine").alias("cosine"))
+        edges = proposals.groupBy("id", "other", "copies", "ball").agg(F.max("cosine").alias("cosine"))
         return edges.where(self._is_link).union(self._nearest(edges.where(~self._is_link)))
 
     def _nearest(self, edges: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("cosine"), "other"))
         return edges.withColumn("place", place).where(F.col("place") <= self._settings.list_size).drop("place")
 
-    def _summary(self, graph: DataFrame) -> DataFrame:
-        """For each list its `degree` in links, the `floor` a newcomer must beat, and the `pivot` it joins under.
+    def _summary(self, nodes: DataFrame, graph: DataFrame) -> DataFrame:
+        """For each node's list its `degree` in links, the `floor` a newcomer must beat, and its `pool`.
 
-        Leaders are drawn anew each time, so that the pools of a loose group overlap differently.
+        A ball is one pool, which saturated lists that reach into it join. Other leaders are drawn
+        anew each time, so that the pools of a loose group overlap differently.
         """
         size, salt = self._settings.list_size, F.lit(int(self._random.integers(1 << 31)))
-        degree, own = F.count_if(self._is_link), F.xxhash64(salt, "id")
-        floor = F.when(F.count_if(~self._is_link) >= size, F.min("cosine")).otherwise(_NO_FLOOR)
-        leader = F.least(own, F.min(F.when(self._is_link, F.xxhash64(salt, "other"))))
-        pivot = F.when(degree >= size, leader).otherwise(own)
-        return graph.groupBy("id").agg(degree.alias("degree"), floor.alias("floor"), pivot.alias("pivot"))
-
-    def _neighbourhoods(self, graph: DataFrame, lists: DataFrame) -> DataFrame:
-        """Under each `pivot`, its nodes with their neighbours and their nearest reverse neighbours."""
-        reverse = graph.where(~self._is_link).select(F.col("other").alias("id"), F.col("id").alias("other"), "cosine")
+        lists = graph.groupBy("id").agg(
+            F.count_if(self._is_link).alias("degree"),
+            F.when(F.count_if(~self._is_link) >= size, F.min("cosine")).alias("floor"),
+            F.mode(F.when(self._is_link, F.col("ball")), deterministic=True).alias("reached"),
+            F.min(F.when(self._is_link, F.xxhash64(salt, "other"))).alias("leader"),
+        )
+        own = F.xxhash64(salt, "id")
+        if_saturated = F.when(F.col("degree") >= size, F.coalesce("reached", F.least(own, "leader")))
+        joined = nodes.join(lists, "id", "left").fillna({"degree": 0, "floor": _NO_FLOOR})
+        return joined.select("id", "ball", "degree", "floor", F.coalesce("ball", if_saturated, own).alias("pool"))
+
+    def _pools(self, graph: DataFrame, lists: DataFrame) -> DataFrame:
+        """In each `pool`, its nodes with their neighbours and their nearest reverse neighbours."""
+        reverse = graph.where(~self._is_link).select("other", "id", "cosine").toDF("id", "other", "cosine")
         around = graph.select("id", "other").union(self._nearest(reverse).drop("cosine"))
-        members = around.join(lists, "id").select("pivot", "other")
-        return materialize(lists.select("pivot", "id").union(members).distinct())
-
-    def _local_joins(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Let the members of each neighbourhood meet. A tile is one part of it, or two different parts."""
-        as_block, size = self._as_block, self._settings.list_size
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in whole_groups(batches, "tile"):
-                is_second = batch["is_second"].to_numpy(zero_copy_only=False)
-                meetings = []
-                for start, end in run_bounds(batch["tile"].to_numpy()):
-                    middle = end - np.count_nonzero(is_second[start:end])
-                    first, second = slice(start, middle), slice(middle, end)
-                    meetings += [(first, second), (second, first)] if middle < end else [(first, first)]
-                yield from as_block(batch).proposals(meetings, size)
-
-        sized = with_group_totals(members, "pivot", "id", {"size": (F.sum, F.lit(1))})
-        parts = F.ceil(F.col("size") / self._settings.tile_nodes)
-        own, met = F.pmod(F.xxhash64("id", "pivot"), parts), F.col("met")
-        tile = F.xxhash64("pivot", F.least(own, met), F.greatest(own, met))
-        tiles = sized.withColumn("met", F.explode(F.sequence(F.lit(0), parts - 1)))
-        tiles = tiles.select("id", tile.alias("tile"), (own > met).alias("is_second")).join(nodes, "id")
-        return tiles.repartition("tile").sortWithinPartitions("tile", "is_second").mapInArrow(compare, _GRAPH)
-
-    def _seeds(self, nodes: DataFrame, orders: int) -> DataFrame:
-        """Let each block of nodes meet the blocks beside it, in several sort orders. Ranges have no skew."""
-        as_block, width, size = self._as_block, self._width, self._settings.list_size
-        planes = self._random.standard_normal((width, orders * _CODE_BITS))
-
-        def sign_codes(vectors: pa.Array) -> pa.Array:
-            codes = np.packbits(rescaled(as_matrix(vectors, width)) @ planes > 0).view(">i8").astype(np.int64)
-            return pa.FixedSizeListArray.from_arrays(codes, orders).cast(pa.list_(pa.int64()))
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                starts = range(0, len(batch), _SEED_BLOCK)
-                beside = [slice(max(at - _SEED_BLOCK, 0), at + 2 * _SEED_BLOCK) for at in starts]
-                meetings = list(zip((slice(at, at + _SEED_BLOCK) for at in starts), beside))
-                yield from as_block(batch).proposals(meetings, (size + 1) // 2)
-
-        coded = materialize(nodes.withColumn("codes", F.arrow_udf(sign_codes, "array<long>")("vector")))
-        listed = coded.select(*nodes.columns, F.posexplode("codes").alias("order", "code"))
-        keys = ["order", "code", F.xxhash64("id", "order", "code")]
-        tasks = min(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), self._count * orders // 4096 + 1)
-        return listed.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys).mapInArrow(compare, _GRAPH)
-
-    def _true_degrees(self) -> DataFrame:
-        """By brute force, the `true_degree` of those sampled nodes that have a link."""
-        as_block, threshold = self._as_block, self._threshold
-        sample = draw(self._nodes, self._settings.audit_nodes)
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            audited, degrees = as_block(sample), np.zeros(len(sample), np.int64)
-            for batch in batches:
-                for block in (as_block(batch[at : at + _AUDIT_BLOCK]) for at in range(0, len(batch), _AUDIT_BLOCK)):
-                    degrees += (audited.cosines(slice(None), block, slice(None)) >= threshold).sum(axis=1)
-            yield pa.record_batch({"id": sample["id"], "degree": degrees}).filter(degrees > 0)
-
-        partial_degrees = self._nodes.mapInArrow(count, "id long, degree long")
-        return materialize(partial_degrees.groupBy("id").agg(F.sum("degree").alias("true_degree")))
-
-    def _audit(self, lists: DataFrame, truth: DataFrame) -> tuple[float, int]:
-        """The recall, averaged by node so that no large group hides missed pairs; and how many nodes have links."""
-        compared = lists.join(F.broadcast(truth), "id", "left")
-        found, linked = compared.agg(F.sum(F.col("degree") / F.col("true_degree")), F.count_if(F.col("degree") > 0)).first()
-        return (found or 0.0) / audited if (audited := truth.count()) else 1.0, linked
-
-
-class _Block:
-    """A batch of nodes, ready to be compared."""
-
-    def __init__(self, batch: pa.RecordBatch, width: int, threshold: float):
-        self._batch, self._threshold = batch, threshold
-        self._ids = batch["id"].to_numpy()
-        self._vectors = rescaled(as_matrix(batch["vector"], width))
-        self._lengths = np.sqrt(inner_products(self._vectors, self._vectors))
-        self._units = self._vectors / self._lengths[:, None]
-
-    def cosines(self, rows: slice, other: "_Block", columns: slice) -> np.ndarray:
-        """Some of these nodes against some of the other block's. A node is at minus infinity from itself."""
-        cosines = self._units[rows] @ other._units[columns].T
-        row, column = np.nonzero(np.abs(cosines - self._threshold) < ROUNDING)
-        if len(row):
-            products = inner_products(self._vectors[rows][row], other._vectors[columns][column])
-            cosines[row, column] = products / (self._lengths[rows][row] * other._lengths[columns][column])
-        cosines[self._ids[rows, None] == other._ids[columns]] = -np.inf
-        return cosines
-
-    def proposals(self, meetings: list[tuple[slice, slice]], nearest: int) -> Iterator[pa.RecordBatch]:
-        """For the first nodes of each meeting: all links to the second, and the nearest few that beat their floor."""
-        floors, copies = self._batch["floor"].to_numpy() + ROUNDING, self._batch["copies"].to_numpy()
-        pending, size = [], 0
-        for number, (rows, columns) in enumerate(meetings, 1):
-            cosines = self.cosines(rows, self, columns)
-            wanted = cosines > floors[rows, None]
-            if cosines.shape[1] > nearest:
-                np.put_along_axis(wanted, np.argpartition(cosines, -nearest)[:, :-nearest], False, axis=1)
-            row, column = np.nonzero(wanted | (cosines >= self._threshold))
-            pending.append((row + rows.start, column + columns.start, cosines[row, column]))
-            size += len(row)
-            if size >= len(self._batch) or number == len(meetings):
-                row, column, found = map(np.concatenate, zip(*pending))
-                ends = {"id": self._ids[row], "other": self._ids[column]}
-                yield pa.record_batch({**ends, "copies": copies[column], "cosine": found})
-                pending, size = [], 0
+        members = lists.select("pool", "id").union(around.join(lists, "id").select("pool", "other")).distinct()
+        is_core = F.col("ball").eqNullSafe(F.col("pool")).alias("core")
+        return materialize(members.join(lists.select("id", "ball"), "id").select("pool", "id", is_core))
+
+
+def _audit(lists: DataFrame, truth: DataFrame) -> tuple[float, int]:
+    """The recall, averaged by node so that no large group hides missed pairs; and how many nodes have links."""
+    degree, audited = F.col("degree"), truth.count()
+    compared = lists.join(F.broadcast(truth), "id", "left")
+    found, linked = compared.agg(F.sum(degree / F.col("true_degree")), F.count_if(degree > 0)).first()
+    return found / audited if audited else 1.0, linked
