@@ -130,4 +130,4 @@ def test_a_large_amount_leaves_no_trace_in_later_windows(spark):
     schema = f"transaction_hash string, {SENDER} string, block_timestamp timestamp, value_eth double"
     amounts = {0: 1e40, 1: 9.87654321e8, 2: 1e-9, 86_401: 2e-9}
     sent = frame(spark, schema, *((str(time), "a", at(time), eth) for time, eth in amounts.items()))
-    assert rows(history.sender_velocity(sent))[-1] == ("86401", "a", 1, 2, 3e-9)
+    assert rows(history.sender_velocity(sent))[-1] == ("86401", "a", 1, 2, 1e-9 + 2e-9)
