@@ -13,13 +13,17 @@ BLOCK_BYTES = 2 << 20
 
 
 def block_bounds(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of whole texts of about `block_bytes` each."""
-    return run_bounds(np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // block_bytes)
+    """Ranges of whole texts of about `block_bytes` each. What Arrow needed for one is freed before the next."""
+    for bounds in run_bounds(np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // block_bytes):
+        yield bounds
+        pa.default_memory_pool().release_unused()
 
 
 def text_blocks(arrays: Iterable[pa.Array], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """The same texts in blocks of about `block_bytes`."""
-    return (texts[start:end] for texts in arrays for start, end in block_bounds(texts, block_bytes))
+    for texts in arrays:
+        for start, end in block_bounds(texts, block_bytes):
+            yield texts[start:end]
 
 
 def map_texts(

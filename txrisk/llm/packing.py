@@ -26,7 +26,7 @@ from txrisk.sources.scratch import materialize, small_table
 CAPACITY = 2048
 
 _ID = np.dtype("<u4")
-_BLOCK_BYTES = 6 << 20
+_BLOCK_BYTES = 4 << 20
 _SLOTS = "length long, first_index long, end_index long, uses long, first_sequence long, offset long"
 
 

@@ -32,6 +32,8 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 # A term is a candidate if it is this many times more common in toxic documents than in the others.
 _MIN_LIFT = 4.0
 
+_COUNTING_BLOCK_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -124,7 +126,7 @@ def _telling_terms(sample: DataFrame, sizes: dict[int, int], limit: int) -> list
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in block_bounds(batch["text"]):
+            for start, end in block_bounds(batch["text"], _COUNTING_BLOCK_BYTES):
                 terms, documents, columns, _ = _term_counts(batch["text"][start:end])
                 is_toxic = (batch["grade"][start:end].to_numpy() > lowest)[documents]
                 toxic, harmless = (np.bincount(columns[side], minlength=len(terms)) for side in (is_toxic, ~is_toxic))

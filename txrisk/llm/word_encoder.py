@@ -1,65 +1,79 @@
 """Encoding with a `tokenizers` model at the cost of the distinct words rather than of all words."""
 
-import re
-import string
 from array import array
+from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
-_REMEMBERED_WORDS = 800_000
+_REMEMBERED_STRINGS = 1_000_000
 
 # No normal form composes these letters with one another, so a word of them is normalised letter by letter.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(string.punctuation)}]*)")
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<punctuation>[[:punct:]]*)$"
 
 _PROBE = f" It's  One\ttest,\n\n2 Éclairs for dessert?!\r\v\f( {_LETTERS}."
 
 
-class WordEncoder(dict):
-    """Turns texts into their ids as unsigned 32-bit integers, and remembers those of each word.
+class WordEncoder:
+    """Turns texts into their ids as unsigned 32-bit integers, encoding each distinct word once.
 
-    That suits tokenizers which drop white space and cut between letters and punctuation. A probe
-    tells whether this one does; any other gets whole texts.
+    Words of Latin letters go straight to the tokenizer's model, in a third of the time its whole
+    pipeline takes. That suits tokenizers which drop white space and cut between letters and
+    punctuation. A probe tells whether this one does; any other gets whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
-        self._by_spelling: dict[str, bytes] = {}
-        self._by_word = self._encode_whole(_PROBE) == b"".join(self[word] for word in _PROBE.split())
+        self._encode_whole = partial(_through_pipeline, tokenizer)
+        self._spelling = {ord(letter): _as_the_model_sees(tokenizer, letter) for letter in _LETTERS}
+        self._spellings, self._others = _Memo(partial(_through_model, tokenizer.model)), _Memo(self._encode_whole)
+        self._goes_by_word = self._encode_by_word(pa.array([_PROBE])) == [self._encode_whole(_PROBE)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self._by_word:
-            return list(map(self._encode_whole, texts.to_pylist()))
-        if len(self) > _REMEMBERED_WORDS:
-            self.clear()
-            self._by_spelling.clear()
+        return self._encode_by_word(texts) if self._goes_by_word else list(map(self._encode_whole, texts.to_pylist()))
+
+    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
         words = pc.ascii_split_whitespace(texts)
         numbered = words.flatten().dictionary_encode()
-        ids = pa.array(map(self.__getitem__, numbered.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
+        letters, punctuation = pc.extract_regex(numbered.dictionary, _PLAIN_WORD).flatten()
+        spelled = " ".join(letters.fill_null("").to_numpy(zero_copy_only=False)).translate(self._spelling)
+        ids = pc.binary_join_element_wise(
+            self._spellings.get(pc.split_pattern([spelled], " ").flatten()),
+            self._others.get(pc.coalesce(punctuation, numbered.dictionary)),
+            b"",
+        )
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(numbered.indices)), b"").to_pylist()
 
-    def __missing__(self, word: str) -> bytes:
-        """Plain words go straight to the model; the full pipeline takes three times as long."""
-        if plain := _PLAIN_WORD.fullmatch(word):
-            spelled = plain[1].translate(self._spelling)
-            if spelled not in self._by_spelling:
-                self._by_spelling[spelled] = array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
-            ids = self._by_spelling[spelled] + self[plain[2]]
-        else:
-            ids = self._encode_whole(word)
-        self[word] = ids
-        return ids
-
-    def _encode_whole(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _as_the_model_sees(self, letter: str) -> str:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        normalized = letter if normalizer is None else normalizer.normalize_str(letter)
-        return normalized if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(normalized))
+
+class _Memo:
+    """A function from strings to bytes with its results, in Arrow arrays a fifth the size of a dictionary."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        self._function = function
+        self._strings, self._results = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def get(self, strings: pa.Array) -> pa.Array:
+        known = min(len(self._strings), _REMEMBERED_STRINGS)
+        numbered = pa.concat_arrays([self._strings[:known], strings]).dictionary_encode()
+        fresh = pa.array(map(self._function, numbered.dictionary[known:].to_numpy(zero_copy_only=False)), pa.binary())
+        self._strings, self._results = numbered.dictionary, pa.concat_arrays([self._results[:known], fresh])
+        return self._results.take(numbered.indices[known:])
+
+
+def _through_pipeline(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _through_model(model: Model, spelling: str) -> bytes:
+    return array("I", [token.id for token in model.tokenize(spelling)]).tobytes()
+
+
+def _as_the_model_sees(tokenizer: Tokenizer, letter: str) -> str:
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    normalized = letter if normalizer is None else normalizer.normalize_str(letter)
+    return normalized if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(normalized))
