@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _MAX_STEPS = 2_000
-_TOLERANCE = 1e-7
+_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -24,6 +24,11 @@ class SparseRows:
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
 
+    def only(self, wanted: np.ndarray) -> "SparseRows":
+        """The matrix with zeros in all columns that are not `wanted`."""
+        kept = wanted[self.columns]
+        return SparseRows(self.rows[kept], self.columns[kept], self.values[kept], self.shape)
+
     def transposed_times(self, factors: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * factors[self.rows], self.shape[1])
 

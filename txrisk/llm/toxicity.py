@@ -63,8 +63,8 @@ def train_toxicity(
     a null or without a document are ignored. An id or a text that occurs repeatedly counts once, with
     its highest grade. With one grade only, the model always predicts it; with none, it predicts 0.
 
-    The grades 0 and 1 alone are a mere flag, which says nothing of severity. A first fit then ranks
-    the flagged documents by how much toxic wording they hold, and the upper half becomes grade 2.
+    The grades 0 and 1 alone are a mere flag, which says nothing of severity. A first fit then finds
+    the toxic wording, and the half of the flagged documents that hold most of it becomes grade 2.
     """
     with scratch_scope(docs.sparkSession):
         sample = materialize(_labelled_sample(docs, grades, documents_per_grade))
@@ -75,7 +75,8 @@ def train_toxicity(
         terms = _telling_terms(sample, sizes, max_terms)
         features, sample_grades = _collect_features(sample, terms)
     if seen.tolist() == [0, 1]:
-        scores = features.times(fit_cumulative_link(features, sample_grades, penalty)[0])
+        of_flag, _ = fit_cumulative_link(features, sample_grades, penalty)
+        features, scores = features.only(of_flag > 0), features.times(of_flag)
         sample_grades = sample_grades * (1 + (scores > np.median(scores[sample_grades == 1])))
     seen, levels = np.unique(sample_grades, return_inverse=True)
     weights, thresholds = fit_cumulative_link(features, levels, penalty)
