@@ -3,13 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.frames import rows
 from tests.samples import DAY, SALT, export_row, transaction, write_table
 from txrisk.ml.forest import IsolationForest
 from txrisk.operators import graph
-from txrisk.operators.features import build_features
+from txrisk.operators.features import build_features, sender_time_gap
 from txrisk.operators.sampling import sample_exactly
 from txrisk.operators.skew import HOT_ROWS_SETTING
-from txrisk.schema import EXPORT_FEED, FEATURES, LEDGER_FEED
+from txrisk.plans.feature_store import FeatureStore
+from txrisk.schema import EXPORT_FEED, FEATURES, GAP, LEDGER_FEED, TIME, TX_HASH
 from txrisk.sources.scratch import materialize
 from txrisk.streaming.feeds import folder_feed
 from txrisk.streaming.scoring import score_against_ledger
@@ -88,3 +90,26 @@ def test_a_very_late_row_reads_only_the_runs_of_its_own_date(spark, traffic, tmp
         with traffic() as counted:
             job.start(availableNow=True).awaitTermination()
     assert counted["read"] < 100
+
+
+def test_a_very_late_row_does_not_sort_its_senders_history_again(spark, traffic, tmp_path):
+    hourly = ledger(spark, "0", "id % 7").withColumn(TIME, F.timestamp_seconds(F.col(TX_HASH).cast("long") * 3_600))
+    is_held_back = F.col(TX_HASH).isin("5", "9000", str(ROWS - 1))
+    store = FeatureStore(spark, str(tmp_path))
+    store.start(hourly.where(~is_held_back), "ledger")
+    with traffic() as counted:
+        store.append(hourly.where(is_held_back), "late")
+    assert counted["shuffled"] < 200
+    assert rows(store.read().groupBy(GAP).count()) == [(0, 1), (3_600, ROWS - 1)]
+
+
+def test_late_rows_among_ties_and_idle_days_get_the_gaps_of_the_whole(spark, as_if_large, tmp_path):
+    number = F.col(TX_HASH).cast("long")
+    time = F.when(number % 50 > 0, F.timestamp_seconds(F.pmod(F.xxhash64(TX_HASH), F.lit(150)) * DAY / 3))
+    whole = ledger(spark, "if(id % 3 = 0, -1, id % 40)", "id % 7").where(number < 900).withColumn(TIME, time)
+    delivery = F.pmod(F.hash(TX_HASH), F.lit(10))
+    store = FeatureStore(spark, str(tmp_path))
+    store.start(whole.where(delivery > 1), "ledger")
+    for each in (0, 1):
+        store.append(whole.where(delivery == each), f"delivery{each}")
+    assert rows(store.read(), TX_HASH, GAP) == rows(sender_time_gap(whole), TX_HASH, GAP)
