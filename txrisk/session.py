@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     # Rows meet per-wallet tables without being sorted, if those are seen to be this small per task.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every sort and aggregate of a task clears a page of its own, by default of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
     # A micro-batch or a step of an iteration generates more classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building wide plans.
