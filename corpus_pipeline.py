@@ -17,8 +17,8 @@ from txrisk.sources.scratch import Iteration
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model fitted on the folder's labels rejects. Without toxic labels, everything stays."""
-    model = train_toxicity(docs, grades_from_flags(read(spark, sf_dir, "labels")))
+    """Drop what a model fitted on the folder's labelled documents rejects. Without toxic labels, all stay."""
+    model = train_toxicity(read(spark, sf_dir, "documents"), grades_from_flags(read(spark, sf_dir, "labels")))
     return score_toxicity(_set_aside(docs), model).where(~F.col("is_toxic")).select("original.*")
 
 
