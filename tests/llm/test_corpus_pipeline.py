@@ -54,6 +54,12 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, tmp_path):
     assert rows(packed.where("piece = 0"), "doc_id") == rows(docs.select("doc_id").distinct())
 
 
+def test_toxic_documents_go_from_a_batch_that_has_no_labels_of_its_own(spark, tmp_path):
+    batch = frame(spark, DOCS, (900, prose(900, 40)), (901, f"{prose(901, 40)} you grumple, grumple"))
+    kept = corpus_pipeline.drop_toxic(spark, batch, write_folder(spark, tmp_path, CLEAN + TOXIC))
+    assert rows(kept, "doc_id") == [(900,)]
+
+
 @pytest.mark.parametrize("records", [[], [(None, None)]])
 def test_a_corpus_without_text(spark, tmp_path, records):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, records)).count() == len(records)
