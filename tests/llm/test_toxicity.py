@@ -67,6 +67,14 @@ def test_labels_that_teach_nothing_give_the_mean_grade(spark, labels, severity):
     assert rows(scored, "severity") == [(pytest.approx(severity),)] * 4
 
 
+def test_an_id_with_thousands_of_texts_is_one_sample(spark):
+    flood = spark.range(3_000).select(F.lit(3).cast("long"), F.format_string("text %d", "id"))
+    docs = documents(spark, ["a", "b", "c"])
+    model = train_toxicity(docs.union(flood), frame(spark, GRADES, (0, 0), (1, 0), (2, 0), (3, 1)))
+    assert model.terms == []
+    assert rows(score_toxicity(docs, model), "severity") == [(pytest.approx(0.25),)] * 3
+
+
 def test_flags_give_three_grades_that_hold_on_held_out_documents(spark, medium_dir):
     docs, labels = (queries.read(spark, medium_dir, table) for table in ("documents", "labels"))
     held_out = F.col("doc_id") % 3 == 0

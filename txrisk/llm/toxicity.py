@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.errors import InvalidInputError
@@ -61,7 +61,8 @@ def train_toxicity(
 
     `grades` gives a `doc_id` one of up to `MAX_GRADES` integers as `grade`, 0 for harmless. Labels with
     a null or without a document are ignored. An id or a text that occurs repeatedly counts once, with
-    its highest grade. With one grade only, the model always predicts it; with none, it predicts 0.
+    its highest grade; of several texts under one id, the longest counts. With one grade only, the model
+    always predicts it; with none, it predicts 0.
 
     The grades 0 and 1 alone are a mere flag, which says nothing of severity. A first fit then finds
     the toxic wording, and the half of the flagged documents that hold most of it becomes grade 2.
@@ -118,7 +119,9 @@ def _labelled_sample(docs: DataFrame, grades: DataFrame, per_grade: int) -> Data
         pool = labels.where((F.col("grade") == grade) & (lot < with_margin(per_grade) / size))
         drawn = drawn.union(pool.orderBy(lot).limit(per_grade))
     texts = docs.select("doc_id", F.make_valid_utf8(text_of()).alias("text")).join(F.broadcast(drawn), "doc_id")
-    return texts.groupBy("text").agg(F.max("grade").alias("grade"))
+    # One id may hold any number of texts, so only one of them is taken. That keeps the sample's bound.
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc(F.length("text")), "text"))
+    return texts.withColumn("place", place).where("place = 1").groupBy("text").agg(F.max("grade").alias("grade"))
 
 
 def _telling_terms(sample: DataFrame, sizes: dict[int, int], limit: int) -> list[str]:
