@@ -75,6 +75,11 @@ def test_the_chains_follow_their_labels(spark):
     assert alternating > empty == 0 > repeating
 
 
+def test_copies_of_a_row_give_no_more_samples_than_the_row(spark):
+    once, often = (frame(spark, DOCS, *[(1, "some plain words")] * copies) for copies in (1, 500))
+    assert rows(labelled_strings(often)) == rows(labelled_strings(once))
+
+
 def test_masking_merges_overlaps_and_leaves_the_rest(spark, models):
     key = "0123456789abcdef01"
     texts = [None, "", "clean 😀", key, f'😀 token = "{key}"\ufeff é {key}\ufeff AKIA{"X" * 16}.']

@@ -87,10 +87,11 @@ def labelled_strings(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
 
     Ordinary ones join words in the usual naming styles. The words come from about `sample_documents`
     documents and from a list of code words. Random ones are digests in the usual encodings of keys.
+    A repeated row counts once, so that a flood of copies neither swells the sample nor decides the chains.
     """
     draw = F.xxhash64("doc_id", text_of())
     sampled = docs.where(F.pmod(draw, F.lit(max(docs.count(), 1))) < sample_documents)
-    texts = sampled.select(draw.alias("draw"), text_of().alias("text"))
+    texts = sampled.select(draw.alias("draw"), text_of().alias("text")).distinct()
     texts = texts.union(docs.sparkSession.range(_CODE_TEXTS).select("id", F.lit(_CODE_WORDS)))
 
     def samples(words: Column) -> Column:
