@@ -3,14 +3,17 @@
 import hashlib
 import random
 from importlib.resources import files
+from itertools import batched, pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tests.frames import column, frame, rows
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, prose, stored_column, with_clashing_columns
 from txrisk.llm import queries
+from txrisk.llm.memo import Memo
 from txrisk.llm.sentence_pieces import OffsetEncoder, decode_pieces, encode_pieces
 
 FRAGMENTS = [*"ab  \t\n\x00\x01Éﬁ①㈱ﷺ¨\u3000\u00a0\u200b▁😀𝒳", "e\u0301", "ｶﾞ", "\u1100\u1161\u11a8", "Ｔhe", "<ﬁx>"]
@@ -36,10 +39,11 @@ def character_map(name):
 
 def assert_encodes_like_the_library(model):
     library, encoder, chance = SentencePieceProcessor(model_proto=model), OffsetEncoder(model), random.Random(1)
-    for text in ["".join(chance.choices(FRAGMENTS, k=chance.randrange(12))) for _ in range(1_500)]:
-        expected = library.encode_as_offset_mapping(text.encode())
-        ids, bounds = (each.tolist() for each in encoder.encode(text.encode()))
-        assert (ids, list(zip(bounds, bounds[1:]))) == (expected["ids"], expected["offsets"]), repr(text)
+    texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(12))).encode() for _ in range(1_500)]
+    for block in [[], [b""], *batched(texts, 100), texts[:50], [b"a b ab a  b" + b" " * 40]]:
+        for text, (ids, bounds) in zip(block, encoder.encode(block), strict=True):
+            expected = library.encode_as_offset_mapping(text)
+            assert (ids.tolist(), list(pairwise(bounds.tolist()))) == (expected["ids"], expected["offsets"]), text
 
 
 # Overrides of the model's settings. The bytes switch on the removal of extra spaces, switch off the
@@ -59,6 +63,28 @@ def test_ids_and_byte_spans_equal_the_librarys(path, variant):
     assert_encodes_like_the_library(Path(path).read_bytes() + VARIANTS[variant])
 
 
+# A piece across two words, a piece with a line break, and the unigram model type.
+@pytest.mark.parametrize(
+    "change", [section(1, section(1, "▁a▁b".encode())), section(1, section(1, b"a\n")), section(2, b"\x18\x01")]
+)
+def test_a_model_whose_words_depend_on_each_other_gets_whole_texts(path, change):
+    model = Path(path).read_bytes()
+    assert OffsetEncoder(model).goes_by_word and not OffsetEncoder(model + change).goes_by_word
+    assert_encodes_like_the_library(model + change)
+
+
+def test_a_full_memo_still_answers_for_every_string():
+    asked = []
+
+    def as_bytes(strings):
+        asked.append(strings.to_pylist())
+        return strings.cast(pa.binary())
+
+    memo = Memo(as_bytes, limit=2)
+    assert [b"".join(memo.get(pa.array(list(word))).to_pylist()) for word in ("abca", "dcbc")] == [b"abca", b"dcbc"]
+    assert asked == [["a", "b", "c"], ["d", "c"]]
+
+
 def test_unknown_characters_keep_their_spans_in_a_model_without_byte_pieces():
     letters = b"".join(section(1, section(1, letter.encode())) for letter in "▁ab")
     assert_encodes_like_the_library(section(1, section(1, b"<unk>") + b"\x18\x02") + letters)
@@ -72,6 +98,11 @@ def test_odd_and_very_long_texts_are_covered_by_their_spans_and_decode(spark, pa
         assert b"".join(source[start:end] for start, end in zip(row.starts, row.ends, strict=True)) == source
 
 
+def test_decoding_in_the_same_pass_gives_the_same_rows(spark, path):
+    docs = documents(spark, ODD_TEXTS)
+    assert rows(encode_pieces(docs, path, decode=True)) == rows(decode_pieces(encode_pieces(docs, path), path))
+
+
 def test_ids_that_spell_nothing_decode_to_null(spark, path):
     lists = frame(spark, "ids array<long>", (None,), ([5, None],), ([-1],), ([32_000],), ([2**40],), ([],))
     assert column(decode_pieces(lists, path), "decoded") == [None] * 5 + [""]

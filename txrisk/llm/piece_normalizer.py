@@ -10,12 +10,12 @@ from collections.abc import Iterator
 import numpy as np
 
 _SPACE = ord(" ")
-_SPACE_MARK = "▁".encode()
+SPACE_MARK = "▁".encode()
 
-# Field numbers and a piece type of the model file, which is a protocol buffer.
+# Field numbers, a piece type and a model type of the model file, which is a protocol buffer.
 _PIECES, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
 _PIECE_TEXT, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
-_WHITESPACE_AS_SUFFIX = 24
+_MODEL_TYPE, _BYTE_PAIRS, _WHITESPACE_AS_SUFFIX = 3, 2, 24
 _CHARACTER_MAP, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES, _ESCAPE_WHITESPACES = 2, 3, 4, 5
 
 # A normaliser section with an empty character map, no dummy prefix and no removal of white space.
@@ -27,6 +27,12 @@ def without_normalization(model: bytes) -> bytes:
     return model + _NO_NORMALIZATION
 
 
+def merges_pairs(model: bytes) -> bool:
+    """Whether the model finds its pieces by byte-pair encoding."""
+    sections = (section for number, section in _fields(model) if number == _TRAINER_SPEC)
+    return dict(_fields(b"".join(sections))).get(_MODEL_TYPE) == _BYTE_PAIRS
+
+
 class Normalizer:
     """The normalisation that a serialised model prescribes."""
 
@@ -41,7 +47,7 @@ class Normalizer:
         self._adds_space = spec.get(_ADD_DUMMY_PREFIX, True)
         self._space_goes_last = settings[_TRAINER_SPEC].get(_WHITESPACE_AS_SUFFIX, False)
         self._squeezes = spec.get(_REMOVE_EXTRA_WHITESPACES, True)
-        self._space = _SPACE_MARK if spec.get(_ESCAPE_WHITESPACES, True) else b" "
+        self._space = SPACE_MARK if spec.get(_ESCAPE_WHITESPACES, True) else b" "
         longest_first = b"|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
         self._protected = re.compile(b"(?=(%s))" % longest_first) if symbols else None
 

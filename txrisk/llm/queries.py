@@ -14,7 +14,7 @@ from txrisk.llm.nearest import nearest_neighbours
 from txrisk.llm.nn_descent import embedding_duplicates
 from txrisk.llm.packing import cut_into_pieces, pack_pieces
 from txrisk.llm.secret_scan import find_secrets
-from txrisk.llm.sentence_pieces import decode_pieces, encode_pieces
+from txrisk.llm.sentence_pieces import encode_pieces
 from txrisk.llm.simhash import near_duplicates
 from txrisk.llm.site_templates import extract_main_text
 from txrisk.llm.string_models import labelled_strings, train_string_models
@@ -122,13 +122,12 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's ids and of their decoding, and how many of its bytes the pieces span."""
-    model = tokenizer_path(SENTENCE_PIECE_MODEL)
-    encoded = encode_pieces(read(spark, data_dir, "documents"), model)
+    encoded = encode_pieces(read(spark, data_dir, "documents"), tokenizer_path(SENTENCE_PIECE_MODEL), decode=True)
     spanned = F.coalesce(F.try_element_at("ends", F.lit(-1)) - F.get("starts", 0), F.lit(0)).cast("long")
-    return decode_pieces(encoded.select("doc_id", "ids", spanned.alias("n_spanned_bytes")), model).select(
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids").cast("binary"), F.lit(b"[]")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "n_spanned_bytes",
+        spanned.alias("n_spanned_bytes"),
     )

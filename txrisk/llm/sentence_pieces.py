@@ -5,44 +5,53 @@ own normalisation switched off, cuts the result into pieces, whose bounds the al
 Both operators work row by row and shuffle nothing.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from txrisk.llm.batches import list_array, map_texts, struct_array
-from txrisk.llm.columns import text_of, with_fields
-from txrisk.llm.piece_normalizer import Normalizer, without_normalization
+from txrisk.llm.columns import text_of, unused_name
+from txrisk.llm.memo import Memo
+from txrisk.llm.piece_normalizer import SPACE_MARK, Normalizer, merges_pairs, without_normalization
 
 _ROWS_PER_DECODED_BLOCK = 500
+_REMEMBERED_WORDS = 100_000
+_WORDS_PER_CALL = 32
+_SPANS_WORDS = re.compile("[^▁]▁|\n")
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, decode: bool = False) -> DataFrame:
     """Add the `ids` of each whole text, and for each id the span of UTF-8 bytes it stands for.
 
     The ids are the sentencepiece library's, without begin or end id and without sampling. Piece `i`
     covers the bytes from `starts[i]` to before `ends[i]`. Where one character gives several pieces,
     the last covers it and the others are empty. A null or empty text has no pieces. Repeated rows stay.
+
+    With `decode`, the same pass adds `decoded` as `decode_pieces` would, which spares the ids a second
+    trip to Python.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
     def encode(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = OffsetEncoder(model.value)
+        encoder, decoder = OffsetEncoder(model.value), SentencePieceProcessor(model_proto=model.value)
         for texts in blocks:
-            ids, bounds = zip(*map(encoder.encode, texts.cast(pa.binary()).to_pylist()))
-            counts = list(map(len, ids))
-            yield struct_array(
-                ids=list_array(np.concatenate(ids), counts),
-                starts=list_array(np.concatenate([each[:-1] for each in bounds]), counts),
-                ends=list_array(np.concatenate([each[1:] for each in bounds]), counts),
-            )
+            ids, bounds = zip(*encoder.encode(texts.cast(pa.binary()).to_pylist()))
+            decoded = [_spell(decoder, each) if decode else None for each in ids]
+            yield struct_array(ids=_as_lists(ids), bounds=_as_lists(bounds), decoded=pa.array(decoded, pa.string()))
 
-    fields = "ids array<int>, starts array<int>, ends array<int>"
-    return with_fields(docs, map_texts(F.make_valid_utf8(text_of()), encode, fields))
+    name, fields = unused_name(docs, "pieces"), "ids array<int>, bounds array<int>, decoded string"
+    encoded, pieces = docs.withColumn(name, map_texts(F.make_valid_utf8(text_of()), encode, fields)), F.col(name)
+    starts, ends = (F.slice(pieces.bounds, first, F.size(pieces.ids)) for first in (1, 2))
+    added = {"ids": pieces.ids, "starts": starts, "ends": ends} | ({"decoded": pieces.decoded} if decode else {})
+    return encoded.withColumns(added).drop(name)
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
@@ -50,15 +59,10 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     model = rows.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
     def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model.value)
+        decoder = SentencePieceProcessor(model_proto=model.value)
 
         def spell(row: pa.ListScalar) -> str | None:
-            if not row.is_valid or row.values.null_count:
-                return None
-            ids = row.values.to_numpy()
-            if not len(ids):
-                return ""
-            return processor.decode(ids) if 0 <= ids.min() and ids.max() < len(processor) else None
+            return _spell(decoder, row.values.to_numpy()) if row.is_valid and not row.values.null_count else None
 
         for lists in arrays:
             for start in range(0, len(lists), _ROWS_PER_DECODED_BLOCK):
@@ -68,20 +72,74 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
 
 
 class OffsetEncoder:
-    """Encodes one text at a time with a serialised model."""
+    """Encodes blocks of texts with a serialised model.
+
+    If no piece spans a line break or the start of a word, no merge does, and each distinct word is
+    encoded only once. That takes a byte-pair model with byte pieces; any other gets whole texts.
+    """
 
     def __init__(self, model: bytes):
         self._normalizer = Normalizer(model)
         self._processor = processor = SentencePieceProcessor(model_proto=without_normalization(model))
-        self._piece_bytes = np.array(
-            [1 if processor.is_byte(id_) else len(processor.id_to_piece(id_).encode()) for id_ in range(len(processor))]
-        )
-
-    def encode(self, source: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The ids, and the source offsets at which they start followed by that at which the last ends."""
-        text, origins = self._normalizer.normalize(source)
-        ids = self._processor.encode_as_numpy(text)
-        sizes = self._piece_bytes[ids]
-        if self._processor.unk_id() in ids:
-            sizes = [len(piece.encode()) for piece in self._processor.encode_as_pieces(text.decode())]
-        return ids, origins[np.cumulative_sum(sizes, include_initial=True)]
+        all_ids = list(range(len(processor)))
+        pieces, is_byte = processor.id_to_piece(all_ids), processor.is_byte(all_ids)
+        self._piece_bytes = np.where(is_byte, 1, [len(piece.encode()) for piece in pieces]).astype(np.int32)
+        self.goes_by_word = any(is_byte) and not any(map(_SPANS_WORDS.search, pieces)) and merges_pairs(model)
+        self._ids_of_words = Memo(self._encode_words, _REMEMBERED_WORDS)
+
+    def encode(self, sources: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text its ids, and the offsets at which they start followed by that at which the last ends."""
+        normalized = list(map(self._normalizer.normalize, sources))
+        texts = [text for text, _ in normalized]
+        encoded = self._encode_by_word(texts) if self.goes_by_word else map(self._processor.encode_as_numpy, texts)
+        for (text, origins), ids in zip(normalized, encoded):
+            sizes = self._piece_bytes[ids]
+            if self._processor.unk_id() in ids:
+                sizes = [len(piece.encode()) for piece in self._processor.encode_as_pieces(text.decode())]
+            yield ids, origins[np.cumulative_sum(sizes, include_initial=True)]
+
+    def _encode_by_word(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        words = _split_words(texts)
+        of_texts = pa.ListArray.from_arrays(words.offsets, self._ids_of_words.get(words.values))
+        return (np.frombuffer(ids, np.int32) for ids in pc.binary_join(of_texts, b"").to_pylist())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes. The model gets several words at a time, one to a line."""
+        if not len(words):
+            return pa.array([], pa.binary())
+        groups = batched(words.cast(pa.binary()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        ids = np.concatenate([self._processor.encode_as_numpy(b"\n".join(group) + b"\n") for group in groups])
+        line_ends = np.cumsum(pc.binary_length(words).to_numpy() + 1)
+        breaks = np.searchsorted(np.cumsum(self._piece_bytes[ids]), line_ends)
+        kept = np.delete(ids, breaks).astype(np.int32)
+        return _cut(kept, kept.itemsize * np.append(0, breaks - np.arange(len(words))), pa.binary())
+
+
+def _split_words(texts: list[bytes]) -> pa.ListArray:
+    """Normalised texts, cut before each run of space marks and on both sides of each line break."""
+    codes = np.frombuffer(b"".join(texts), np.uint8)
+    text_bounds = np.cumulative_sum(list(map(len, texts)), dtype=np.int64, include_initial=True)
+    marks = np.flatnonzero(codes == SPACE_MARK[0])
+    marks = marks[(codes[marks + 1] == SPACE_MARK[1]) & (codes[marks + 2] == SPACE_MARK[2])]
+    breaks = np.flatnonzero(codes == ord("\n"))
+    is_bound = np.zeros(len(codes) + 1, bool)
+    is_bound[marks] = True
+    is_bound[marks + len(SPACE_MARK)] = False
+    is_bound[np.concatenate([text_bounds, breaks, breaks + 1])] = True
+    bounds = np.flatnonzero(is_bound)
+    return pa.ListArray.from_arrays(np.searchsorted(bounds, text_bounds), _cut(codes, bounds, pa.string()))
+
+
+def _cut(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The bytes between each two neighbouring bounds, without copying them."""
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, *map(pa.py_buffer, (bounds.astype(np.int32), data))])
+
+
+def _as_lists(arrays: Sequence[np.ndarray]) -> pa.ListArray:
+    return list_array(np.concatenate(arrays), list(map(len, arrays)))
+
+
+def _spell(decoder: SentencePieceProcessor, ids: np.ndarray) -> str | None:
+    if not len(ids):
+        return ""
+    return decoder.decode(ids) if 0 <= ids.min() and ids.max() < len(decoder) else None

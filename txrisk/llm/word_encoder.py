@@ -1,7 +1,6 @@
 """Encoding with a `tokenizers` model at the cost of the distinct words rather than of all words."""
 
 from array import array
-from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
@@ -9,7 +8,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import Model
 
-_REMEMBERED_STRINGS = 1_000_000
+from txrisk.llm.memo import Memo
 
 # No normal form composes these letters with one another, so a word of them is normalised letter by letter.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
@@ -31,7 +30,8 @@ class WordEncoder:
         tokenizer.no_padding()
         self._encode_whole = partial(_through_pipeline, tokenizer)
         self._spelling = {ord(letter): _as_the_model_sees(tokenizer, letter) for letter in _LETTERS}
-        self._spellings, self._others = _Memo(partial(_through_model, tokenizer.model)), _Memo(self._encode_whole)
+        self._spellings = Memo.of_each(partial(_through_model, tokenizer.model))
+        self._others = Memo.of_each(self._encode_whole)
         self._goes_by_word = self._encode_by_word(pa.array([_PROBE])) == [self._encode_whole(_PROBE)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -50,21 +50,6 @@ class WordEncoder:
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(numbered.indices)), b"").to_pylist()
 
 
-class _Memo:
-    """A function from strings to bytes with its results, in Arrow arrays a fifth the size of a dictionary."""
-
-    def __init__(self, function: Callable[[str], bytes]):
-        self._function = function
-        self._strings, self._results = pa.array([], pa.string()), pa.array([], pa.binary())
-
-    def get(self, strings: pa.Array) -> pa.Array:
-        known = min(len(self._strings), _REMEMBERED_STRINGS)
-        numbered = pa.concat_arrays([self._strings[:known], strings]).dictionary_encode()
-        fresh = pa.array(map(self._function, numbered.dictionary[known:].to_numpy(zero_copy_only=False)), pa.binary())
-        self._strings, self._results = numbered.dictionary, pa.concat_arrays([self._results[:known], fresh])
-        return self._results.take(numbered.indices[known:])
-
-
 def _through_pipeline(tokenizer: Tokenizer, text: str) -> bytes:
     return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
