@@ -8,7 +8,7 @@ from tests.samples import DAY, SALT, export_row, transaction, write_table
 from txrisk.ml.forest import IsolationForest
 from txrisk.operators import graph
 from txrisk.operators.features import build_features, sender_time_gap
-from txrisk.operators.sampling import sample_exactly
+from txrisk.operators.sampling import draw_share, sample_exactly
 from txrisk.operators.skew import HOT_ROWS_SETTING
 from txrisk.plans.feature_store import FeatureStore
 from txrisk.schema import EXPORT_FEED, FEATURES, GAP, LEDGER_FEED, TIME, TX_HASH
@@ -34,17 +34,28 @@ def ledger(spark, sender, receiver):
     return materialize(spark.range(ROWS).selectExpr(*identity, *ends, *numbers))
 
 
-def test_features_read_the_ledger_four_times_at_most(spark, large_routes):
-    scanned = spark.sparkContext.accumulator(0)
+def scans(table, job):
+    """How many times a job reads its table."""
+    scanned = table.sparkSession.sparkContext.accumulator(0)
 
     def count(batches):
         for batch in batches:
             scanned.add(len(batch))
             yield batch
 
+    job(table.mapInArrow(count, table.schema)).write.format("noop").mode("overwrite").save()
+    return scanned.value / ROWS
+
+
+def test_features_read_the_ledger_four_times_at_most(spark, large_routes):
     table = ledger(spark, "if(id % 3 = 0, -1, id % 500)", "if(id % 3 = 1, -1, id % 700)")
-    build_features(table.mapInArrow(count, table.schema)).write.format("noop").mode("overwrite").save()
-    assert scanned.value <= 4 * ROWS
+    assert scans(table, build_features) <= 4
+
+
+def test_a_draw_reads_its_table_twice(spark, configured):
+    table = materialize(spark.range(ROWS).selectExpr("if(id % 3 = 0, -1, id) AS value"))
+    with configured({HOT_ROWS_SETTING: 1_000}):
+        assert scans(table, lambda values: draw_share(values, F.lit(0.1), seed=1)) == 2
 
 
 def test_sampling_and_training_shuffle_one_hash_per_row_and_little_else(spark, configured, traffic):

@@ -25,26 +25,31 @@ def with_margin(size: int) -> float:
 def draw_share(rows: DataFrame, share: Column, seed: int) -> DataFrame:
     """The rows whose `DRAW`, a uniform integer below `2 ** DRAW_BITS`, is in the lowest `share` of that range.
 
-    A row's first copy draws by a hash of its content, which is a plain filter. So that further copies
-    draw for themselves, they are counted on that hash alone, and only the lucky ones are fetched.
+    A row draws by a hash of its content and of its number among its copies. A first scan counts the
+    copies on that hash alone. A second keeps one row of each content that has a lucky copy.
     """
     cells = [part for name in rows.columns for part in (header_column(name).isNull(), header_column(name))]
     keyed = rows.withColumns({"_content": F.xxhash64(F.lit(seed), *cells), "_share": share})
-
-    def lucky(table: DataFrame, copy: Column) -> DataFrame:
-        draw = F.shiftrightunsigned(F.xxhash64("_content", copy.cast("long")), 64 - DRAW_BITS)
-        return table.withColumn(DRAW, draw).where(F.col(DRAW) / 2.0**DRAW_BITS <= F.col("_share"))
-
-    repeated = keyed.groupBy("_content", "_share").count().where("count > 1")
-    ranges = repeated.withColumn("first", F.explode(F.sequence(F.lit(2), "count", F.lit(_COPIES_PER_ROW))))
-    numbers = F.sequence("first", F.least(F.col("first") + _COPIES_PER_ROW - 1, "count"))
-    copies = ranges.repartition("_content", "first").withColumn("copy", F.explode(numbers))
-    further = stage_if_large(lucky(copies, F.col("copy")).select("_content", DRAW))
-
-    wanted = further.select("_content").distinct()
-    fetched = SaltedJoin(keyed, ["_content"], "_content").join(keyed, wanted, "left_semi")
-    again = SaltedJoin(further, ["_content"], DRAW).join(further, fetched.dropDuplicates(["_content"]), "inner")
-    return lucky(keyed, F.lit(1)).dropDuplicates(["_content"]).unionByName(again).drop("_content", "_share")
+    copies, first = F.col("_copies"), F.col("_first")
+
+    def draw(copy: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64("_content", copy.cast("long")), 64 - DRAW_BITS)
+
+    def is_lucky(copy: Column) -> Column:
+        return draw(copy) / 2.0**DRAW_BITS <= F.col("_share")
+
+    counted = keyed.groupBy("_content", "_share").agg(F.count("*").alias("_copies"))
+    may_win = F.when(copies > _COPIES_PER_ROW, True).when(copies > 1, F.exists(F.sequence(F.lit(2), copies), is_lucky))
+    repeated = stage_if_large(counted.where(may_win).drop("_share"))
+    marked = SaltedJoin(keyed, ["_content"], "_content").join(keyed, repeated)
+    chosen = marked.where(copies.isNotNull() | is_lucky(F.lit(1))).dropDuplicates(["_content"])
+
+    # A flood of copies is numbered in ranges, which several tasks share.
+    last = F.coalesce(copies, F.lit(1))
+    ranges = chosen.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(_COPIES_PER_ROW))))
+    numbers = F.sequence(first, F.least(first + _COPIES_PER_ROW - 1, last))
+    draws = F.explode(F.transform(F.filter(numbers, is_lucky), draw))
+    return ranges.repartition("_content", first).withColumn(DRAW, draws).drop("_content", "_share", "_copies", "_first")
 
 
 def sample_exactly(rows: DataFrame, size: int, seed: int) -> DataFrame:
