@@ -10,7 +10,7 @@ import pytest
 
 from tests.frames import frame, rows
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, prose, stored_column, with_clashing_columns
-from txrisk.llm import queries
+from txrisk.llm import key_filter, queries
 from txrisk.llm.suffix_tree import TreeSettings, score_texts, train_suffix_tree
 
 END = b""
@@ -57,13 +57,13 @@ class PlainTree:
 
     def _fitted(self, context):
         counts, total = self.after[context], self.after[context].total()
-        least = max(self.settings.min_count, self.settings.min_successor_share * self.total)
+        least = self.settings.min_count
         own = {token: (count - self.settings.discount) / total for token, count in counts.items() if count >= least}
         return own, (1 - sum(own.values())) / (1 - sum(self.chance(context[1:], token) for token in own))
 
     def _diverges(self, context):
         total = self.after[context].total()
-        if total < max(self.settings.min_count, self.settings.min_context_share * self.total):
+        if total < self.settings.min_count:
             return False
         own, factor = self.fitted(context)
         divergence = sum(chance * math.log(chance / self.chance(context[1:], token)) for token, chance in own.items())
@@ -77,24 +77,42 @@ def phrases(seed, count):
     return " ".join(chance.choice([*choices, f"rare{chance.randrange(300)}"]) for _ in range(count))
 
 
-@pytest.mark.parametrize(
-    "settings", [TreeSettings(), TreeSettings(max_depth=2, min_context_share=0.02, min_successor_share=0.005)]
-)
+@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(max_depth=2, min_count=23)])
 def test_scores_match_the_plain_tree_whose_states_are_distributions(spark, settings):
     training = [phrases(seed, 40) for seed in range(60)] + ODD_TEXTS
     texts = [*training[50:], phrases(99, 50), "unseen words only", phrases(100, 30_000)]
     plain = PlainTree(training, settings)
     tree = train_suffix_tree(documents(spark, training).repartition(7), settings)
-    assert (tree.tokens, len(tree.states)) == (plain.total, len(plain.states))
+    assert (tree.tokens, tree.states.count()) == (plain.total, len(plain.states))
     for (_, *scores), text in zip(rows(score_texts(documents(spark, texts), tree)), texts, strict=True):
         assert scores == pytest.approx(plain.scores(text))
     for state in plain.states:
         assert sum(plain.chance(state, token) for token in [*plain.after[()], b"unknown"]) == pytest.approx(1)
 
 
+def test_a_passage_seen_a_few_times_is_learnt_however_large_the_corpus(spark):
+    passage = prose(1, 30)
+    training = [passage] * 5 + ["filler " * 10_000] * 40
+    tree = train_suffix_tree(documents(spark, training))
+    [(_, *scores)] = rows(score_texts(documents(spark, [passage]), tree))
+    assert scores == pytest.approx(PlainTree(training, TreeSettings()).scores(passage))
+    assert scores[-1] >= 1
+
+
+@pytest.mark.parametrize(("broadcast_grams", "filter_slots"), [(0, key_filter.MAX_SLOTS), (25, 1)])
+def test_scores_do_not_depend_on_what_fits_a_broadcast(spark, as_if_large, monkeypatch, broadcast_grams, filter_slots):
+    monkeypatch.setattr(key_filter, "MAX_SLOTS", filter_slots)
+    training = [phrases(seed, 40) for seed in range(60)] + ODD_TEXTS * 4
+    texts = [*training[50:], phrases(99, 50), "unseen words only", "new york " * 500]
+    plain, tree = PlainTree(training, TreeSettings()), train_suffix_tree(documents(spark, training))
+    scored = rows(score_texts(documents(spark, texts), tree, broadcast_grams))
+    for (_, *scores), text in zip(scored, texts, strict=True):
+        assert scores == pytest.approx(plain.scores(text))
+
+
 def test_only_contexts_that_change_the_prediction_are_retained(spark):
     independent = train_suffix_tree(documents(spark, [prose(1, 100_000, vocabulary=4)]), TreeSettings(max_depth=3))
-    assert len(independent.states) == 0
+    assert independent.states.count() == 0
     tree = train_suffix_tree(documents(spark, [phrases(1, 5_000)]))
     likely, unlikely = sorted(score_texts(documents(spark, ["old york road", "old york city"]), tree).collect())
     assert likely.score > unlikely.score + 2 and likely.base_score == pytest.approx(unlikely.base_score, abs=0.1)

@@ -1,51 +1,60 @@
 """Language-model scoring with a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
 A node is a context: the last few tokens. The root is the empty context and predicts every word by
-its count plus one. Another context is a candidate if it is frequent enough, and is retained if its
-distribution of the next token diverges from that of its parent, which is one token shorter. A token
-is predicted by the longest retained suffix of what precedes it.
+its count plus one. Another context is a candidate if it occurs a fixed number of times, and is retained
+if its distribution of the next token diverges from that of its parent, which is one token shorter. A
+token is predicted by the longest retained suffix of what precedes it.
 
 A node's distribution is smoothed: successors that were seen often enough keep their discounted
 frequency, and all other words share the rest in the proportions that the parent gives them.
 
-All counts cover all training text. Because the tree admits contexts and successors by their share
-of the corpus, it has a size bound and is broadcast. The vocabulary has none: it stays a table, which
-rare words are joined with. Frequent words, which would skew that join, travel with the tree.
-Words and contexts are known by 64-bit hashes.
+All counts cover all training text, and the tree has no size bound. It is a table of grams, which are
+runs of tokens known by 64-bit hashes; a text's score is a sum over the grams in it. The most frequent
+grams, which would skew a join, are broadcast, and all others are joined with the texts.
 """
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from txrisk.llm.batches import list_array, map_texts, struct_array, text_blocks
+from txrisk.llm.batches import list_array, map_texts, run_bounds, struct_array, text_blocks
 from txrisk.llm.columns import text_of
-from txrisk.operators.joins import SaltedJoin
+from txrisk.llm.key_filter import KeyFilter
+from txrisk.operators.joins import SaltedJoin, join_by_key
+from txrisk.operators.skew import task_count
 from txrisk.sources.scratch import materialize, materialize_result
 
+BROADCAST_GRAMS = 1_500_000
+
 _ROOT = 0
 _COUNTING_BLOCK_BYTES = 4 << 20
+_BUCKET_TOKENS = 1 << 19
+
+# The grams that are not broadcast are joined in so many turns, to have fewer shuffle files at once.
+_JOIN_TURNS = 2
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """What it takes to enter the tree.
 
-    At each depth there are at most `1 / min_context_share` contexts and `1 / min_successor_share`
-    successors. Both also need `min_count` occurrences. `min_divergence` is in nats per token.
+    Contexts and successors need `min_count` occurrences, however large the corpus is.
+    `min_divergence` is in nats per token.
     """
 
     max_depth: int = 4
-    min_context_share: float = 2e-5
-    min_successor_share: float = 2e-7
     min_count: int = 4
     min_divergence: float = 0.02
     discount: float = 0.75
@@ -53,19 +62,23 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted tree, in the form of log10 factors by which each node corrects its parent's prediction.
+    """A fitted tree, as a stored table of what each `gram` adds to the log10 probability of a text.
 
-    `successors` has the factor for a `pair` of context and word, and `states` that of a `context` for
-    all other words. `vocabulary` has every training `word` and its `count`.
+    `count` is its number of occurrences in training. Every training word, and no longer gram, has a
+    `weight` at the root. `correction` holds the factor by which the gram, if it `is_state`, scales its
+    parent's prediction of the next word, and how much better its own last word does as a successor.
     """
 
     settings: TreeSettings
-    states: pa.Table
-    successors: pa.Table
-    vocabulary: DataFrame
+    grams: DataFrame
     tokens: int
     distinct_tokens: int
 
+    @property
+    def states(self) -> DataFrame:
+        """The retained contexts, without the root."""
+        return self.grams.where("is_state")
+
 
 def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Fit a tree on whole texts. Every row counts, repeated or not; no rows give a tree that knows nothing.
@@ -74,150 +87,163 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     text. A null or empty text is that end token alone. No context reaches back into another text.
     """
     spark, texts = docs.sparkSession, docs.select(F.make_valid_utf8(text_of()).alias("text"))
-    candidates, tokens = _candidate_contexts(texts, settings)
-    count, is_root, is_total = F.col("count"), F.col("node") == 0, F.col("word").isNull()
-    is_frequent = count >= max(settings.min_count, settings.min_successor_share * tokens)
-    counted = _count_successors(texts, candidates["context"].to_numpy(), settings.max_depth)
-    counts = materialize(counted.where(is_root | is_total | is_frequent))
-    vocabulary = counts.where(is_root & ~is_total).select("word", "count")
-    distinct_tokens = vocabulary.count()
-
-    nodes = spark.createDataFrame(candidates.append_column("node", pa.array(range(len(candidates)), pa.int32())))
-    totals = counts.where(is_total & (count >= max(settings.min_count, settings.min_context_share * tokens)))
-    nodes = totals.select("node", count.alias("total")).join(F.broadcast(nodes), "node")
-    chance = F.when(is_root, (count + 1) / (tokens + distinct_tokens + 1))
-    chance = chance.otherwise((count - settings.discount) / F.col("total")).alias("chance")
-    chances = counts.where(~is_total & is_frequent).join(F.broadcast(nodes), "node")
-    chances = chances.select("context", "parent", "total", "word", chance)
-    # What follows a context often also follows its parent often, so the join loses nothing.
-    of_parents = chances.select(F.col("context").alias("parent"), "word", F.col("chance").alias("parent_chance"))
-    compared = materialize(chances.where(F.col("context") != _ROOT).join(of_parents, ["parent", "word"]))
-
-    states = _retained_states(compared, settings)
-    retained = compared.join(F.broadcast(spark.createDataFrame(states.select(["context"]))), "context")
-    factor = F.log10(F.col("chance") / F.col("parent_chance"))
-    successors = retained.select(F.col("context").bitwiseXOR(F.col("word")).alias("pair"), factor.alias("factor"))
-    return SuffixTree(settings, states, successors.toArrow(), vocabulary, tokens, distinct_tokens)
-
-
-def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+    count = F.col("count")
+
+    def build() -> DataFrame:
+        vocabulary = materialize(_count_words(texts))
+        tokens, distinct_tokens = _token_totals(vocabulary)
+        at_root = {"context": F.lit(_ROOT).cast("long"), "chance": (count + 1) / (tokens + distinct_tokens + 1)}
+        level, levels = vocabulary.where(count >= settings.min_count).withColumns(at_root), []
+        for depth in range(1, settings.max_depth + 1):
+            counted = _count_successors(texts, depth, KeyFilter.of(level, "gram"), tokens, settings.min_count)
+            level = materialize(_with_parents(counted, level))
+            level = level.withColumn("chance", (count - settings.discount) / F.col("total"))
+            levels.append(level)
+        return _retained_grams(vocabulary, levels, settings)
+
+    with _freeing_shuffles(spark):
+        grams = materialize_result(spark, build)
+    return SuffixTree(settings, grams, *_token_totals(grams.where(F.col("weight").isNotNull())))
+
+
+def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_grams: int = BROADCAST_GRAMS) -> DataFrame:
     """For every row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `mean_depth`.
 
     `score` is the log10 probability of the whole text under the tree, and `base_score` that under
     its root alone. `n_known` counts the tokens seen in training, and `mean_depth` is the average
     length of the contexts used. Unknown words share one slot of the root's distribution. A null text
     is scored as an empty one. Rows with repeated or null ids are scored like any other.
+
+    Up to `broadcast_grams` of the tree are broadcast and the rest is joined, with the same result.
     """
     spark, max_depth = docs.sparkSession, tree.settings.max_depth
-    weights = tree.vocabulary.withColumn("weight", F.log10(F.col("count") + 1))
-    frequent = weights.where(F.col("count") >= max(2, tree.settings.min_successor_share * tree.tokens))
-    tables = (frequent.select("word", "weight").toArrow(), tree.states, tree.successors)
-    model = spark.sparkContext.broadcast([[column.to_numpy() for column in table.columns] for table in tables])
-
-    def walk(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words, states, successors = (_Lookup(*columns) for columns in model.value)
-        for texts in blocks:
-            tokens = _Tokens(texts)
-            weight = words.get(tokens.words)
-            is_rare = np.isnan(weight)
-            correction, depths = np.zeros(len(weight)), np.zeros(len(weight))
-            places, contexts = tokens.at_root()
-            for depth in range(1, max_depth + 1):
-                places, _, contexts = tokens.lengthen(places, contexts, depth)
-                for_others = states.get(contexts)
-                in_tree = ~np.isnan(for_others)
-                places, contexts = places[in_tree], contexts[in_tree]
-                for_word = successors.get(contexts ^ tokens.words[places])
-                correction[places] += np.where(np.isnan(for_word), for_others[in_tree], for_word)
-                depths[places] = depth
-            yield struct_array(
-                n_tokens=tokens.lengths,
-                weight=tokens.sum_by_text(np.nan_to_num(weight)),
-                correction=tokens.sum_by_text(correction),
-                mean_depth=tokens.sum_by_text(depths) / tokens.lengths,
-                rare=list_array(tokens.words[is_rare], tokens.sum_by_text(is_rare)),
-            )
+    terms = {
+        "n_known": F.col("weight").isNotNull().cast("byte"),
+        "weight": F.coalesce("weight", F.lit(0.0)),
+        "correction": F.col("correction"),
+        # Every suffix of a state is a state, so a context is as long as the number of states it ends in.
+        "depth": F.col("is_state").cast("byte"),
+    }
+    names, in_head = list(terms), _among_most_frequent(tree.grams, broadcast_grams)
+    head, tail = (tree.grams.where(side).withColumns(terms).select("gram", *names) for side in (in_head, ~in_head))
 
     def build() -> DataFrame:
-        fields = "n_tokens long, weight double, correction double, mean_depth double, rare array<long>"
+        columns = [column.to_numpy() for column in head.toArrow().columns]
+        model = spark.sparkContext.broadcast((columns, KeyFilter.of(tail, "gram")))
+
+        def walk(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            (keys, *values), others = model.value
+            index, by_name = pd.Index(keys), dict(zip(names, values))
+            for texts in blocks:
+                yield _walk(_Tokens(texts), max_depth, index, by_name, others)
+
+        fields = ", ".join([*(f"{name} double" for name in names), "n_tokens long", "rare array<long>"])
         walked = docs.select("doc_id", map_texts(F.make_valid_utf8(text_of()), walk, fields).alias("walk"))
         rows = materialize(walked.select("doc_id", "walk.*", F.monotonically_increasing_id().alias("row")))
-        # A word that was rare in training may still flood the texts being scored.
-        rare = rows.select("row", F.explode("rare").alias("word"))
-        known = SaltedJoin(rare, ["word"], "row").join(rare, weights.drop("count"), "inner")
-        found = known.groupBy("row").agg(F.count("*").alias("n_found"), F.sum("weight").alias("found_weight"))
-        normaliser = F.col("n_tokens") * math.log10(tree.tokens + tree.distinct_tokens + 1)
-        base_score = F.col("weight") + F.coalesce("found_weight", F.lit(0.0)) - normaliser
-        sums = rows.withColumn("n_rare", F.size("rare")).drop("rare")
-        return sums.join(found, "row", "left").select(
+        # A gram that was rare in training may still flood the texts being scored.
+        rare = rows.select("row", F.explode("rare").alias("gram"))
+        salted, sums = SaltedJoin(rare, ["gram"], "row"), [F.sum(name).alias(name) for name in names]
+        parts = [rows.drop("rare")]
+        for turn in range(_JOIN_TURNS):
+            in_turn = F.pmod("gram", F.lit(_JOIN_TURNS)) == turn
+            known = salted.join(rare.where(in_turn), tail.where(in_turn), "inner")
+            parts.append(materialize(known.groupBy("row").agg(*sums)))
+        totals = _stacked(parts).groupBy("row").agg(*(F.max(own).alias(own) for own in ("doc_id", "n_tokens")), *sums)
+        base_score = F.col("weight") - F.col("n_tokens") * math.log10(tree.tokens + tree.distinct_tokens + 1)
+        return totals.select(
             "doc_id",
             "n_tokens",
-            (F.col("n_tokens") - F.col("n_rare") + F.coalesce("n_found", F.lit(0))).alias("n_known"),
+            F.col("n_known").cast("long"),
             base_score.alias("base_score"),
             (base_score + F.col("correction")).alias("score"),
-            "mean_depth",
+            (F.col("depth") / F.col("n_tokens")).alias("mean_depth"),
         )
 
-    return materialize_result(spark, build)
+    with _freeing_shuffles(spark):
+        return materialize_result(spark, build)
 
 
-def _candidate_contexts(texts: DataFrame, settings: TreeSettings) -> tuple[pa.Table, int]:
-    """The root and every `context` that may be frequent, with its `parent`; and the number of tokens.
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files once its result is stored, not at some later garbage collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
 
-    A block reports a context if it has half the required share there. What goes unreported is less
-    than half of the requirement, so a frequent context is sure to be reported with the other half.
-    """
-    half_share = settings.min_context_share / 2
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _token_blocks(batches):
-            yield pa.record_batch({"context": [_ROOT], "parent": [_ROOT], "count": [len(tokens.words)]})
-            places, contexts = tokens.at_root()
-            for depth in range(1, settings.max_depth + 1):
-                places, parents, contexts = tokens.lengthen(places, contexts, depth)
-                numbers, distinct = pd.factorize(contexts)
-                counts, parent_of = np.bincount(numbers), np.empty_like(distinct)
-                parent_of[numbers] = parents
-                often = counts >= half_share * len(tokens.words)
-                yield pa.record_batch({"context": distinct, "parent": parent_of, "count": counts}).filter(often)
-                places, contexts = places[often[numbers]], contexts[often[numbers]]
-
-    reports = texts.mapInArrow(report, "context long, parent long, count long")
-    reported = materialize(reports.groupBy("context", "parent").agg(F.sum("count").alias("count")))
-    is_root = F.col("context") == _ROOT
-    tokens = sum(row["count"] for row in reported.where(is_root).collect())
-    others = reported.where(~is_root & (F.col("count") >= half_share * tokens)).drop("count").toArrow()
-    root = pa.table({"context": [_ROOT], "parent": [_ROOT]}, others.schema)
-    return pa.concat_tables([root, others]).combine_chunks(), tokens
-
-
-def _count_successors(texts: DataFrame, candidates: np.ndarray, max_depth: int) -> DataFrame:
-    """How often each `word` follows candidate number `node`. A null word stands for all together."""
-    shared = texts.sparkSession.sparkContext.broadcast(candidates)
 
+def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(shared.value)
         for tokens in _token_blocks(batches):
-            places, contexts = tokens.at_root()
-            for depth in range(1, max_depth + 2):
-                nodes = index.get_indexer(contexts)
-                places, contexts, nodes = places[nodes >= 0], contexts[nodes >= 0], nodes[nodes >= 0]
-                pairs, counts = np.unique(tokens.codes[places] * len(index) + nodes, return_counts=True)
-                yield _count_batch(pairs % len(index), tokens.vocabulary[pairs // len(index)], counts)
-                nodes, totals = np.unique(nodes, return_counts=True)
-                yield _count_batch(nodes, pa.nulls(len(nodes), pa.int64()), totals)
-                places, _, contexts = tokens.lengthen(places, contexts, depth)
+            yield pa.record_batch(list(np.unique(tokens.words, return_counts=True)), ["gram", "count"])
 
-    partial = texts.mapInArrow(count, "node int, word long, count long")
-    return partial.groupBy("node", "word").agg(F.sum("count").alias("count"))
+    return texts.mapInArrow(count, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
 
 
-def _count_batch(nodes: np.ndarray, words: np.ndarray | pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"node": nodes.astype(np.int32), "word": words, "count": counts})
+def _token_totals(vocabulary: DataFrame) -> tuple[int, int]:
+    tokens, distinct_tokens = vocabulary.agg(F.sum("count"), F.count("*")).first()
+    return tokens or 0, distinct_tokens
 
 
-def _retained_states(compared: DataFrame, settings: TreeSettings) -> pa.Table:
-    """The contexts that pass the divergence test and their ancestors, with their factor for other words.
+def _count_successors(texts: DataFrame, depth: int, shorter: KeyFilter, n_tokens: int, min_count: int) -> DataFrame:
+    """Every `gram` of a `context` of `depth` tokens and a word with a `count` from `min_count` up.
+
+    Its context and its `suffix`, which lacks the first token, occur at least as often, so both are
+    among the `shorter` grams. Most counts are 1, and rows would cost far more to shuffle than their
+    content: each block of texts sends one packed array to each bucket of grams.
+    """
+    spark = texts.sparkSession
+    shared, buckets = spark.sparkContext.broadcast(shorter), max(task_count(spark), n_tokens // _BUCKET_TOKENS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _token_blocks(batches):
+            parents, suffixes = np.full(len(tokens.words), _ROOT), tokens.words
+            for _ in range(depth - 1):
+                parents, suffixes = np.roll(suffixes, 1), tokens.lengthen(suffixes)
+            often = shared.value.may_hold(suffixes)
+            places = np.flatnonzero(often & np.roll(often, 1) & tokens.reach(depth))
+            grams, example, counts = _tally(_extend(suffixes[places - 1], tokens.words[places]))
+            bucket = (grams % buckets).astype(np.min_scalar_type(buckets))
+            order = np.argsort(bucket, kind="stable")
+            bucket, places = bucket[order], places[example[order]]
+            cells = np.stack([suffixes[places - 1], parents[places], tokens.words[places], counts[order]])
+            if runs := list(run_bounds(bucket)):
+                numbers = bucket[[start for start, _ in runs]].astype(np.int64)
+                yield pa.record_batch({"bucket": numbers, "cells": [cells[:, slice(*run)].tobytes() for run in runs]})
+
+    def add_up(packed: pa.Table) -> pa.Table:
+        blocks = [np.frombuffer(cells, np.int64).reshape(4, -1) for cells in packed["cells"].to_pylist()]
+        contexts, parents, words, counts = np.hstack(blocks)
+        grams, example, counts = _tally(_extend(contexts, words), counts)
+        often = counts >= min_count
+        at = example[often]
+        suffixes = _extend(parents[at], words[at])
+        return pa.table({"gram": grams[often], "context": contexts[at], "suffix": suffixes, "count": counts[often]})
+
+    partial = texts.mapInArrow(count, "bucket long, cells binary")
+    return partial.groupBy("bucket").applyInArrow(add_up, "gram long, context long, suffix long, count long")
+
+
+def _tally(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, one place of each, and their counts."""
+    numbers, distinct = pd.factorize(keys)
+    example = np.empty(len(distinct), np.int64)
+    example[numbers] = np.arange(len(keys))
+    return distinct, example, np.bincount(numbers, weights).astype(np.int64)
+
+
+def _with_parents(counted: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Add the `total` of each gram's context, that context's `parent`, and the word's `parent_chance` there."""
+    totals = shorter.select("gram", "count").toDF("context", "total")
+    of_parents = shorter.select("gram", "context", "chance").toDF("suffix", "parent", "parent_chance")
+    compared = join_by_key(counted, of_parents, ["suffix"]).drop("suffix")
+    return join_by_key(compared, totals, ["context"])
+
+
+def _retained_grams(vocabulary: DataFrame, levels: list[DataFrame], settings: TreeSettings) -> DataFrame:
+    """All words, the contexts that pass the divergence test, their ancestors, and the successors of both.
 
     The test takes the Kullback-Leibler divergence from the parent, less what chance alone would
     yield: one nat per fitted successor, as in Akaike's criterion.
@@ -225,24 +251,71 @@ def _retained_states(compared: DataFrame, settings: TreeSettings) -> pa.Table:
     chance, parent_chance = F.col("chance"), F.col("parent_chance")
     rest, parent_rest = 1 - F.sum(chance), 1 - F.sum(parent_chance)
     divergence = F.sum(chance * F.log(chance / parent_chance)) + rest * F.log(rest / parent_rest)
-    passes = divergence - F.count("*") / F.col("total") >= settings.min_divergence
-    tested = compared.groupBy("context", "parent", "total")
-    nodes = tested.agg(F.log10(rest / parent_rest).alias("factor"), passes.alias("passes")).toArrow()
-    contexts, parents, retained = (nodes[name].to_numpy() for name in ("context", "parent", "passes"))
-    for _ in range(settings.max_depth):
-        retained = retained | np.isin(contexts, parents[retained])
-    return pa.table({"context": contexts[retained], "factor": nodes["factor"].to_numpy()[retained]})
-
-
-class _Lookup:
-    """Numbers by key, NaN for a key that is absent."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        distinct = ~pd.Index(keys).duplicated()
-        self._index, self._values = pd.Index(keys[distinct]), np.append(values[distinct], np.nan)
-
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        return self._values[self._index.get_indexer(keys)]
+    passes = divergence - F.count("*") / F.max("total") >= settings.min_divergence
+    figures = [*(F.max(name).alias(name) for name in ("parent", "total")), F.log10(rest / parent_rest).alias("factor")]
+    advantage = (F.log10(chance / parent_chance) - F.col("factor")).alias("correction")
+
+    as_word = {"weight": F.log10(F.col("count") + 1), "correction": F.lit(0.0), "is_state": F.lit(False)}
+    parts, states = [vocabulary.withColumns(as_word)], None
+    for level in reversed(levels):
+        nodes = level.groupBy("context").agg(*figures, passes.alias("kept"))
+        if states is not None:
+            ancestors = states.select(F.col("parent").alias("context")).distinct().withColumn("needed", F.lit(True))
+            nodes = nodes.join(ancestors, "context", "left").withColumn("kept", F.coalesce("needed", "kept"))
+        states = materialize(nodes.where("kept").select("context", "parent", "total", "factor"))
+        successors = join_by_key(level, states.select("context", "factor"), ["context"], "inner")
+        as_state = states.select("context", "total", "factor", F.lit(True))
+        parts.append(successors.select("gram", "count", advantage, F.lit(False).alias("is_state")))
+        parts.append(as_state.toDF("gram", "count", "correction", "is_state"))
+    once = (F.max(name).alias(name) for name in ("count", "weight", "is_state"))
+    return _stacked(parts).groupBy("gram").agg(*once, F.sum("correction").alias("correction"))
+
+
+def _stacked(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def _among_most_frequent(grams: DataFrame, limit: int) -> Column:
+    """A condition on `count` that at most `limit` grams meet."""
+    for count, size in sorted(grams.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        limit -= size
+        if limit < 0:
+            return F.col("count") > count
+    return F.lit(True)
+
+
+def _walk(
+    tokens: "_Tokens", max_depth: int, head: pd.Index, terms: dict[str, np.ndarray], tail: KeyFilter
+) -> pa.StructArray:
+    """For each text the sums of the `terms` of its grams in the head, and the `rare` ones that the tail may hold.
+
+    The tree holds every suffix of its grams, so a place is left at the first gram that is surely absent.
+    """
+    size = len(tokens.lengths)
+    owners, sums = np.repeat(np.arange(size), tokens.lengths), {name: np.zeros(size) for name in terms}
+    places, grams, rare = np.arange(len(owners)), tokens.words, []
+    for depth in range(max_depth + 1):
+        if depth:
+            places, grams = places[tokens.reach(depth)[places]], tokens.lengthen(grams)
+        numbers = head.get_indexer(grams[places])
+        goes_on = numbers >= 0
+        numbers, texts, missed = numbers[goes_on], owners[places[goes_on]], places[~goes_on]
+        for name, values in terms.items():
+            sums[name] += np.bincount(texts, values[numbers], size)
+        goes_on[~goes_on] = is_rare = tail.may_hold(grams[missed])
+        rare.append((owners[missed[is_rare]], grams[missed[is_rare]]))
+        places = places[goes_on]
+    texts, grams = map(np.concatenate, zip(*rare))
+    by_text = list_array(grams[np.argsort(texts, kind="stable")], np.bincount(texts, minlength=size))
+    return struct_array(**sums, n_tokens=tokens.lengths, rare=by_text)
+
+
+def _extend(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The gram of each context followed by a word. After the root, that is the word itself."""
+    mixed = contexts.view(np.uint64)
+    for multiplier in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed = (mixed ^ (mixed >> 31)) * np.uint64(multiplier)
+    return mixed.view(np.int64) ^ words
 
 
 class _Tokens:
@@ -254,31 +327,22 @@ class _Tokens:
         lists = pc.ascii_split_whitespace(padded)
         encoded = lists.flatten().dictionary_encode()
         distinct = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        self.vocabulary = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64).view(np.int64)
-        self.codes = encoded.indices.to_numpy().astype(np.int64)
-        self.words = self.vocabulary[self.codes]
+        vocabulary = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64).view(np.int64)
+        self.words = vocabulary[encoded.indices.to_numpy()]
         self.lengths = lists.value_lengths().to_numpy().astype(np.int64)
         self._starts = np.cumsum(self.lengths) - self.lengths
         self._position = np.arange(len(self.words)) - np.repeat(self._starts, self.lengths)
 
-    def at_root(self) -> tuple[np.ndarray, np.ndarray]:
-        """All places, each with the empty context."""
-        return np.arange(len(self.words)), np.full(len(self.words), _ROOT)
-
-    def lengthen(self, places: np.ndarray, contexts: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-        """The places that have a context of `depth` tokens, with the given context and that longer one.
+    def lengthen(self, grams: np.ndarray) -> np.ndarray:
+        """From the grams that end at each place, those that are one token longer.
 
         An end token precedes each text, also the first by wrapping around, and marks its beginning.
         """
-        reaches = self._position[places] >= depth - 1
-        places, parents = places[reaches], contexts[reaches]
-        mixed = (parents * 31 + self.words[places - depth]).view(np.uint64)
-        for multiplier in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
-            mixed = (mixed ^ (mixed >> 31)) * np.uint64(multiplier)
-        return places, parents, mixed.view(np.int64)
-
-    def sum_by_text(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self._starts)
+        return _extend(np.roll(grams, 1), self.words)
+
+    def reach(self, depth: int) -> np.ndarray:
+        """Whether each place has a context of `depth` tokens in its own text."""
+        return self._position >= depth - 1
 
 
 def _token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokens]:
