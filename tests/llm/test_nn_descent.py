@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.frames import frame, rows
 from tests.llm.corpus import (
@@ -73,6 +74,30 @@ def test_descent_finds_links_that_seeding_misses_and_the_audit_tells(spark):
     assert min(search(5)) >= 0.99
 
 
+def with_pairs_that_are_audited_last(spark, count, pairs):
+    """Unrelated vectors, and a few pairs with a cosine just over the threshold."""
+    matrix = np.random.default_rng(4).normal(size=(count, 64))
+    last = [row.id for row in spark.range(count).orderBy(F.xxhash64("id").desc()).take(2 * pairs)]
+    for one, other in zip(last[::2], last[1::2]):
+        plane = np.linalg.qr(matrix[[one, other]].T).Q.T
+        matrix[one], matrix[other] = plane[0], [np.cos(0.45), np.sin(0.45)] @ plane
+    return matrix
+
+
+def test_the_audit_grows_until_it_sees_rare_links(spark):
+    embeddings = vectors(spark, with_pairs_that_are_audited_last(spark, 3_000, 30))
+    with pytest.warns(UserWarning, match="audit found only"):
+        result = embedding_duplicates(embeddings, settings=DescentSettings(projections=1, max_passes=0))
+    assert result.first().audited_recall == pytest.approx(result.where("n_links > 0").count() / 60)
+
+
+def test_links_too_rare_to_audit_are_found_and_no_recall_is_claimed(spark):
+    matrix = with_pairs_that_are_audited_last(spark, 600, 5)
+    result = embedding_duplicates(vectors(spark, matrix), settings=DescentSettings(audit_nodes=50, max_audit_blocks=2))
+    assert rows(result, *RESULT) == brute_force(matrix)
+    assert result.first().audited_recall is None and dict(result.dtypes)["audited_recall"] == "double"
+
+
 def test_odd_vectors_and_ids(spark, as_if_large):
     records = [(1, [3.0, 4.0]), (1, [3.0, 4.0]), (2, [3e200, 4e200, 0.0]), (3, [3e-200, 4e-200]), (3, None)]
     records += [(4, [-3.0, -4.0]), (None, [3.0, 4.0]), *enumerate(UNUSABLE_VECTORS * 2, 10)]

@@ -14,6 +14,8 @@ half the threshold's angle of a common centre form a ball: by the triangle inequ
 so their links are counted, and the search looks only for those that leave the ball.
 
 Passes go on until an audit, which holds a sample of the nodes against all, shows the wanted recall.
+The sample grows until enough of its nodes have links. Where those are too rare for that, the recall
+is unknown, and passes go on until one adds no link.
 """
 
 import math
@@ -33,6 +35,7 @@ from txrisk.llm.vectors import (
     count_and_width,
     draw,
     inner_products,
+    left_after,
     one_vector_per_id,
     unit_rows,
     vector_digest,
@@ -53,7 +56,11 @@ _SETTLED_GROWTH = 0.01
 
 @dataclass(frozen=True)
 class DescentSettings:
-    """`projections` is the number of sort orders tried in each pass, and twice as many seed the lists."""
+    """`projections` is the number of sort orders tried in each pass, and twice as many seed the lists.
+
+    The audit takes up to `max_audit_blocks` blocks of `audit_nodes` nodes, until it has all nodes or
+    `min_audit_linked` that have a link outside their ball.
+    """
 
     list_size: int = 8
     projections: int = 6
@@ -63,6 +70,8 @@ class DescentSettings:
     target_recall: float = 0.995
     max_passes: int = 10
     seed: int = 42
+    min_audit_linked: int = 200
+    max_audit_blocks: int = 32
 
 
 def embedding_duplicates(
@@ -72,8 +81,9 @@ def embedding_duplicates(
 
     Two vectors are linked if they were found to have a cosine of at least `threshold` in double
     precision. `n_links` counts the other vectors linked directly, copies included. `component_id` is
-    the smallest id that links lead to, and that vector is `kept`. If the recall is still short after
-    the last pass, there is a warning.
+    the smallest id that links lead to, and that vector is `kept`. `audited_recall` is null if links
+    are too rare for the audit to measure it. There is a warning if the last pass leaves the recall
+    short or, where that is null, still added links.
 
     Vectors that are null, empty, zero or not finite throughout link with nothing, and shorter ones
     are padded with zeros. Rows that share an id are one vector. Those without an id give one row
@@ -100,7 +110,7 @@ def embedding_duplicates(
             F.coalesce("outcome.n_links", F.lit(0)).alias("n_links"),
             component.alias("component_id"),
             component.eqNullSafe(F.col("id")).alias("kept"),
-            F.lit(recall).alias("audited_recall"),
+            F.lit(recall).cast("double").alias("audited_recall"),
         )
 
     return materialize_result(embeddings.sparkSession, build)
@@ -116,28 +126,41 @@ class _Descent:
         self._is_link = F.col("cosine") >= threshold
         self._random = np.random.default_rng(settings.seed)
 
-    def run(self) -> tuple[DataFrame, DataFrame, float]:
+    def run(self) -> tuple[DataFrame, DataFrame, float | None]:
         """The members of balls, all other links in both directions, and the audited recall of those."""
         spark, settings = self._nodes.sparkSession, self._settings
         if self._count < 2:
             return small_table(spark, [], _BALLS), small_table(spark, [], PROPOSALS), 1.0
         balls = materialize_result(spark, self._balls)
         nodes = materialize(self._nodes.join(balls.select("id", "ball"), "id", "left"))
-        truth = materialize(self._meetings.true_degrees(nodes, draw(nodes, settings.audit_nodes)))
+        truth, conclusive = self._audit_sample(nodes)
 
         graphs, summaries = Iteration(spark), Iteration(spark)
         graph = graphs.advance(partial(self._seeded, nodes))
         lists = summaries.advance(partial(self._summary, nodes, graph))
-        recall, linked = _audit(lists, truth)
+        (recall, linked, links), settled = _audit(lists, truth), False
         for _ in range(settings.max_passes):
             graph = graphs.advance(partial(self._refined, nodes, graph, lists))
             lists = summaries.advance(partial(self._summary, nodes, graph))
-            linked_before, (recall, linked) = linked, _audit(lists, truth)
-            if recall >= settings.target_recall and linked - linked_before <= _SETTLED_GROWTH * linked:
+            linked_before, links_before, (recall, linked, links) = linked, links, _audit(lists, truth)
+            settled = linked - linked_before <= _SETTLED_GROWTH * linked if conclusive else links == links_before
+            if recall >= settings.target_recall and settled:
                 break
         if recall < settings.target_recall:
             warnings.warn(f"the audit found only {recall:.1%} of the links; allow more passes", stacklevel=2)
-        return balls, graph.where(self._is_link), recall
+        elif not conclusive and not settled:
+            warnings.warn("links are too rare to audit and the search has not settled; allow more passes", stacklevel=2)
+        return balls, graph.where(self._is_link), recall if conclusive else None
+
+    def _audit_sample(self, nodes: DataFrame) -> tuple[DataFrame, bool]:
+        """The `true_degree` of the sampled nodes that have links, and whether they suffice to measure recall."""
+        settings, undrawn, linked, drawn, conclusive = self._settings, nodes, [], 0, False
+        while not conclusive and drawn < settings.max_audit_blocks * settings.audit_nodes:
+            block = draw(undrawn, settings.audit_nodes)
+            linked += self._meetings.true_degrees(nodes, block).toArrow().to_pylist()
+            undrawn, drawn = left_after(nodes, block), drawn + len(block)
+            conclusive = len(linked) >= settings.min_audit_linked or drawn == self._count
+        return small_table(nodes.sparkSession, linked, "id long, true_degree long"), conclusive
 
     def _balls(self) -> DataFrame:
         """Group nodes by their few closest neighbours, and keep of each large group those near its centre."""
@@ -208,9 +231,13 @@ class _Descent:
         return materialize(members.join(lists.select("id", "ball"), "id").select("pool", "id", is_core))
 
 
-def _audit(lists: DataFrame, truth: DataFrame) -> tuple[float, int]:
-    """The recall, averaged by node so that no large group hides missed pairs; and how many nodes have links."""
+def _audit(lists: DataFrame, truth: DataFrame) -> tuple[float, int, int]:
+    """The sample's recall, how many of all nodes have links, and how many links they have.
+
+    Recall is averaged by node so that no large group hides missed pairs. A sample without links misses none.
+    """
     degree, audited = F.col("degree"), truth.count()
     compared = lists.join(F.broadcast(truth), "id", "left")
-    found, linked = compared.agg(F.sum(degree / F.col("true_degree")), F.count_if(degree > 0)).first()
-    return found / audited if audited else 1.0, linked
+    figures = F.sum(degree / F.col("true_degree")), F.count_if(degree > 0), F.sum(degree)
+    found, linked, links = compared.agg(*figures).first()
+    return found / audited if audited else 1.0, linked, links

@@ -39,6 +39,12 @@ def draw(vectors: DataFrame, count: int) -> pa.RecordBatch:
     return vectors.orderBy(F.xxhash64("id"), "id").limit(count).toArrow().combine_chunks().to_batches()[0]
 
 
+def left_after(vectors: DataFrame, drawn: pa.RecordBatch) -> DataFrame:
+    """The rows that follow the `drawn` ones in the order of `draw`."""
+    last = F.lit(drawn["id"][-1].as_py()).cast("long")
+    return vectors.where(F.array(F.xxhash64("id"), "id") > F.array(F.xxhash64(last), last))
+
+
 def as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     """The vectors as rows of doubles, shorter ones padded with zeros."""
     matrix = np.zeros((len(vectors), width))
