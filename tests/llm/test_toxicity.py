@@ -67,6 +67,14 @@ def test_labels_that_teach_nothing_give_the_mean_grade(spark, labels, severity):
     assert rows(scored, "severity") == [(pytest.approx(severity),)] * 4
 
 
+@pytest.mark.parametrize("documents_per_grade", [50, 200])
+def test_the_bound_on_the_sample_does_not_change_the_toxic_share(spark, documents_per_grade):
+    docs = documents(spark, [str(number) for number in range(1_000)])
+    labels = frame(spark, GRADES, *((number, int(number % 10 == 0)) for number in range(1_000)))
+    scored = score_toxicity(documents(spark, ["plain"]), train_toxicity(docs, labels, documents_per_grade))
+    assert rows(scored, "toxic_probability", "is_toxic") == [(pytest.approx(0.1), False)]
+
+
 def test_an_id_with_thousands_of_texts_is_one_sample(spark):
     flood = spark.range(3_000).select(F.lit(3).cast("long"), F.format_string("text %d", "id"))
     docs = documents(spark, ["a", "b", "c"])

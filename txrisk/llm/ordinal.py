@@ -38,26 +38,31 @@ def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return _sigmoid(scores[:, None] - thresholds)
 
 
-def fit_cumulative_link(features: SparseRows, levels: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def fit_cumulative_link(
+    features: SparseRows, levels: np.ndarray, penalty: float, stands_for: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds that maximise the likelihood less `penalty` times the sum of the weights.
 
     `levels` number the grades from 0 without gaps. Weights cannot be negative, so no amount of
     harmless text offsets evidence. The method is accelerated projected gradient descent.
+    Each row counts as often as `stands_for` says, by default once.
     """
     width = features.shape[1]
-    shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
+    counts = np.ones(len(levels)) if stands_for is None else stands_for
+    shares = np.cumsum(np.bincount(levels, counts))[:-1] / counts.sum()
     # Steps are scaled by how much data each parameter touches.
-    curvature = np.append(np.bincount(features.columns, features.values**2, width) + 1, [len(levels)] * len(shares))
+    touched = np.bincount(features.columns, counts[features.rows] * features.values**2, width)
+    curvature = np.append(touched + 1, [counts.sum()] * len(shares))
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bounds = parameters[:width], np.concatenate([[-np.inf], parameters[width:], [np.inf]])
         scores = features.times(weights)
         reaches, exceeds = _sigmoid(scores - bounds[levels]), _sigmoid(scores - bounds[levels + 1])
         likelihood = np.maximum(reaches - exceeds, 1e-12)
-        lower, upper = reaches * (1 - reaches) / likelihood, exceeds * (1 - exceeds) / likelihood
+        lower, upper = (counts * chance * (1 - chance) / likelihood for chance in (reaches, exceeds))
         by_threshold = np.bincount(levels, lower)[1:] - np.bincount(levels, upper)[:-1]
         gradient = np.append(features.transposed_times(upper - lower) + penalty, by_threshold)
-        return penalty * weights.sum() - np.log(likelihood).sum(), gradient
+        return penalty * weights.sum() - (counts * np.log(likelihood)).sum(), gradient
 
     def feasible(parameters: np.ndarray) -> np.ndarray:
         return np.append(np.maximum(parameters[:width], 0), np.sort(parameters[width:]))

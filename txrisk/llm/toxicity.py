@@ -62,25 +62,27 @@ def train_toxicity(
     `grades` gives a `doc_id` one of up to `MAX_GRADES` integers as `grade`, 0 for harmless. Labels with
     a null or without a document are ignored. An id or a text that occurs repeatedly counts once, with
     its highest grade; of several texts under one id, the longest counts. With one grade only, the model
-    always predicts it; with none, it predicts 0.
+    always predicts it; with none, it predicts 0. A sampled document counts for all the labels of its
+    grade that it was drawn for, so the model learns the grades' shares among the labels, not in the sample.
 
     The grades 0 and 1 alone are a mere flag, which says nothing of severity. A first fit then finds
     the toxic wording, and the half of the flagged documents that hold most of it becomes grade 2.
     """
     with scratch_scope(docs.sparkSession):
-        sample = materialize(_labelled_sample(docs, grades, documents_per_grade))
+        sample, labels_per_draw = _labelled_sample(docs, grades, documents_per_grade)
         sizes = dict(sample.groupBy("grade").count().collect())
         seen = np.array(sorted(sizes) or [0])
         if len(seen) == 1:
             return ToxicityModel([], np.zeros(0), np.zeros(0), seen)
         terms = _telling_terms(sample, sizes, max_terms)
         features, sample_grades = _collect_features(sample, terms)
+    stands_for = np.array([labels_per_draw[grade] for grade in sample_grades])
     if seen.tolist() == [0, 1]:
-        of_flag, _ = fit_cumulative_link(features, sample_grades, penalty)
+        of_flag, _ = fit_cumulative_link(features, sample_grades, penalty, stands_for)
         features, scores = features.only(of_flag > 0), features.times(of_flag)
         sample_grades = sample_grades * (1 + (scores > np.median(scores[sample_grades == 1])))
     seen, levels = np.unique(sample_grades, return_inverse=True)
-    weights, thresholds = fit_cumulative_link(features, levels, penalty)
+    weights, thresholds = fit_cumulative_link(features, levels, penalty, stands_for)
     used = np.flatnonzero(weights)
     return ToxicityModel([terms[at] for at in used], weights[used], thresholds, seen)
 
@@ -109,7 +111,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, reject_from: float = R
     return with_fields(docs, map_texts(F.make_valid_utf8(text_of()), score, fields))
 
 
-def _labelled_sample(docs: DataFrame, grades: DataFrame, per_grade: int) -> DataFrame:
+def _labelled_sample(docs: DataFrame, grades: DataFrame, per_grade: int) -> tuple[DataFrame, dict[int, float]]:
+    """A stored sample of `text` and `grade`, and for each grade how many labels a drawn one stands for."""
     labels = materialize(grades.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.max("grade").alias("grade")))
     sizes = labels.groupBy("grade").count().take(MAX_GRADES + 1)
     if len(sizes) > MAX_GRADES:
@@ -121,7 +124,8 @@ def _labelled_sample(docs: DataFrame, grades: DataFrame, per_grade: int) -> Data
     texts = docs.select("doc_id", F.make_valid_utf8(text_of()).alias("text")).join(F.broadcast(drawn), "doc_id")
     # One id may hold any number of texts, so only one of them is taken. That keeps the sample's bound.
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc(F.length("text")), "text"))
-    return texts.withColumn("place", place).where("place = 1").groupBy("text").agg(F.max("grade").alias("grade"))
+    sample = texts.withColumn("place", place).where("place = 1").groupBy("text").agg(F.max("grade").alias("grade"))
+    return materialize(sample), {grade: max(size / per_grade, 1.0) for grade, size in sizes}
 
 
 def _telling_terms(sample: DataFrame, sizes: dict[int, int], limit: int) -> list[str]:
