@@ -138,3 +138,16 @@ def test_the_query_counts_exactly_and_beats_its_base_on_held_out_documents(spark
         base_score = sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in seen)
         assert row[1:6] == (row.doc_id in held_out, len(seen), sum(map(bool, seen)), total, pytest.approx(base_score))
     assert sum(row.score - row.base_score for row in result if row.held_out) > 0
+
+
+@pytest.mark.parametrize("shard_lookups", [1 << 21, 2_000])
+def test_grams_outside_the_broadcast_cost_no_shuffled_row_each(spark, configured, traffic, monkeypatch, shard_lookups):
+    monkeypatch.setattr("txrisk.llm.suffix_tree._SHARD_LOOKUPS", shard_lookups, raising=False)
+    training = [phrases(seed, 40) for seed in range(60)]
+    texts = [phrases(seed, 1_000) + " york" * 2_000 for seed in range(8)]
+    plain, tree = PlainTree(training, TreeSettings()), train_suffix_tree(documents(spark, training))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": -1}), traffic() as counted:
+        scored = rows(score_texts(documents(spark, texts), tree, broadcast_grams=0))
+    for (_, *scores), text in zip(scored, texts, strict=True):
+        assert scores == pytest.approx(plain.scores(text))
+    assert counted["shuffled"] < sum(n_tokens for _, n_tokens, *_ in scored) / 10
