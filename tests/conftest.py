@@ -59,7 +59,7 @@ def as_if_large(configured):
 
 @pytest.fixture
 def traffic(spark, tmp_path_factory):
-    """A context manager that counts, from an event log, the rows which tasks `read` and `shuffled` in it."""
+    """A context manager that counts, from an event log, the rows which tasks `read`, `shuffled` and `wrote`."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
 
@@ -81,6 +81,7 @@ def traffic(spark, tmp_path_factory):
             if metrics := json.loads(line).get("Task Metrics"):
                 counted["read"] += metrics["Input Metrics"]["Records Read"]
                 counted["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                counted["wrote"] += metrics["Output Metrics"]["Records Written"]
 
     return measure
 
